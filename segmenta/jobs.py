@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta import DEFAULT_AS_OF
-from segmenta.operators import bands, reports
+from segmenta.operators import bands, encoding, enrich, quality, reports
 from segmenta.operators.cancellations import cancellation_rollup as _cancellation_rollup
 from segmenta.operators.cancellations import flag_cancellations as _flag_cancellations
 from segmenta.operators.keys import filter_by_keys as _filter_by_keys
@@ -27,7 +27,7 @@ from segmenta.operators.tickets import ticket_rollup_m as _ticket_rollup_m
 from segmenta.operators.tickets import ticket_rollup_x as _ticket_rollup_x
 from segmenta.plans import extract, score
 from segmenta.session import output_path
-from segmenta.sources import tables
+from segmenta.sources import stores, tables
 from segmenta.sources.schemas import FEATURES
 from segmenta.sources.stores import ModelStore
 from segmenta.sources.tables import Sources
@@ -239,3 +239,159 @@ def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reports.box_stats(_src(spark, folder).read("dashboard_export"))
+
+
+# Enrichment ------------------------------------------------------------------
+
+def _wide_view(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The full customer view (every contract column), written once and read back."""
+    return _written(extract.customer_view(_src(spark, folder), as_of), spark, "customer_view_full")
+
+
+def _enriched(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF):
+    view = _wide_view(spark, folder, as_of)
+    stats = enrich.value_stats(view)
+    return view, stats, enrich.enrich(view, stats, as_of)
+
+
+def value_stats(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return enrich.value_stats_frame(extract.customer_view(_src(spark, folder), as_of))
+
+
+def age_estimate(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    view = extract.customer_view(_src(spark, folder), as_of)
+    return view.select("contrato", enrich.age_estimate(view, as_of).alias("idade"))
+
+
+def addon_flags(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    view = extract.customer_view(_src(spark, folder), as_of)
+    flags = enrich.addon_flags(view)
+    return view.select("contrato", *[c.alias(n) for n, c in flags.items()])
+
+
+def loyalty_flag(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    _, _, enriched = _enriched(spark, folder, as_of)
+    return enriched.select("contrato", "cliente_fidelizado")
+
+
+def payment_method(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    _, _, enriched = _enriched(spark, folder, as_of)
+    return enriched.select("contrato", "tipo_meio_cobranca")
+
+
+def credit_score(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    _, _, enriched = _enriched(spark, folder, as_of)
+    return enriched.select("contrato", "score_credito")
+
+
+def income_estimate(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    view = extract.customer_view(_src(spark, folder), as_of)
+    return view.select("contrato", enrich.income_estimate().alias("renda_media"))
+
+
+def filter_valid(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    view = _wide_view(spark, folder, as_of)
+    with_age = view.withColumn("idade", enrich.age_estimate(view, as_of))
+    return enrich.filter_valid(with_age).select("contrato", "idade", "valor_contrato", "removidos")
+
+
+def enrich_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Enrichment job: writes the analysis table and its run profile."""
+    _, _, enriched = _enriched(spark, folder, as_of)
+    table = _written(enrich.analysis_table(enriched), spark, "enrich_customers")
+    _written(enrich.enrichment_profile(enriched, table), spark, "enrichment_profile")
+    return table
+
+
+def enrichment_profile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    _, _, enriched = _enriched(spark, folder, as_of)
+    table = _written(enrich.analysis_table(enriched), spark, "enrich_customers")
+    return enrich.enrichment_profile(enriched, table)
+
+
+def categorical_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    _, _, enriched = _enriched(spark, folder, as_of)
+    return quality.categorical_summary(_written(enrich.analysis_table(enriched), spark, "enrich_customers"))
+
+
+def detect_categoricals(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return quality.detect_categoricals(customer_view_x(spark, folder, as_of))
+
+
+# Data quality ----------------------------------------------------------------
+
+def _base(spark: SparkSession, folder: str) -> DataFrame:
+    return _src(spark, folder).read("base_export")
+
+
+def check_missing(spark: SparkSession, folder: str) -> DataFrame:
+    base = _base(spark, folder)
+    return quality.check_missing(quality.rule_counts(base), base.columns)
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    base = _base(spark, folder)
+    return quality.check_unique(quality.rule_counts(base), base.columns)
+
+
+def check_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    base = _base(spark, folder)
+    return quality.check_numeric(quality.rule_counts(base), base.columns)
+
+
+def column_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_stats(_base(spark, folder))
+
+
+def table_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_quality(_base(spark, folder))
+
+
+def quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    base = _base(spark, folder)
+    found = quality.validate_dataset(base)
+    return quality.quality_score(found, base).select("criticos", "avisos", "score", "nivel", "aprovado")
+
+
+def validate_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_dataset(_base(spark, folder))
+
+
+# Encoding ----------------------------------------------------------------------
+
+def _feature_table(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return _written(_features(spark, folder, as_of).select("contrato", *FEATURES), spark, "model_features")
+
+
+def encode_label(spark: SparkSession, folder: str) -> DataFrame:
+    return encoding.fit_label(_feature_table(spark, folder), FEATURES)
+
+
+def encode_ordinal(spark: SparkSession, folder: str) -> DataFrame:
+    return encoding.fit_ordinal(_feature_table(spark, folder), FEATURES)
+
+
+def encode_codes(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _feature_table(spark, folder)
+    return encoding.encode_codes(rows, FEATURES).select("contrato", *FEATURES)
+
+
+def fit_encoder(spark: SparkSession, folder: str, cols=FEATURES, method: str = "label") -> DataFrame:
+    """Fit a dictionary and save it to the encoder store."""
+    fitted = encoding.fit_encoder(_feature_table(spark, folder), cols, method)
+    path = output_path(spark, f"encoder_{method}")
+    stores.save_dictionary(fitted, path)
+    return stores.load_dictionary(spark, path)
+
+
+def encoder_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    fitted = encoding.fit_encoder(_feature_table(spark, folder), FEATURES, "label")
+    path = output_path(spark, "encoder_store")
+    stores.save_dictionary(fitted, path)
+    return stores.load_dictionary(spark, path)
+
+
+def decode(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _feature_table(spark, folder)
+    dictionary = encoding.fit_encoder(rows, FEATURES, "label")
+    return encoding.decode(encoding.transform(rows, dictionary, FEATURES), dictionary, FEATURES).select("contrato", *FEATURES)

@@ -38,10 +38,27 @@ def distance_to(values: tuple, features=FEATURES) -> Column:
     return reduce(lambda a, b: a + b, terms)
 
 
-def nearest(centroids: list[Centroid], features=FEATURES) -> Column:
-    """Struct ``(d, c)``: least distance and the lowest cluster id at that distance."""
-    cands = [F.struct(distance_to(v, features).alias("d"), F.lit(int(c)).alias("c")) for c, v in sorted(centroids)]
-    return F.array_min(F.array(*cands))
+def centroid_array(centroids: list[Centroid]) -> Column:
+    """The model as one literal ``array<struct<c: int, v: array<string>>>``, sorted by cluster."""
+    return F.array(*[
+        F.struct(F.lit(int(c)).alias("c"), F.array(*[F.lit(v).cast("string") for v in vals]).alias("v"))
+        for c, vals in sorted(centroids)
+    ])
+
+
+def nearest(centroids: list[Centroid], features=FEATURES, values: Column | None = None) -> Column:
+    """Struct ``(d, c)``: least mismatch count and the lowest cluster id at that distance.
+
+    Written with ``transform``/``zip_with``/``aggregate`` over the centroid
+    array, so the expression stays the same size for any k.
+    """
+    row = values if values is not None else F.array(*[F.col(f).cast("string") for f in features])
+
+    def dist(x: Column) -> Column:
+        flags = F.zip_with(x["v"], row, lambda a, b: F.when(a == b, 0).otherwise(1))
+        return F.aggregate(flags, F.lit(0), lambda acc, y: acc + y)
+
+    return F.array_min(F.transform(centroid_array(centroids), lambda x: F.struct(dist(x).alias("d"), x["c"].alias("c"))))
 
 
 def assign(df: DataFrame, centroids: list[Centroid], features=FEATURES,

@@ -134,7 +134,7 @@ def support_by_cluster(labelled: DataFrame, cluster_col: str = "cluster") -> Dat
 
 
 def _fmt(x: Column, digits: int, prefix: str = "", suffix: str = "") -> Column:
-    text = F.format_string(f"{prefix}%.{digits}f{suffix}", round_half_even(x, digits))
+    text = F.format_string(f"{prefix}%.{digits}f{suffix.replace('%', '%%')}", round_half_even(x, digits))
     return F.when(x.isNotNull(), text).otherwise(F.lit("nan"))
 
 
