@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta import DEFAULT_AS_OF
-from segmenta.operators import bands, encoding, enrich, quality, reports
+from segmenta.operators import bands, drift, encoding, enrich, kmodes, metrics, quality, reports
 from segmenta.operators.cancellations import cancellation_rollup as _cancellation_rollup
 from segmenta.operators.cancellations import flag_cancellations as _flag_cancellations
 from segmenta.operators.keys import filter_by_keys as _filter_by_keys
@@ -25,9 +25,10 @@ from segmenta.operators.personas import persona_dimension
 from segmenta.operators.tickets import classify_tickets as _classify_tickets
 from segmenta.operators.tickets import ticket_rollup_m as _ticket_rollup_m
 from segmenta.operators.tickets import ticket_rollup_x as _ticket_rollup_x
-from segmenta.plans import extract, score
+from segmenta.plans import evaluate, extract, score, train
 from segmenta.session import output_path
-from segmenta.sources import stores, tables
+from segmenta.sources import audit, stores, tables
+from segmenta.streaming import scoring as streaming
 from segmenta.sources.schemas import FEATURES
 from segmenta.sources.stores import ModelStore
 from segmenta.sources.tables import Sources
@@ -395,3 +396,180 @@ def decode(spark: SparkSession, folder: str) -> DataFrame:
     rows = _feature_table(spark, folder)
     dictionary = encoding.fit_encoder(rows, FEATURES, "label")
     return encoding.decode(encoding.transform(rows, dictionary, FEATURES), dictionary, FEATURES).select("contrato", *FEATURES)
+
+
+# Cluster quality and drift ---------------------------------------------------
+
+def _labelled_written(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The labelled set, written once so that the metrics below read it instead of re-running the extract."""
+    return _written(_labelled(spark, folder, as_of), spark, "labelled_set")
+
+
+def silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.silhouette(_labelled_written(spark, folder), FEATURES, "cluster_pred")
+
+
+def silhouette_sample(spark: SparkSession, folder: str, m: int = 10_000, seed: int = 42) -> DataFrame:
+    return metrics.silhouette_sample(_labelled_written(spark, folder), FEATURES, "cluster_pred", m, seed)
+
+
+def _two_labelings(spark: SparkSession, folder: str, other_version: str) -> DataFrame:
+    _, older = _store(spark, folder).centroids(other_version)
+    return assign(_labelled_written(spark, folder), older, FEATURES, "cluster_b", "_d")
+
+
+def adjusted_rand(spark: SparkSession, folder: str, model_version: str = OLDER_MODEL_VERSION) -> DataFrame:
+    return metrics.adjusted_rand(_two_labelings(spark, folder, model_version), "cluster_pred", "cluster_b")
+
+
+def label_consistency(spark: SparkSession, folder: str, model_version: str = OLDER_MODEL_VERSION) -> DataFrame:
+    return metrics.label_consistency(_two_labelings(spark, folder, model_version), "cluster_pred", "cluster_b")
+
+
+DRIFT_CUT = "2023-01-01 00:00:00"
+DRIFT_FEATURES = ("valor_contrato", "velocidade_num", "total_atendimentos", "atendimentos_negativos", "taxa_resolucao")
+
+
+def ks_drift(spark: SparkSession, folder: str, cut: str = DRIFT_CUT, alpha: float = 0.05) -> DataFrame:
+    contracts = tables.scan_contracts(_src(spark, folder)).select("valor_contrato", "data_criacao_contrato")
+    cut_col = F.lit(cut).cast("timestamp_ntz")
+    return drift.ks_drift(contracts.where(F.col("data_criacao_contrato") < cut_col),
+                          contracts.where(F.col("data_criacao_contrato") >= cut_col), "valor_contrato", alpha)
+
+
+def feature_drift_report(spark: SparkSession, folder: str, cut: str = DRIFT_CUT, alpha: float = 0.05) -> DataFrame:
+    view = _wide_view(spark, folder)
+    return drift.drift_report(view, "data_criacao_contrato", cut, DRIFT_FEATURES, alpha)
+
+
+# k-modes ---------------------------------------------------------------------
+
+def _patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return kmodes.checkpointed_patterns(_feature_table(spark, folder))
+
+
+def kmodes_init_cao(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return train.centroid_frame(spark, kmodes.init_cao(_patterns(spark, folder), k))
+
+
+def kmodes_init_huang(spark: SparkSession, folder: str, k: int = 10, seed: int = 42) -> DataFrame:
+    return train.centroid_frame(spark, kmodes.init_huang(_patterns(spark, folder), k, seed))
+
+
+def kmodes_fit(spark: SparkSession, folder: str, k: int = 10, max_iter: int = 100) -> DataFrame:
+    """Fit from Cao seeds; the iteration log (iterations run, cost per iteration) is written beside."""
+    fit = train.kmodes_fit_cao(_feature_table(spark, folder), k, max_iter)
+    _written(train.fit_log(spark, fit), spark, "kmodes_fit_log")
+    rows = [(c, *vals, fit.sizes.get(c, 0), fit.costs_by_cluster.get(c, 0)) for c, vals in sorted(fit.centroids)]
+    schema = "cluster int, " + ", ".join(f"{f} string" for f in FEATURES) + ", linhas bigint, custo bigint"
+    return spark.createDataFrame(rows, schema)
+
+
+def train_segments(spark: SparkSession, folder: str, k: int = 10, n_init: int = 5, max_iter: int = 100,
+                   seed: int = 42, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Training job: saves a new model version, the labelled training table and a cluster summary."""
+    features = _written(_features(spark, folder, as_of), spark, "training_features")
+    store = ModelStore(spark, output_path(spark, "model_store"))
+    result = train.train_segments(features, store, k, "Huang", n_init, max_iter, seed)
+    labelled = _written(result.labelled, spark, "training_labelled")
+    _written(reports.cluster_profile(labelled, "cluster"), spark, "training_cluster_profile")
+    logs = [train.fit_log(spark, r, i) for i, r in enumerate(result.runs)]
+    log = logs[0]
+    for extra in logs[1:]:
+        log = log.unionByName(extra)
+    _written(log, spark, "training_fit_log")
+    return labelled.select("contrato", *FEATURES, "cluster")
+
+
+def model_store_latest(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder)
+    return store.load().select("model_version", "cluster", *FEATURES, "n_clusters", "init", "n_init",
+                               "max_iter", "random_state")
+
+
+# Jobs --------------------------------------------------------------------------
+
+def evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluation job: verdicts row, with the cluster reports written as CSV and text."""
+    labelled = _labelled_written(spark, folder)
+    _, centroids = _store(spark, folder).centroids()
+    evaluate.write_reports(labelled, _personas_dim(spark, folder), output_path(spark, "evaluation_reports"))
+    return evaluate.evaluation_row(labelled, centroids)
+
+
+def batch_score(spark: SparkSession, folder: str, contratos=None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Batch prediction: fit and save the dictionary, then score with the saved dictionary and latest model."""
+    dict_path = output_path(spark, "encoder_store")
+    stores.save_dictionary(encoding.fit_encoder(_feature_table(spark, folder, as_of), FEATURES, "label"), dict_path)
+    dictionary = stores.load_dictionary(spark, dict_path)
+    scored = score.batch_score(_src(spark, folder), _store(spark, folder), dictionary, as_of, contratos)
+    return _written(scored, spark, "batch_score")
+
+
+def encode_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode the parsed scoring requests with the label dictionary of the training features."""
+    dictionary = encoding.fit_encoder(_feature_table(spark, folder), FEATURES, "label")
+    requests = streaming.parse_requests(_src(spark, folder).read("scoring_requests")).where("bem_formado")
+    return encoding.transform(requests, dictionary, FEATURES, "label").select("request_id", *FEATURES)
+
+
+def _stream_dir(spark: SparkSession, folder: str) -> str:
+    import hashlib
+    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
+    return output_path(spark, f"request_stream-{tag}")
+
+
+def _run_stream(spark: SparkSession, folder: str) -> dict:
+    version, centroids = _store(spark, folder).centroids()
+    source = os.path.join(folder, "scoring_requests.parquet")
+    return streaming.run_request_stream(spark, source, centroids, version, _stream_dir(spark, folder))
+
+
+def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.request_results(spark, _run_stream(spark, folder))
+
+
+def stream_cluster_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.hourly_results(spark, _run_stream(spark, folder))
+
+
+# Stores, audit and SQL -----------------------------------------------------------
+
+FEATURE_STORE_COLUMNS = ("contrato", "faixa_valor", "regiao", "is_churner", "valor_contrato", "total_protocolos")
+
+
+def feature_store_roundtrip(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    view = extract.customer_view_x(_src(spark, folder)).select(*FEATURE_STORE_COLUMNS)
+    path = output_path(spark, f"feature_store_{fmt}")
+    stores.save_features(view, path, fmt)
+    return stores.load_features(spark, path, fmt, schema=view.schema if fmt == "csv" else None)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.source_audit(_src(spark, folder))
+
+
+def map_columns(spark: SparkSession, folder: str, table: str = "cancellations") -> DataFrame:
+    mapped = audit.map_columns(_src(spark, folder).raw(table), audit.COLUMN_MAPS[table])
+    if table == "cancellations":
+        return mapped.select("contract_id", "work_order", "request_date", "cancellation_login",
+                             "cancellation_person", "last_update")
+    return mapped
+
+
+SQL_EXAMPLE = (
+    "SELECT c.contrato, c.status, count(t.protocolo_atendimento) AS tickets "
+    "FROM contracts c LEFT JOIN tickets t ON t.contrato = c.contrato "
+    "WHERE c.contrato IS NOT NULL AND c.valor_contrato >= :min_value "
+    "GROUP BY c.contrato, c.status"
+)
+
+
+def sql_source(spark: SparkSession, folder: str, query: str = SQL_EXAMPLE, params=None) -> DataFrame:
+    return audit.sql_source(spark, _src(spark, folder), query, params or {"min_value": 100.0})
+
+
+def setup_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Setup gate: audit the sources, smoke-run the extract, validate the base export."""
+    from segmenta.plans import setup
+    return setup.setup_check(spark, _src(spark, folder))

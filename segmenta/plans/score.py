@@ -60,3 +60,49 @@ def labelled_set(src: Sources, store: ModelStore, as_of: str = DEFAULT_AS_OF, ve
     """Scored rows with the value, tenure, speed and ticket columns the reports read."""
     full = score_customers_full(src, store, as_of, version=version)
     return full.select(*SCORE_COLUMNS, *LABELLED_EXTRA, "model_version").withColumn("cluster", F.col("cluster_pred"))
+
+
+BATCH_COLUMNS = (
+    "contrato", "valor_contrato", "cidade", "cluster_pred", "persona", "risco_churn",
+    "acao_recomendada", "data_predicao", "model_version",
+)
+
+
+def encoded_centroids(centroids, per_column: dict, features) -> list:
+    """Centroid values as dictionary codes; a value the dictionary lacks becomes -2, matching nothing."""
+    out = []
+    for c, vals in centroids:
+        codes = []
+        for f, v in zip(FEATURES, vals):
+            if f not in features:
+                continue
+            code = per_column.get(f, {}).get(v)
+            codes.append(str(int(code)) if code is not None else "-2")
+        out.append((c, tuple(codes)))
+    return out
+
+
+def batch_score(src: Sources, store: ModelStore, dictionary: DataFrame, as_of: str = DEFAULT_AS_OF,
+                contratos: Iterable[str] | DataFrame | None = None, features=FEATURES) -> DataFrame:
+    """Apply the saved dictionary and the latest model to listed (or all) contracts.
+
+    Fails when the store holds no model or none of the configured features is present.
+    """
+    from segmenta.operators import encoding
+    from segmenta.operators.kmodes import nearest
+
+    version, centroids = store.centroids()
+    rows = model_feature_rows(scoring_set_m(src, contratos), as_of)
+    present = [f for f in features if f in rows.columns]
+    if not present:
+        raise ValueError("none of the configured features is present")
+    _, per = encoding._lookup(dictionary)
+    coded = encoding.transform(rows, dictionary, present, "label")
+    values = F.array(*[F.col(f).cast("string") for f in present])
+    best = nearest(encoded_centroids(centroids, per, present), present, values=values)
+    scored = coded.withColumn("_n", best).withColumn("cluster_pred", F.col("_n.c")).drop("_n")
+    scored = attach_persona(scored, src.read("personas"), [c for c, _ in centroids], "cluster_pred")
+    stamp = as_of.replace(" ", "T")
+    return scored.withColumns({
+        "data_predicao": F.lit(stamp), "model_version": F.lit(version),
+    }).select(*BATCH_COLUMNS)

@@ -51,3 +51,11 @@ def output_path(spark: SparkSession, name: str, unique: bool = False) -> str:
     """A path for a job's table under the work folder (``unique`` adds a run id)."""
     base = os.path.join(work_dir(spark), "tables")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}" if unique else name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
