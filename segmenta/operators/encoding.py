@@ -4,8 +4,9 @@ A dictionary is a small table ``(coluna, valor, codigo, tipo_original, metodo)``
 Fitting is one ``unpivot`` + ``distinct`` job plus a window numbering the
 values of each column (the distinct values of a categorical column are few).
 Applying a dictionary is a projection: each column's dictionary becomes a
-``map`` literal (its size is checked), so encoding and decoding need no join
-and no shuffle.
+``map`` literal when it fits a checked budget, so encoding and decoding need
+no join and no shuffle; a column whose dictionary exceeds the budget is looked
+up with a join on its value instead.
 
 Methods:
 
@@ -130,22 +131,55 @@ def fit_encoder(df: DataFrame, cols: Iterable[str] | None = None, method: str =
                          F.lit(method).alias("metodo"))
 
 
-def _lookup(dictionary: DataFrame) -> tuple[str, dict[str, dict]]:
-    """Dictionary rows on the driver, per column (size-checked)."""
-    rows = dictionary.limit(MAX_LITERAL_ENTRIES + 1).collect()
-    if len(rows) > MAX_LITERAL_ENTRIES:
-        raise ValueError("dictionary too large to apply as literals")
-    per: dict[str, dict] = {}
-    method = "label"
-    types: dict[str, str] = {}
-    for r in rows:
-        per.setdefault(r["coluna"], {})[r["valor"]] = r["codigo"]
-        if "metodo" in r.asDict() and r["metodo"]:
-            method = r["metodo"]
-        if "tipo_original" in r.asDict() and r["tipo_original"]:
-            types[r["coluna"]] = r["tipo_original"]
-    per["__types__"] = types
-    return method, per
+def _lookup(dictionary: DataFrame) -> tuple[str, dict[str, dict], dict[str, str], set[str]]:
+    """Per-column dictionary facts; entries come to the driver only for columns that fit as literals.
+
+    Returns ``(method, per, types, large)``: ``per`` maps each small column to
+    ``{valor: codigo}``; ``large`` names the columns whose dictionaries exceed
+    the literal budget and are applied with a join instead.
+    """
+    has = set(dictionary.columns)
+    summary = dictionary.groupBy("coluna").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.max("metodo") if "metodo" in has else F.lit(None).cast("string")).alias("metodo"),
+        (F.max("tipo_original") if "tipo_original" in has else F.lit(None).cast("string")).alias("tipo_original"),
+    ).collect()
+    method = next((r["metodo"] for r in summary if r["metodo"]), "label")
+    types = {r["coluna"]: r["tipo_original"] for r in summary if r["tipo_original"]}
+    small, large, budget = [], set(), MAX_LITERAL_ENTRIES
+    for r in sorted(summary, key=lambda r: (r["n"], r["coluna"])):
+        if r["n"] <= budget:
+            small.append(r["coluna"])
+            budget -= r["n"]
+        else:
+            large.add(r["coluna"])
+    per: dict[str, dict] = {c: {} for c in small}
+    if small:
+        for r in dictionary.where(F.col("coluna").isin(small)).select("coluna", "valor", "codigo").collect():
+            per[r["coluna"]][r["valor"]] = r["codigo"]
+    for c in large:
+        per[c] = {}
+    return method, per, types, large
+
+
+def _code_of(dictionary: DataFrame, column: str, valor) -> float | None:
+    """The code of one value of a large column (``None`` when absent)."""
+    match = F.col("valor").isNull() if valor is None else F.col("valor") == F.lit(valor)
+    row = dictionary.where((F.col("coluna") == column) & match).select("codigo").first()
+    return None if row is None else float(row["codigo"])
+
+
+def codes_for(dictionary: DataFrame, wanted: dict[str, Iterable]) -> dict[str, dict]:
+    """Codes of just the listed values per column (a bounded lookup, e.g. k centroid values)."""
+    cond = F.lit(False)
+    for c, values in wanted.items():
+        vals = [v for v in values if v is not None]
+        if vals:
+            cond = cond | ((F.col("coluna") == c) & F.col("valor").isin(vals))
+    out: dict[str, dict] = {c: {} for c in wanted}
+    for r in dictionary.where(cond).select("coluna", "valor", "codigo").collect():
+        out[r["coluna"]][r["valor"]] = r["codigo"]
+    return out
 
 
 def _map_literal(pairs: dict) -> Column:
@@ -155,6 +189,20 @@ def _map_literal(pairs: dict) -> Column:
     return F.create_map(*[x for k, v in items for x in (F.lit(k), F.lit(float(v)))])
 
 
+def _joined_lookup(df: DataFrame, dictionary: DataFrame, column: str, key: Column, key_col: str,
+                   value_col: str, tag: str) -> tuple[DataFrame, Column]:
+    """Left-join one column's dictionary on ``key``; returns the frame and the looked-up column.
+
+    Used for dictionaries too large for literals: a shuffle join on the value,
+    which AQE may still turn into a broadcast when its measured size allows.
+    """
+    side = dictionary.where((F.col("coluna") == column) & F.col(key_col).isNotNull()).select(
+        F.col(key_col).alias(f"_k_{tag}"), F.col(value_col).alias(f"_v_{tag}"))
+    keyed = df.withColumn(f"_key_{tag}", key)
+    joined = keyed.join(side, F.col(f"_key_{tag}") == F.col(f"_k_{tag}"), "left").drop(f"_k_{tag}", f"_key_{tag}")
+    return joined, F.col(f"_v_{tag}")
+
+
 def transform(df: DataFrame, dictionary: DataFrame, cols: Iterable[str] | None = None,
               method: str | None = None, as_int: bool = True) -> DataFrame:
     """Replace each dictionary column by its code.
@@ -163,43 +211,53 @@ def transform(df: DataFrame, dictionary: DataFrame, cols: Iterable[str] | None =
     was fitted, else -1.  Ordinal and codes: an unseen value (or a null the
     dictionary lacks) is -1.
     """
-    fitted_method, per = _lookup(dictionary)
+    fitted_method, per, _, large = _lookup(dictionary)
     method = method or fitted_method
-    cols = [c for c in (cols or [c for c in per if c != "__types__"]) if c in df.columns and c in per]
+    original = df.columns
+    cols = [c for c in (cols or list(per)) if c in df.columns and c in per]
     out = {}
-    for c in cols:
+    for i, c in enumerate(cols):
         codes = per[c]
         value = F.col(f"`{c}`").cast("string")
         if method in ("label", "ordinal"):
             value = F.coalesce(value, F.lit(UNKNOWN))
         fallback = F.lit(-1.0)
-        if method == "label" and UNKNOWN in codes:
-            fallback = F.lit(float(codes[UNKNOWN]))
-        code = F.try_element_at(_map_literal(codes), value)
+        if c in large:
+            df, code = _joined_lookup(df, dictionary, c, value, "valor", "codigo", str(i))
+            unknown_code = _code_of(dictionary, c, UNKNOWN) if method == "label" else None
+            null_code = _code_of(dictionary, c, None) if method == "codes" else None
+        else:
+            code = F.try_element_at(_map_literal(codes), value)
+            unknown_code = codes.get(UNKNOWN) if method == "label" else None
+            null_code = codes.get(None) if method == "codes" else None
+        if unknown_code is not None:
+            fallback = F.lit(float(unknown_code))
         if method == "codes":
-            null_code = float(codes.get(None, -1.0))
-            code = F.when(F.col(f"`{c}`").isNull(), F.lit(null_code)).otherwise(code)
+            code = F.when(F.col(f"`{c}`").isNull(), F.lit(float(-1.0 if null_code is None else null_code))).otherwise(code)
         code = F.coalesce(code, fallback)
         out[c] = code.cast("int") if as_int else code
-    return df.withColumns(out)
+    return df.select(*[out[c].alias(c) if c in out else F.col(f"`{c}`") for c in original])
 
 
 def decode(df: DataFrame, dictionary: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """Codes back to values, cast to the original type where possible; unknown codes give null."""
-    _, per = _lookup(dictionary)
-    types = per.get("__types__", {})
-    cols = [c for c in (cols or [c for c in per if c != "__types__"]) if c in df.columns and c in per]
+    _, per, types, large = _lookup(dictionary)
+    original = df.columns
+    cols = [c for c in (cols or list(per)) if c in df.columns and c in per]
     out = {}
-    for c in cols:
-        reverse = {float(v): k for k, v in per[c].items() if k is not None}
-        if reverse:
-            rmap = F.create_map(*[x for code, val in sorted(reverse.items()) for x in (F.lit(code), F.lit(val))])
-            value = F.try_element_at(rmap, F.col(f"`{c}`").cast("double"))
+    for i, c in enumerate(cols):
+        if c in large:
+            df, value = _joined_lookup(df, dictionary, c, F.col(f"`{c}`").cast("double"), "codigo", "valor", str(i))
         else:
-            value = F.lit(None).cast("string")
+            reverse = {float(v): k for k, v in per[c].items() if k is not None}
+            if reverse:
+                rmap = F.create_map(*[x for code, val in sorted(reverse.items()) for x in (F.lit(code), F.lit(val))])
+                value = F.try_element_at(rmap, F.col(f"`{c}`").cast("double"))
+            else:
+                value = F.lit(None).cast("string")
         target = types.get(c, "string")
         out[c] = value if target == "string" else value.try_cast(target)
-    return df.withColumns(out)
+    return df.select(*[out[c].alias(c) if c in out else F.col(f"`{c}`") for c in original])
 
 
 def encode_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -96,7 +96,8 @@ def batch_score(src: Sources, store: ModelStore, dictionary: DataFrame, as_of: s
     present = [f for f in features if f in rows.columns]
     if not present:
         raise ValueError("none of the configured features is present")
-    _, per = encoding._lookup(dictionary)
+    wanted = {f: {vals[FEATURES.index(f)] for _, vals in centroids} for f in present}
+    per = encoding.codes_for(dictionary, wanted)
     coded = encoding.transform(rows, dictionary, present, "label")
     values = F.array(*[F.col(f).cast("string") for f in present])
     best = nearest(encoded_centroids(centroids, per, present), present, values=values)

@@ -55,3 +55,22 @@ def test_detected_columns(spark):
     df = spark.createDataFrame(DEMO, DDL)
     fitted = encoding.fit_encoder(df, None, "label")
     assert set(r["coluna"] for r in fitted.select("coluna").distinct().collect()) == set(COLS)
+
+
+def _by_id(rows, cols):
+    return sorted(tuple(r[c] for c in ["id", *cols]) for r in rows)
+
+
+def test_large_dictionaries_join_like_literals(spark, monkeypatch):
+    rows = [(i, *DEMO[i % 4][:4]) for i in range(8)] + [(8, None, "baixo", None, "ativo"), (9, "londrina", None, "Sim", None)]
+    df = spark.createDataFrame(rows, "id int, " + ", ".join(f"{c} string" for c in COLS))
+    for method in ("label", "ordinal", "codes"):
+        dictionary = encoding.fit_encoder(df.where("id < 8"), COLS, method)
+        small = _by_id(encoding.transform(df, dictionary, COLS).collect(), COLS)
+        small_back = _by_id(encoding.decode(encoding.transform(df, dictionary, COLS), dictionary, COLS).collect(), COLS)
+        monkeypatch.setattr(encoding, "MAX_LITERAL_ENTRIES", 1)
+        assert encoding._lookup(dictionary)[3] == set(COLS)
+        large = _by_id(encoding.transform(df, dictionary, COLS).collect(), COLS)
+        large_back = _by_id(encoding.decode(encoding.transform(df, dictionary, COLS), dictionary, COLS).collect(), COLS)
+        monkeypatch.undo()
+        assert large == small and large_back == small_back
