@@ -8,15 +8,18 @@ Pipeline (Structured Streaming, restart-safe):
    which is exactly-once by itself.
 3. Well-formed requests are scored (nearest centroid, centroids as literals)
    and passed to ``applyInPandasWithState`` keyed by ``request_id``.  The
-   state keeps the request's earliest ``received_at`` and its hour, so a
-   resent or copied row adds nothing and an *earlier* copy arriving late
-   moves the request to its right hour.  An event-time timeout drops the
+   state keeps the request's earliest ``received_at``, its hour and its
+   cluster, so a resent or copied row adds nothing and an *earlier* copy
+   arriving late replaces the request's row.  An event-time timeout drops the
    state once the watermark passes, so state stays bounded.
-4. ``foreachBatch`` upserts the changed requests into a result table
-   partitioned by hour and recomputes the counts of only the touched hours.
-   Both writes replace whole hour partitions, so replaying a batch after a
-   failure writes the same rows again (idempotent); the state store and the
-   offsets are checkpointed with the batch.
+4. ``foreachBatch`` appends the batch's changed requests to the result table
+   as the partition ``lote=<batch id>``; a replayed batch overwrites the same
+   partition, so a restart neither loses nor repeats a request, and no batch
+   ever rewrites older results.  Readers keep each request's earliest row.
+5. The same batch turns its changes into +1 / -1 deltas per (hour, cluster)
+   and merges them into the count table, replacing only the touched hour
+   partitions.  Every count row records the batch that last wrote its hour,
+   and a replayed batch skips hours it already applied.
 """
 
 from __future__ import annotations
@@ -31,8 +34,11 @@ from segmenta.session import path_exists
 from segmenta.sources.schemas import FEATURES, SCORING_REQUESTS
 
 RESULT_SCHEMA = "request_id bigint, received_at timestamp_ntz, cluster int, model_version string, hora timestamp_ntz"
-CHANGE_SCHEMA = RESULT_SCHEMA + ", hora_anterior timestamp_ntz"
-STATE_SCHEMA = "received_at timestamp_ntz, hora timestamp_ntz"
+CHANGE_SCHEMA = RESULT_SCHEMA + ", hora_anterior timestamp_ntz, cluster_anterior int"
+STATE_SCHEMA = "received_at timestamp_ntz, hora timestamp_ntz, cluster int"
+# Physical layouts of the written tables (partition column last).
+RESULT_TABLE = "request_id bigint, received_at timestamp_ntz, cluster int, model_version string, hora timestamp_ntz, lote bigint"
+COUNT_TABLE = "cluster int, pedidos bigint, lote bigint, hora timestamp_ntz"
 
 
 def parse_requests(df: DataFrame) -> DataFrame:
@@ -86,53 +92,67 @@ def earliest_request_fn():
         frame = pd.concat(list(batches), ignore_index=True)
         frame = frame.sort_values(["received_at", "cluster"], kind="mergesort")
         best = frame.iloc[0]
-        prev_ts = prev_hour = None
+        prev_ts = prev_hour = prev_cluster = None
         if state.exists:
-            prev_ts, prev_hour = state.get
+            prev_ts, prev_hour, prev_cluster = state.get
         if prev_ts is not None and pd.Timestamp(prev_ts) <= pd.Timestamp(best["received_at"]):
             return
-        state.update((best["received_at"], best["hora"]))
+        state.update((best["received_at"], best["hora"], int(best["cluster"])))
         state.setTimeoutTimestamp(int(pd.Timestamp(best["_evt"]).value // 1_000_000) + 1)
         yield pd.DataFrame({
             "request_id": [best["request_id"]], "received_at": [best["received_at"]],
             "cluster": [int(best["cluster"])], "model_version": [best["model_version"]],
             "hora": [best["hora"]], "hora_anterior": [prev_hour],
-        })
+            "cluster_anterior": [None if prev_cluster is None else int(prev_cluster)],
+        }).astype({"cluster_anterior": "Int32"})
 
     return earliest
 
 
-def _replace_hours(df: DataFrame, hours: list, path: str, key: str) -> None:
-    """Replace the hour partitions ``hours`` of the table at ``path`` with ``df``.
+def _append_results(changes: DataFrame, batch_id: int, results_path: str) -> None:
+    """Write the batch's changed requests as partition ``lote=batch_id`` (a replay overwrites it)."""
+    (changes.select("request_id", "received_at", "cluster", "model_version", "hora")
+     .withColumn("lote", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(results_path))
 
-    An hour left without rows gets one marker row (``key`` null) so that its
-    partition is still replaced; readers drop marker rows.
+
+def _merge_counts(spark: SparkSession, changes: DataFrame, batch_id: int, counts_path: str) -> None:
+    """Merge the batch's +1 / -1 deltas into the touched hour partitions of the count table.
+
+    Rows whose count falls to zero stay as markers (readers drop them), so an
+    hour that empties is still replaced and still records the batch id.
     """
-    spark = df.sparkSession
-    wanted = spark.createDataFrame([(h,) for h in hours], "hora timestamp_ntz")
-    empty = wanted.join(df.select("hora").distinct(), "hora", "left_anti")
-    markers = empty.select(*[F.lit(None).cast(t).alias(c) if c != "hora" else F.col("hora")
-                             for c, t in df.dtypes])
-    (df.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hora").parquet(path))
-
-
-def _apply_changes(spark: SparkSession, changes: DataFrame, results_path: str, counts_path: str) -> None:
-    """Upsert changed requests into the hour partitions they touch and refresh those hours' counts."""
-    touched = changes.select(F.col("hora").alias("h")).unionByName(
-        changes.select(F.col("hora_anterior").alias("h"))).where(F.col("h").isNotNull()).distinct()
-    hours = [r["h"] for r in touched.collect()]
+    moved = changes.where(F.col("hora_anterior").isNotNull())
+    delta = changes.select("hora", "cluster", F.lit(1).alias("d")).unionByName(
+        moved.select(F.col("hora_anterior").alias("hora"), F.col("cluster_anterior").alias("cluster"), F.lit(-1).alias("d"))
+    ).groupBy("hora", "cluster").agg(F.sum("d").alias("d"))
+    hours = {r["hora"] for r in delta.select("hora").distinct().collect()}
     if not hours:
         return
-    new = changes.select("request_id", "received_at", "cluster", "model_version", "hora")
-    merged = new
-    if path_exists(spark, results_path):
-        existing = spark.read.parquet(results_path).where(F.col("hora").isin(hours) & F.col("request_id").isNotNull())
-        merged = existing.join(new.select("request_id"), "request_id", "left_anti").unionByName(new)
-    merged = merged.checkpoint(eager=True)
-    _replace_hours(merged, hours, results_path, "request_id")
-    counts = merged.groupBy("hora", "cluster").agg(F.count(F.lit(1)).alias("pedidos"))
-    _replace_hours(counts.select("cluster", "pedidos", "hora"), hours, counts_path, "cluster")
+    merged = delta.select("hora", "cluster", F.col("d").cast("bigint").alias("pedidos"))
+    if path_exists(spark, counts_path):
+        existing = spark.read.schema(COUNT_TABLE).parquet(counts_path).where(F.col("hora").isin(list(hours)))
+        applied = {r["hora"] for r in existing.where(F.col("lote") == batch_id).select("hora").distinct().collect()}
+        hours -= applied
+        if not hours:
+            return
+        current = existing.where(F.col("hora").isin(list(hours)))
+        merged = (current.select("hora", "cluster", F.col("pedidos").alias("p"))
+                  .join(delta.where(F.col("hora").isin(list(hours))), ["hora", "cluster"], "full_outer")
+                  .select("hora", "cluster", (F.coalesce("p", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("pedidos")))
+    (merged.withColumn("lote", F.lit(batch_id).cast("bigint")).repartition("hora")
+     .select("cluster", "pedidos", "lote", "hora")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hora").parquet(counts_path))
+
+
+def _apply_changes(spark: SparkSession, changes: DataFrame, batch_id: int, results_path: str, counts_path: str) -> None:
+    """Append the batch's results and merge its count deltas; both writes are safe to replay."""
+    changes = changes.persist()
+    try:
+        _append_results(changes, batch_id, results_path)
+        _merge_counts(spark, changes, batch_id, counts_path)
+    finally:
+        changes.unpersist()
 
 
 def source_is_file(spark: SparkSession, path: str) -> bool:
@@ -172,7 +192,7 @@ def run_request_stream(spark: SparkSession, source: str, centroids, version: str
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _apply_changes(batch.sparkSession, batch, paths["results"], paths["counts"])
+        _apply_changes(batch.sparkSession, batch, batch_id, paths["results"], paths["counts"])
 
     scoring = (
         changes.writeStream.outputMode("update").foreachBatch(sink)
@@ -185,13 +205,16 @@ def run_request_stream(spark: SparkSession, source: str, centroids, version: str
 
 
 def request_results(spark: SparkSession, paths: dict) -> DataFrame:
+    """One row per request: the earliest row any batch wrote for it."""
     if not path_exists(spark, paths["results"]):
         return spark.createDataFrame([], RESULT_SCHEMA).drop("hora")
-    return (spark.read.parquet(paths["results"]).where(F.col("request_id").isNotNull())
-            .select("request_id", "received_at", "cluster", "model_version"))
+    first = F.min(F.struct("received_at", "cluster", "model_version")).alias("r")
+    return (spark.read.schema(RESULT_TABLE).parquet(paths["results"]).groupBy("request_id").agg(first)
+            .select("request_id", "r.received_at", "r.cluster", "r.model_version"))
 
 
 def hourly_results(spark: SparkSession, paths: dict) -> DataFrame:
     if not path_exists(spark, paths["counts"]):
         return spark.createDataFrame([], "hora timestamp_ntz, cluster int, pedidos bigint")
-    return spark.read.parquet(paths["counts"]).where(F.col("cluster").isNotNull()).select("hora", "cluster", "pedidos")
+    return (spark.read.schema(COUNT_TABLE).parquet(paths["counts"]).where(F.col("pedidos") > 0)
+            .select("hora", "cluster", "pedidos"))
