@@ -11,6 +11,13 @@ weight of source rows at every partial squared distance.  Each step is a join
 on the prefix and an aggregate, so the state is bounded by the category grid
 (prefixes x suffixes x distinct partial distances), not by the number of rows
 or patterns, and no cross join or all-pairs expansion ever happens.
+
+Codes are small integers, so the state key normally packs into one long:
+``cluster | one bit slot per feature | partial squared distance``.  A slot
+holds the source's value until its feature is processed and the target's
+value after, so a step adds ``(p - q) << offset`` plus ``(p - q)^2`` to the
+key, and every shuffle groups on a single long.  When the layout does not fit
+in 62 bits the same program runs on separate columns.
 """
 
 from __future__ import annotations
@@ -18,7 +25,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from segmenta.operators.encoding import fit_label, transform
@@ -58,6 +65,95 @@ def distance_sums(sources: DataFrame, targets: DataFrame, n: int) -> DataFrame:
     return state.groupBy(*[f"p{i}" for i in range(n)], "c").agg(F.sum(F.col("W") * F.sqrt("s")).alias("S"))
 
 
+class _Layout:
+    """Bit layout of the packed state key (slot 0 is the highest feature slot)."""
+
+    def __init__(self, cards: Sequence[int], k: int):
+        self.bits = [max(1, (c - 1).bit_length()) for c in cards]
+        self.bs = max(1, sum((c - 1) ** 2 for c in cards).bit_length())
+        self.width = sum(self.bits)
+        self.c_off = self.bs + self.width
+        self.total = self.c_off + max(1, (k - 1).bit_length())
+        self.offsets, pos = [], self.c_off
+        for b in self.bits:
+            pos -= b
+            self.offsets.append(pos)
+
+    def fits(self) -> bool:
+        return self.total <= 62
+
+    def pattern(self, cols: Sequence[str]) -> Column:
+        """Packed code vector (without the distance bits)."""
+        out = F.lit(0).cast("long")
+        for i, c in enumerate(cols):
+            out = out + F.shiftleft(F.col(c).cast("long"), self.offsets[i] - self.bs)
+        return out
+
+    def slot(self, key: Column, i: int) -> Column:
+        return F.shiftright(key, self.offsets[i]).bitwiseAND(F.lit((1 << self.bits[i]) - 1))
+
+    def prefix(self, key: Column, j: int) -> Column:
+        """Slots ``0..j-1`` of ``key`` as one number (``j >= 1``)."""
+        return F.shiftright(key, self.offsets[j - 1]).bitwiseAND(F.lit((1 << sum(self.bits[:j])) - 1))
+
+
+def packed_distance_sums(sources: DataFrame, targets: DataFrame, layout: _Layout, n: int) -> DataFrame:
+    """``(pat, c, S)`` as :func:`distance_sums`, on packed keys.
+
+    ``sources``: ``(_ci, pat, w)`` with ``_ci`` the cluster index; ``targets``: ``(pat)``.
+    """
+    key0 = F.shiftleft(F.col("_ci").cast("long"), layout.c_off) + F.shiftleft(F.col("pat"), layout.bs)
+    state = sources.select(key0.alias("k"), F.col("w").cast("double").alias("W"))
+    tkey = F.shiftleft(F.col("pat"), layout.bs)
+    tgt = targets.select(tkey.alias("t")).distinct()
+    for j in range(n):
+        pj = layout.slot(F.col("t"), j).alias("pj")
+        if j == 0:
+            domain = [r[0] for r in tgt.select(pj).distinct().collect()]
+            expanded = state.withColumn("pj", F.explode(F.array(*[F.lit(v) for v in domain])))
+        else:
+            prefix = tgt.select(layout.prefix(F.col("t"), j).alias("pre"), pj).distinct()
+            expanded = state.withColumn("pre", layout.prefix(F.col("k"), j)).join(prefix, "pre", "inner")
+        diff = F.col("pj") - layout.slot(F.col("k"), j)
+        moved = F.col("k") + F.shiftleft(diff.cast("long"), layout.offsets[j]) + diff * diff
+        state = expanded.select(moved.alias("k"), "W").groupBy("k").agg(F.sum("W").alias("W"))
+    dist = F.sqrt(F.col("k").bitwiseAND(F.lit((1 << layout.bs) - 1)).cast("double"))
+    return state.groupBy(
+        F.shiftright(F.col("k"), layout.bs).bitwiseAND(F.lit((1 << layout.width) - 1)).alias("pat"),
+        F.shiftright(F.col("k"), layout.c_off).alias("c"),
+    ).agg(F.sum(F.col("W") * dist).alias("S"))
+
+
+def _score(per: DataFrame, n_own: Column) -> DataFrame:
+    a = F.col("_own") / (n_own - F.lit(1.0))
+    big = F.greatest(a, F.col("b"))
+    s = F.when(n_own <= 1, F.lit(0.0)).when(big == 0, F.lit(0.0)).otherwise((F.col("b") - a) / big)
+    return per.agg((F.sum(F.col("tw") * s) / F.sum("tw")).alias("silhouette"), F.sum("tw").alias("n"))
+
+
+def _mean_silhouette(pats: DataFrame, targets: DataFrame, sizes: dict, n: int) -> Row:
+    """``(silhouette, n)`` over ``targets`` (``(_lab, x.., tw)``) against all source patterns."""
+    xs = [f"x{i}" for i in range(n)]
+    labels = sorted(sizes)
+    if None not in sizes:
+        cards = pats.agg(*[(F.max(x) + 1).alias(x) for x in xs]).first()
+        layout = _Layout([int(cards[x]) for x in xs], len(labels))
+        if layout.fits() and all(cards[x] is not None for x in xs):
+            index = F.create_map(*[v for i, lab in enumerate(labels) for v in (F.lit(lab), F.lit(i))])
+            src = pats.select(F.element_at(index, F.col("_lab")).alias("_ci"), layout.pattern(xs).alias("pat"), "w")
+            tgt = targets.select(F.element_at(index, F.col("_lab")).alias("_ci"), layout.pattern(xs).alias("pat"), "tw")
+            sums = packed_distance_sums(src, tgt, layout, n)
+            size_map = F.create_map(*[v for i, lab in enumerate(labels) for v in (F.lit(i), F.lit(float(sizes[lab])))])
+            own = F.col("c") == F.col("_ci")
+            per = tgt.join(sums, "pat", "inner").groupBy("_ci", "pat", "tw").agg(
+                F.sum(F.when(own, F.col("S"))).alias("_own"),
+                F.min(F.when(~own, F.col("S") / F.element_at(size_map, F.col("c")))).alias("b"),
+            )
+            return _score(per, F.element_at(size_map, F.col("_ci"))).first()
+    sums = distance_sums(pats, targets, n)
+    return silhouette_from(sums, targets, sizes, n).first()
+
+
 def silhouette_from(sums: DataFrame, targets: DataFrame, sizes: dict, n: int) -> DataFrame:
     """Mean silhouette of the target rows (``targets``: ``(_lab, x.., tw)``) from the distance sums."""
     size_map = F.create_map(*[x for c, v in sorted(sizes.items()) for x in (F.lit(c), F.lit(float(v)))])
@@ -68,11 +164,7 @@ def silhouette_from(sums: DataFrame, targets: DataFrame, sizes: dict, n: int) ->
         F.sum(F.when(own, F.col("S"))).alias("_own"),
         F.min(F.when(~own, F.col("S") / F.element_at(size_map, F.col("c")))).alias("b"),
     )
-    n_own = F.element_at(size_map, F.col("_lab"))
-    a = F.col("_own") / (n_own - F.lit(1.0))
-    big = F.greatest(a, F.col("b"))
-    s = F.when(n_own <= 1, F.lit(0.0)).when(big == 0, F.lit(0.0)).otherwise((F.col("b") - a) / big)
-    return per.agg((F.sum(F.col("tw") * s) / F.sum("tw")).alias("silhouette"), F.sum("tw").alias("n"))
+    return _score(per, F.element_at(size_map, F.col("_lab")))
 
 
 def silhouette(df: DataFrame, features: Sequence[str], label: str = "cluster") -> DataFrame:
@@ -84,8 +176,7 @@ def silhouette(df: DataFrame, features: Sequence[str], label: str = "cluster") -
     spark = df.sparkSession
     if not (2 <= k <= rows - 1):
         return spark.createDataFrame([(None, rows, k)], "silhouette double, n_linhas bigint, n_clusters bigint")
-    sums = distance_sums(pats, pats, n)
-    value = silhouette_from(sums, pats.withColumnRenamed("w", "tw"), sizes, n).first()["silhouette"]
+    value = _mean_silhouette(pats, pats.withColumnRenamed("w", "tw"), sizes, n)["silhouette"]
     return spark.createDataFrame([(value, rows, k)], "silhouette double, n_linhas bigint, n_clusters bigint")
 
 
@@ -113,8 +204,7 @@ def silhouette_sample(df: DataFrame, features: Sequence[str], label: str = "clus
         .groupBy(*keys).agg(F.count(F.lit(1)).alias("tw"))
     )
     sample = sample.checkpoint(eager=True)
-    sums = distance_sums(pats, sample, n)
-    r = silhouette_from(sums, sample, sizes, n).first()
+    r = _mean_silhouette(pats, sample, sizes, n)
     return spark.createDataFrame([(r["silhouette"], int(r["n"]), rows)], schema)
 
 

@@ -33,15 +33,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+# Work folder picked per application when the session names none (local sessions only).
+_CHOSEN: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables."""
+    """The shared folder for checkpoints and written tables.
+
+    ``spark.checkpoint.dir`` wins; otherwise the SparkContext's checkpoint
+    folder, if one was set; otherwise (local sessions only) a fresh private
+    folder, chosen once per application so every call returns the same path.
+    """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc._jsc.sc().getCheckpointDir().getOrElse(None)
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        path = tempfile.mkdtemp(prefix="segmenta-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        app = sc.applicationId
+        if app not in _CHOSEN:
+            current = sc._jsc.sc().getCheckpointDir()
+            if current.isDefined():
+                _CHOSEN[app] = current.get()
+            elif sc.master.startswith("local"):
+                _CHOSEN[app] = tempfile.mkdtemp(prefix="segmenta-")
+            else:
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        path = _CHOSEN[app]
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(path)
     return path

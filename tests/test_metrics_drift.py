@@ -38,6 +38,21 @@ def test_silhouette_matches_brute_force(spark):
     assert math.isclose(sample["silhouette_estimada"], got["silhouette"], abs_tol=1e-9)
 
 
+def test_silhouette_column_program_matches_packed(spark, monkeypatch):
+    rng = random.Random(7)
+    # Made-up rows with a wide feature (12 values) and sparse cluster ids.
+    rows = [(rng.choice("abcdefghijkl"), rng.choice("pq"), rng.choice([None, "u", "v"]), rng.choice([3, 8, 40]))
+            for _ in range(60)]
+    df = spark.createDataFrame(rows, "f0 string, f1 string, f2 string, cluster int")
+    packed = metrics.silhouette(df, ["f0", "f1", "f2"]).first()["silhouette"]
+    monkeypatch.setattr(metrics._Layout, "fits", lambda self: False)
+    columns = metrics.silhouette(df, ["f0", "f1", "f2"]).first()["silhouette"]
+    levels = [sorted(set("UNKNOWN" if r[i] is None else r[i] for r in rows)) for i in range(3)]
+    codes = [[levels[i].index("UNKNOWN" if r[i] is None else r[i]) for i in range(3)] for r in rows]
+    expected = _brute_silhouette(codes, [r[3] for r in rows])
+    assert math.isclose(packed, expected, abs_tol=1e-9) and math.isclose(columns, expected, abs_tol=1e-9)
+
+
 def test_silhouette_fixture_and_single_cluster(spark):
     df = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1), ("d", 1)], "f string, cluster int")
     assert math.isclose(metrics.silhouette(df, ["f"]).first()["silhouette"], 7 / 15)
