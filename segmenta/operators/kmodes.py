@@ -30,6 +30,8 @@ from segmenta.sources.schemas import FEATURES
 Centroid = tuple[int, tuple]
 # Distinct values per feature above which a feature is not categorical.
 MAX_DICTIONARY = 100_000
+# Pattern rows per partition of the checkpointed pattern table.
+PATTERNS_PER_PARTITION = 2_000
 
 
 def distance_to(values: tuple, features=FEATURES) -> Column:
@@ -117,8 +119,18 @@ def _tuple_order(features) -> list[Column]:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint (lineage cut, survives executor loss)."""
-    return df.checkpoint(eager=True)
+    """Reliable checkpoint (lineage cut, survives executor loss).
+
+    A small aggregate can come out as one partition, which would make every
+    later pass a single task; the table is then spread over up to the default
+    parallelism, at about ``PATTERNS_PER_PARTITION`` rows each.
+    """
+    out = df.checkpoint(eager=True)
+    parallelism = out.sparkSession.sparkContext.defaultParallelism
+    wanted = min(parallelism, max(1, out.count() // PATTERNS_PER_PARTITION))
+    if out.rdd.getNumPartitions() < wanted:
+        out = out.repartition(wanted).checkpoint(eager=True)
+    return out
 
 
 def init_cao(pats: DataFrame, k: int, features=FEATURES, weight: str = "w") -> list[Centroid]:
@@ -205,27 +217,6 @@ def _modes(counts: dict, current: list[Centroid], nf: int) -> list[Centroid]:
     return new
 
 
-def _iteration_counts(pats: DataFrame, cur: list[Centroid], prev: list[Centroid] | None, features, weight):
-    df = assign(pats, cur, features, "_c", "_d")
-    if prev is not None:
-        df = assign(df, prev, features, "_pc", "_pd")
-        changed = (F.col("_c") != F.col("_pc")).cast("long")
-    else:
-        changed = F.lit(1).cast("long")
-    df = df.withColumn("_chg", changed * F.col(weight))
-    rows = (
-        _long_form(df, features, ["_c", weight, "_chg"])
-        .groupBy("_c", "a", "v").agg(F.sum(weight).alias("n"), F.sum("_chg").alias("chg"))
-        .collect()
-    )
-    counts: dict = {}
-    changes = 0
-    for r in rows:
-        counts.setdefault(r["_c"], {}).setdefault(r["a"], {})[r["v"]] = int(r["n"])
-        changes += int(r["chg"])
-    return counts, changes // max(len(features), 1)
-
-
 def _cost(counts: dict, centroids: list[Centroid]) -> int:
     total = 0
     for c, vals in centroids:
@@ -257,35 +248,87 @@ def _reseed_empty(pats, counts, new, features, weight):
     return sorted(by_id.items())
 
 
-def fit(pats: DataFrame, init: list[Centroid], max_iter: int = 100, features=FEATURES,
-        weight: str = "w", empty: str = "keep") -> FitResult:
-    """Alternate assignment and mode update until no assignment changes or ``max_iter``.
+def _batched_counts(pats: DataFrame, runs: list[tuple[int, list[Centroid], list[Centroid] | None]],
+                    features, weight) -> dict[int, tuple[dict, int]]:
+    """Per run ``(counts, changes)`` for several runs from one scan of the pattern table.
 
-    ``empty='keep'`` leaves an empty cluster's centroid as it is;
-    ``empty='reseed'`` moves it to the pattern farthest from its centroid.
+    Each pattern carries one ``(run, cluster, changed)`` entry per active run;
+    the aggregate is keyed by run, so the result is exactly what separate
+    passes would give, for the price of one.
+    """
+    entries = []
+    for r, cur, prev in runs:
+        c = nearest(cur, features)["c"]
+        chg = (c != nearest(prev, features)["c"]).cast("long") if prev is not None else F.lit(1).cast("long")
+        entries.append(F.struct(F.lit(r).alias("_r"), c.alias("_c"), chg.alias("_chg")))
+    df = pats.select(*features, weight, F.inline(F.array(*entries)))
+    df = df.withColumn("_chg", F.col("_chg") * F.col(weight))
+    rows = (
+        _long_form(df, features, ["_r", "_c", weight, "_chg"])
+        .groupBy("_r", "_c", "a", "v").agg(F.sum(weight).alias("n"), F.sum("_chg").alias("chg"))
+        .collect()
+    )
+    out: dict[int, tuple[dict, int]] = {r: ({}, 0) for r, _, _ in runs}
+    changes = {r: 0 for r, _, _ in runs}
+    for row in rows:
+        out[row["_r"]][0].setdefault(row["_c"], {}).setdefault(row["a"], {})[row["v"]] = int(row["n"])
+        changes[row["_r"]] += int(row["chg"])
+    return {r: (out[r][0], changes[r] // max(len(features), 1)) for r in out}
+
+
+def fit_many(pats: DataFrame, inits: list[list[Centroid]], max_iter: int = 100, features=FEATURES,
+             weight: str = "w", empty: str = "keep") -> list[FitResult]:
+    """Fit several runs side by side: each iteration is one scan for every run still moving.
+
+    Every run alternates assignment and mode update until no assignment
+    changes or ``max_iter``.  ``empty='keep'`` leaves an empty cluster's
+    centroid as it is; ``empty='reseed'`` moves it to the pattern farthest
+    from its centroid.
     """
-    cur, prev = list(init), None
-    costs: list[int] = []
-    iterations, converged = 0, False
+    n = len(inits)
+    cur, prev = [list(i) for i in inits], [None] * n
+    costs: list[list[int]] = [[] for _ in range(n)]
+    iterations, converged = [0] * n, [False] * n
+    active = list(range(n))
     for it in range(1, max_iter + 1):
-        iterations = it
-        counts, changes = _iteration_counts(pats, cur, prev, features, weight)
-        costs.append(_cost(counts, cur))
-        if prev is not None and changes == 0:
-            converged = True
+        if not active:
             break
-        new = _modes(counts, cur, len(features))
-        if empty == "reseed":
-            new = _reseed_empty(pats, counts, new, features, weight)
-        prev, cur = cur, new
+        counts = _batched_counts(pats, [(r, cur[r], prev[r]) for r in active], features, weight)
+        still = []
+        for r in active:
+            iterations[r] = it
+            run_counts, changes = counts[r]
+            costs[r].append(_cost(run_counts, cur[r]))
+            if prev[r] is not None and changes == 0:
+                converged[r] = True
+                continue
+            new = _modes(run_counts, cur[r], len(features))
+            if empty == "reseed":
+                new = _reseed_empty(pats, run_counts, new, features, weight)
+            prev[r], cur[r] = cur[r], new
+            still.append(r)
+        active = still
+    entries = [F.struct(F.lit(r).alias("_r"), nearest(cur[r], features).alias("_n")) for r in range(n)]
     final = (
-        assign(pats, cur, features, "_c", "_d")
-        .groupBy("_c").agg(F.sum(weight).alias("n"), F.sum(F.col(weight) * F.col("_d")).alias("cost"))
+        pats.select(weight, F.inline(F.array(*entries)))
+        .groupBy("_r", F.col("_n.c").alias("_c"))
+        .agg(F.sum(weight).alias("n"), F.sum(F.col(weight) * F.col("_n.d")).alias("cost"))
         .collect()
     )
-    sizes = {int(r["_c"]): int(r["n"]) for r in final}
-    by_cluster = {int(r["_c"]): int(r["cost"]) for r in final}
-    return FitResult(cur, iterations, converged, sum(by_cluster.values()), costs, sizes, by_cluster)
+    results = []
+    for r in range(n):
+        mine = [row for row in final if row["_r"] == r]
+        sizes = {int(row["_c"]): int(row["n"]) for row in mine}
+        by_cluster = {int(row["_c"]): int(row["cost"]) for row in mine}
+        results.append(FitResult(cur[r], iterations[r], converged[r], sum(by_cluster.values()), costs[r],
+                                 sizes, by_cluster))
+    return results
+
+
+def fit(pats: DataFrame, init: list[Centroid], max_iter: int = 100, features=FEATURES,
+        weight: str = "w", empty: str = "keep") -> FitResult:
+    """Alternate assignment and mode update until no assignment changes or ``max_iter``."""
+    return fit_many(pats, [init], max_iter, features, weight, empty)[0]
 
 
 def renumber(result: FitResult) -> FitResult:
@@ -303,11 +346,12 @@ def fit_restarts(pats: DataFrame, k: int, n_init: int = 5, max_iter: int = 100,
                  init: str = "Huang", features=FEATURES, weight: str = "w") -> tuple[FitResult, list[FitResult]]:
     """Run ``n_init`` seeded restarts and keep the cheapest (ties to the earliest run)."""
     rng = np.random.RandomState(seed)
-    runs = []
+    inits = []
     for _ in range(n_init if init.lower() == "huang" else 1):
         run_seed = int(rng.randint(np.iinfo(np.int32).max))
-        seeds = init_huang(pats, k, run_seed, features, weight) if init.lower() == "huang" else init_cao(pats, k, features, weight)
-        runs.append(fit(pats, seeds, max_iter, features, weight, empty="reseed"))
+        inits.append(init_huang(pats, k, run_seed, features, weight) if init.lower() == "huang"
+                     else init_cao(pats, k, features, weight))
+    runs = fit_many(pats, inits, max_iter, features, weight, empty="reseed")
     best = min(runs, key=lambda r: r.cost)
     return best, runs
 

@@ -68,3 +68,14 @@ def test_restarts_keep_k_clusters_and_consistent_cost(spark):
     labelled = kmodes.assign(df, best.centroids, FEATS)
     assert labelled.select("cluster").distinct().count() == 4
     assert labelled.agg(F.sum("distancia")).first()[0] == best.cost
+
+
+def test_runs_fitted_together_equal_runs_fitted_alone(spark):
+    df, _ = _planted(spark, n=240, seed=5)
+    pats = kmodes.checkpointed_patterns(df, FEATS)
+    inits = [kmodes.init_huang(pats, 4, s, FEATS) for s in (1, 2, 3)] + [kmodes.init_cao(pats, 3, FEATS)]
+    together = kmodes.fit_many(pats, inits, 20, FEATS, empty="reseed")
+    alone = [kmodes.fit_many(pats, [i], 20, FEATS, empty="reseed")[0] for i in inits]
+    assert together == alone
+    best, runs = kmodes.fit_restarts(pats, 3, n_init=3, max_iter=20, features=FEATS)
+    assert best == min(runs, key=lambda r: r.cost) and len(runs) == 3
