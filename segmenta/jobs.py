@@ -45,9 +45,9 @@ def _store(spark: SparkSession, folder: str) -> ModelStore:
 
 
 def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` as a table (replacing the previous one) and read it back."""
-    path = output_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new table of this run and read it back."""
+    path = output_path(spark, name, unique=True)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -380,14 +380,14 @@ def encode_codes(spark: SparkSession, folder: str) -> DataFrame:
 def fit_encoder(spark: SparkSession, folder: str, cols=FEATURES, method: str = "label") -> DataFrame:
     """Fit a dictionary and save it to the encoder store."""
     fitted = encoding.fit_encoder(_feature_table(spark, folder), cols, method)
-    path = output_path(spark, f"encoder_{method}")
+    path = output_path(spark, f"encoder_{method}", unique=True)
     stores.save_dictionary(fitted, path)
     return stores.load_dictionary(spark, path)
 
 
 def encoder_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     fitted = encoding.fit_encoder(_feature_table(spark, folder), FEATURES, "label")
-    path = output_path(spark, "encoder_store")
+    path = output_path(spark, "encoder_store", unique=True)
     stores.save_dictionary(fitted, path)
     return stores.load_dictionary(spark, path)
 
@@ -493,13 +493,13 @@ def evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluation job: verdicts row, with the cluster reports written as CSV and text."""
     labelled = _labelled_written(spark, folder)
     _, centroids = _store(spark, folder).centroids()
-    evaluate.write_reports(labelled, _personas_dim(spark, folder), output_path(spark, "evaluation_reports"))
+    evaluate.write_reports(labelled, _personas_dim(spark, folder), output_path(spark, "evaluation_reports", unique=True))
     return evaluate.evaluation_row(labelled, centroids)
 
 
 def batch_score(spark: SparkSession, folder: str, contratos=None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Batch prediction: fit and save the dictionary, then score with the saved dictionary and latest model."""
-    dict_path = output_path(spark, "encoder_store")
+    dict_path = output_path(spark, "encoder_store", unique=True)
     stores.save_dictionary(encoding.fit_encoder(_feature_table(spark, folder, as_of), FEATURES, "label"), dict_path)
     dictionary = stores.load_dictionary(spark, dict_path)
     scored = score.batch_score(_src(spark, folder), _store(spark, folder), dictionary, as_of, contratos)
@@ -540,7 +540,7 @@ FEATURE_STORE_COLUMNS = ("contrato", "faixa_valor", "regiao", "is_churner", "val
 
 def feature_store_roundtrip(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     view = extract.customer_view_x(_src(spark, folder)).select(*FEATURE_STORE_COLUMNS)
-    path = output_path(spark, f"feature_store_{fmt}")
+    path = output_path(spark, f"feature_store_{fmt}", unique=True)
     stores.save_features(view, path, fmt)
     return stores.load_features(spark, path, fmt, schema=view.schema if fmt == "csv" else None)
 

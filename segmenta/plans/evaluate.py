@@ -62,10 +62,10 @@ def write_reports(labelled: DataFrame, personas_dim: DataFrame, folder: str, clu
     paths = {}
     for name, df in outputs.items():
         path = os.path.join(folder, name)
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
         paths[name] = path
     blocks = cluster_text_blocks(reports.cluster_profile(labelled, cluster_col), personas_dim)
     path = os.path.join(folder, "cluster_characteristics")
-    blocks.select("value").coalesce(1).write.mode("overwrite").text(path)
+    blocks.select("value").coalesce(1).write.mode("errorifexists").text(path)
     paths["cluster_characteristics"] = path
     return paths

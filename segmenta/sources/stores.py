@@ -1,11 +1,12 @@
 """Stores for features, k-modes models and category dictionaries.
 
-* Feature store: a folder per table, replaced on each save (Parquet by
-  default, CSV with header on request).
+* Feature store: a folder per table (Parquet by default, CSV with header on
+  request); a save needs a new folder and never replaces existing data.
 * Model store: one Parquet dataset of centroid rows; each save appends a new
   ``model_version`` (``yyyyMMddTHHmmss``) and never rewrites older ones.  The
   latest model is the largest version text.
-* Encoder store: a Parquet dictionary ``(coluna, valor, codigo, tipo_original, metodo)``.
+* Encoder store: a Parquet dictionary ``(coluna, valor, codigo, tipo_original, metodo)``,
+  saved to a new folder.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ MAX_MODEL_ROWS = 10_000
 
 
 def save_features(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
@@ -113,7 +114,7 @@ class ModelStore:
 
 
 def save_dictionary(df: DataFrame, path: str) -> None:
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def load_dictionary(spark: SparkSession, path: str) -> DataFrame:
