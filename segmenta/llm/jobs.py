@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm import byte_bpe, quality, simhash, token_files
+from segmenta.llm import byte_bpe, decontaminate, language, line_dedup, pii, quality, secrets, simhash, token_files, toxicity
 from segmenta.llm.common import read_documents
 
 
@@ -43,3 +43,53 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = No
     encoded = byte_bpe.encode(read_documents(spark, folder), vocabulary)
     return byte_bpe.decode(encoded, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+# Label columns in chain order: what poor quality a text has helps to tell whether it is toxic.
+TOXICITY_CHAIN = {"low_quality": 1 - F.col("quality"), "toxic": F.col("toxic")}
+
+
+def score_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``row`` (the document), a probability per category and the verdict ``is_toxic``; trained on the table ``labels``."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    scored = toxicity.score(docs, toxicity.train(read_documents(spark, folder), labels, TOXICITY_CHAIN))
+    return scored.withColumn("is_toxic", F.col("toxic") >= 0.5 if "toxic" in scored.columns else F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity probabilities and verdict of every document."""
+    scored = score_toxicity(spark, read_documents(spark, folder), folder)
+    return scored.select("row.doc_id", *[c for c in scored.columns if c != "row"])
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of the secrets in every document, with a checksum of those that stand on their own."""
+    names = [k.name for k in secrets.STRONG]
+    joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    own = "filter(spans, s -> s.kind IN ({}))".format(", ".join(f"'{n}'" for n in names))
+    return secrets.scan(read_documents(spark, folder)).select(
+        "doc_id", *[F.expr(f"CAST(size(filter(spans, s -> s.kind = '{n}')) AS bigint)").alias(f"n_{n}") for n in names],
+        F.sha2(F.expr(joined.format(own)), 256).alias("base_sha256"), F.expr(joined.format("spans")).alias("spans"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark passage found in a document, with its place and number of edits."""
+    found = decontaminate.find_passages(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("row.doc_id", F.inline("passages"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str, key: bytes = b"replace this key") -> DataFrame:
+    """All documents with personal data replaced; pass a secret ``key`` of your own."""
+    return pii.replace_entities(read_documents(spark, folder).select("doc_id", "text"), key)
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without later copies of repeated line runs."""
+    return line_dedup.remove_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
+
+
+def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from those that are not held out."""
+    docs = read_documents(spark, folder)
+    trees = language.learn(docs.where(~language.held_out(F.col("doc_id"))))
+    return language.identify(docs, trees).select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
