@@ -49,11 +49,11 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = No
 TOXICITY_CHAIN = {"low_quality": 1 - F.col("quality"), "toxic": F.col("toxic")}
 
 
-def score_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def score_toxicity(spark: SparkSession, docs: DataFrame, folder: str, threshold: float = 0.3) -> DataFrame:
     """``row`` (the document), a probability per category and the verdict ``is_toxic``; trained on the table ``labels``."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scored = toxicity.score(docs, toxicity.train(read_documents(spark, folder), labels, TOXICITY_CHAIN))
-    return scored.withColumn("is_toxic", F.col("toxic") >= 0.5 if "toxic" in scored.columns else F.lit(False))
+    return scored.withColumn("is_toxic", F.col("toxic") >= threshold if "toxic" in scored.columns else F.lit(False))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,7 @@ def _ranked(rows: DataFrame, first: str, second: str) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc`` and ``lines``: numbers of the lines in later copies of runs of at least ``min_words`` words."""
     lines = saved(_lines(docs), "lines")
-    runs = saved(_shortest_runs(lines, min_words).withColumn("level", F.floor(F.log2("length")).cast("int")), "line-runs")
+    runs = saved(_shortest_runs(lines, min_words).withColumn("level", F.length(F.bin("length")) - 1), "line-runs")
     deepest = runs.agg(F.max("level")).first()[0] or 0
     levels = [_ranked(lines, "id", "id2")]
     for level in range(deepest):

@@ -7,72 +7,105 @@ predictions, so a later model does not learn to trust overfitted ones.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.llm.common import saved
+WORD = re.compile(r"[^\W\d_]+")
 
 
-@dataclass(frozen=True)
-class Chain:
-    """Fitted models by category, in order; empty without labelled rows."""
+def buckets_of(text: str | None, buckets: int) -> np.ndarray:
+    """Hash buckets of the distinct lower-cased words of a whole text."""
+    return np.unique(np.array([xxhash.xxh32_intdigest(w) % buckets for w in set(WORD.findall((text or "").lower()))], np.int64))
 
-    links: tuple[tuple[str, LogisticRegressionModel], ...]
-    buckets: int
+
+@dataclass
+class Linear:
+    """Logistic regression over word buckets and the probabilities of earlier categories."""
+
+    words: np.ndarray
+    earlier: np.ndarray
+    bias: float
+
+    def probabilities(self, rows: list[np.ndarray], earlier: np.ndarray) -> np.ndarray:
+        sums = np.array([self.words[r].sum() for r in rows]) if rows else np.zeros(0)
+        return 1 / (1 + np.exp(-np.clip(sums + earlier @ self.earlier + self.bias, -30, 30)))
 
 
-def _words(rows: DataFrame, buckets: int) -> DataFrame:
-    """Add ``words``, the hashed set of words of each whole ``text``."""
-    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"), "")
-    rows = rows.withColumn("_words", F.array_distinct(words))
-    return HashingTF(numFeatures=buckets, binary=True, inputCol="_words", outputCol="words").transform(rows).drop("_words")
+def fit(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, buckets: int, sparsity: float = 0.002, steps: int = 200) -> Linear:
+    """Fit by adaptive gradient steps; the L1 penalty keeps only words that tell the classes apart."""
+    lengths = [len(r) for r in rows]
+    owner, index = np.repeat(np.arange(len(rows)), lengths), np.concatenate(rows)
+    used, index = np.unique(index, return_inverse=True)
+    weights, seen = np.zeros(len(used) + earlier.shape[1] + 1), np.full(len(used) + earlier.shape[1] + 1, 1e-12)
+    penalty = np.where(np.arange(len(weights)) < len(used), sparsity, 0)
+    for _ in range(steps):
+        sums = np.bincount(owner, weights[index], len(rows)) + earlier @ weights[len(used):-1] + weights[-1]
+        error = (1 / (1 + np.exp(-np.clip(sums, -30, 30))) - labels) / len(rows)
+        gradient = np.concatenate([np.bincount(index, error[owner], len(used)), error @ earlier, [error.sum()]])
+        seen += gradient ** 2
+        step = 0.5 / np.sqrt(seen)
+        weights -= step * gradient
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
+    words = np.zeros(buckets)
+    words[used] = weights[:len(used)]
+    return Linear(words, weights[len(used):-1], float(weights[-1]))
 
 
-def _inputs(rows: DataFrame, earlier: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["words", *earlier], outputCol="features").transform(rows)
+@dataclass
+class Chain:
+    """Fitted models by category, in order; empty without labelled rows."""
 
+    buckets: int
+    links: dict[str, Linear] = field(default_factory=dict)
 
-def _score(rows: DataFrame, model: LogisticRegressionModel, earlier: list[str], name: str) -> DataFrame:
-    scored = model.transform(_inputs(rows, earlier))
-    return scored.withColumn(name, vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+    def probabilities(self, texts: list[str | None]) -> np.ndarray:
+        """One column per category."""
+        rows, found = [buckets_of(t, self.buckets) for t in texts], np.zeros((len(texts), 0))
+        for model in self.links.values():
+            found = np.column_stack([found, model.probabilities(rows, found)])
+        return found
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max_rows: int = 20_000, folds: int = 3, buckets: int = 1 << 16) -> Chain:
+def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max_rows: int = 5_000, folds: int = 3, buckets: int = 1 << 18) -> Chain:
     """Fit the chain on at most ``max_rows`` labelled documents, picked by hash of the id.
 
     ``categories`` gives each category's 0/1 label as a column over ``labels``, in chain order.
-    Labels that are null or contradict each other for one id are not used.
+    Labels that are null or contradict each other for one id are not used, nor are null texts.
     """
     names = list(categories)
-    known = labels.select("doc_id", *[c.cast("double").alias(f"is_{n}") for n, c in categories.items()]).dropna().distinct()
-    known = known.groupBy("doc_id").agg(F.count("*").alias("n"), *[F.first(f"is_{n}").alias(f"is_{n}") for n in names]).where("n = 1").drop("n")
+    known = labels.select("doc_id", *[c.cast("double").alias(n) for n, c in categories.items()]).dropna().distinct()
+    known = known.groupBy("doc_id").agg(F.count("*").alias("n"), *[F.first(n).alias(n) for n in names]).where("n = 1").drop("n")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(folds)))
-    # The sample is bounded, so one partition holds it and saves a shuffle per iteration.
-    rows = saved(_words(rows, buckets).drop("text"), "toxicity-training").coalesce(1)
-    if rows.isEmpty():
-        return Chain((), buckets)
-    links, earlier = [], []
+
+    @F.pandas_udf("array<bigint>")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: buckets_of(t, buckets))
+
+    # Repeated rows of one id give one training row, so the sample stays within its bound.
+    sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", hashed("text").alias("words"), *names).dropDuplicates(["doc_id"]).toPandas().sort_values("doc_id")
+    chain = Chain(buckets)
+    if sample.empty:
+        return chain
+    rows = [np.asarray(w, np.int64) for w in sample["words"]]
+    fold = np.arange(len(rows)) % folds
+    earlier = np.zeros((len(rows), 0))
     for name in names:
-        fitter = LogisticRegression(labelCol=f"is_{name}", regParam=0.002, elasticNetParam=1.0, standardization=False, maxIter=30)
-        links.append((name, fitter.fit(_inputs(rows, earlier))))
-        if name != names[-1]:
-            parts = []
-            for fold in range(folds):
-                rest, part = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-                model = links[-1][1] if rest.isEmpty() else fitter.fit(_inputs(rest, earlier))
-                parts.append(_score(part, model, earlier, name))
-            rows = parts[0]
-            for part in parts[1:]:
-                rows = rows.unionByName(part)
-            rows = saved(rows, "toxicity-training").coalesce(1)
-            earlier.append(name)
-    return Chain(tuple(links), buckets)
+        truth = sample[name].to_numpy()
+        chain.links[name] = fit(rows, earlier, truth, buckets)
+        unseen = np.zeros(len(rows))
+        for k in range(folds if name != names[-1] and len(rows) > folds else 0):
+            rest, part = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+            model = fit([rows[i] for i in rest], earlier[rest], truth[rest], buckets)
+            unseen[part] = model.probabilities([rows[i] for i in part], earlier[part])
+        earlier = np.column_stack([earlier, unseen])
+    return chain
 
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
@@ -80,8 +113,11 @@ def score(docs: DataFrame, chain: Chain) -> DataFrame:
 
     Null and empty texts have no words and get the base rate.
     """
-    rows, earlier = _words(docs.select(F.struct("*").alias("row"), "text"), chain.buckets).drop("text"), []
-    for name, model in chain.links:
-        rows = _score(rows, model, earlier, name)
-        earlier.append(name)
-    return rows.drop("words")
+    shared = docs.sparkSession.sparkContext.broadcast(chain)
+
+    @F.pandas_udf("array<double>")
+    def chances(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(shared.value.probabilities(texts.tolist())), dtype=object)
+
+    scored = docs.select(F.struct("*").alias("row"), chances("text").alias("chances"))
+    return scored.select("row", *[F.col("chances")[i].alias(name) for i, name in enumerate(chain.links)])
