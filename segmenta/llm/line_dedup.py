@@ -63,8 +63,8 @@ def _ranked(rows: DataFrame, first: str, second: str) -> DataFrame:
     pairs = rows.groupBy(first, second).count().where("count > 1").select(first, second)
     order = pairs.repartitionByRange(first, second).sortWithinPartitions(first, second)
     # Ids grow with the partition and the row in it, so they follow the global order.
-    ranks = saved(order.withColumn("rank", F.monotonically_increasing_id()), "line-ranks")
-    return saved(rows.join(ranks, [first, second]).select("doc", "n", "rank"), "line-suffixes")
+    ranks = saved(order.withColumn("new_rank", F.monotonically_increasing_id()), "line-ranks")
+    return saved(rows.join(ranks, [first, second]).select("doc", "n", F.col("new_rank").alias("rank")), "line-suffixes")
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
