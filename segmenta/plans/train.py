@@ -49,10 +49,9 @@ def kmodes_fit_cao(features: DataFrame, k: int = 10, max_iter: int = 100) -> kmo
 def train_segments(features: DataFrame, store: ModelStore, k: int = 10, init: str = "Huang",
                    n_init: int = 5, max_iter: int = 100, seed: int = 42,
                    version: str | None = None) -> TrainResult:
-    """Fit, renumber by size, save a new model version and label the feature rows."""
+    """Fit, save a new model version and label the feature rows."""
     pats = kmodes.checkpointed_patterns(features)
     best, runs = kmodes.fit_restarts(pats, k, n_init, max_iter, seed, init)
-    best = kmodes.renumber(best)
     params = {"n_clusters": k, "init": init, "n_init": n_init, "max_iter": max_iter, "random_state": seed}
     saved = store.save(best.centroids, params, version)
     labelled = kmodes.assign(features, best.centroids, FEATURES, "cluster", "_d").drop("_d")

@@ -7,38 +7,24 @@ Pipeline (Structured Streaming, restart-safe):
    Malformed or null payloads go to a quarantine table through a file sink,
    which is exactly-once by itself.
 3. Well-formed requests are scored (nearest centroid, centroids as literals)
-   and passed to ``applyInPandasWithState`` keyed by ``request_id``.  The
-   state keeps the request's earliest ``received_at``, its hour and its
-   cluster, so a resent or copied row adds nothing and an *earlier* copy
-   arriving late replaces the request's row.  An event-time timeout drops the
-   state once the watermark passes, so state stays bounded.
-4. ``foreachBatch`` appends the batch's changed requests to the result table
-   as the partition ``lote=<batch id>``; a replayed batch overwrites the same
-   partition, so a restart neither loses nor repeats a request, and no batch
-   ever rewrites older results.  Readers keep each request's earliest row.
-5. The same batch turns its changes into +1 / -1 deltas per (hour, cluster)
-   and merges them into the count table, replacing only the touched hour
-   partitions.  Every count row records the batch that last wrote its hour,
-   and a replayed batch skips hours it already applied.
+   row by row, without state, and appended to the result table through a file
+   sink.  However late a request comes, it is scored.
+4. Readers keep the earliest row of each request id, so a resent or copied
+   request counts once, and derive the counts per hour from those rows.
 """
 
 from __future__ import annotations
 
 import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from segmenta.operators.kmodes import nearest
 from segmenta.session import path_exists
 from segmenta.sources.schemas import FEATURES, SCORING_REQUESTS
 
 RESULT_SCHEMA = "request_id bigint, received_at timestamp_ntz, cluster int, model_version string, hora timestamp_ntz"
-CHANGE_SCHEMA = RESULT_SCHEMA + ", hora_anterior timestamp_ntz, cluster_anterior int"
-STATE_SCHEMA = "received_at timestamp_ntz, hora timestamp_ntz, cluster int"
-# Physical layouts of the written tables (partition column last).
-RESULT_TABLE = "request_id bigint, received_at timestamp_ntz, cluster int, model_version string, hora timestamp_ntz, lote bigint"
-COUNT_TABLE = "cluster int, pedidos bigint, lote bigint, hora timestamp_ntz"
 
 
 def parse_requests(df: DataFrame) -> DataFrame:
@@ -76,85 +62,6 @@ def hourly_counts(results: DataFrame) -> DataFrame:
     return results.groupBy(hora.alias("hora"), "cluster").agg(F.count(F.lit(1)).alias("pedidos"))
 
 
-def earliest_request_fn():
-    """The stateful function for ``applyInPandasWithState``.
-
-    Built as a closure so it is shipped to the Python workers by value and
-    needs nothing from this package on the executors.
-    """
-    import pandas as pd
-
-    def earliest(key, batches, state):
-        # Keep a request's earliest row; emit it when it is new or earlier than the stored one.
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frame = pd.concat(list(batches), ignore_index=True)
-        frame = frame.sort_values(["received_at", "cluster"], kind="mergesort")
-        best = frame.iloc[0]
-        prev_ts = prev_hour = prev_cluster = None
-        if state.exists:
-            prev_ts, prev_hour, prev_cluster = state.get
-        if prev_ts is not None and pd.Timestamp(prev_ts) <= pd.Timestamp(best["received_at"]):
-            return
-        state.update((best["received_at"], best["hora"], int(best["cluster"])))
-        state.setTimeoutTimestamp(int(pd.Timestamp(best["_evt"]).value // 1_000_000) + 1)
-        yield pd.DataFrame({
-            "request_id": [best["request_id"]], "received_at": [best["received_at"]],
-            "cluster": [int(best["cluster"])], "model_version": [best["model_version"]],
-            "hora": [best["hora"]], "hora_anterior": [prev_hour],
-            "cluster_anterior": [None if prev_cluster is None else int(prev_cluster)],
-        }).astype({"cluster_anterior": "Int32"})
-
-    return earliest
-
-
-def _append_results(changes: DataFrame, batch_id: int, results_path: str) -> None:
-    """Write the batch's changed requests as partition ``lote=batch_id`` (a replay overwrites it)."""
-    (changes.select("request_id", "received_at", "cluster", "model_version", "hora")
-     .withColumn("lote", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("lote").parquet(results_path))
-
-
-def _merge_counts(spark: SparkSession, changes: DataFrame, batch_id: int, counts_path: str) -> None:
-    """Merge the batch's +1 / -1 deltas into the touched hour partitions of the count table.
-
-    Rows whose count falls to zero stay as markers (readers drop them), so an
-    hour that empties is still replaced and still records the batch id.
-    """
-    moved = changes.where(F.col("hora_anterior").isNotNull())
-    delta = changes.select("hora", "cluster", F.lit(1).alias("d")).unionByName(
-        moved.select(F.col("hora_anterior").alias("hora"), F.col("cluster_anterior").alias("cluster"), F.lit(-1).alias("d"))
-    ).groupBy("hora", "cluster").agg(F.sum("d").alias("d"))
-    hours = {r["hora"] for r in delta.select("hora").distinct().collect()}
-    if not hours:
-        return
-    merged = delta.select("hora", "cluster", F.col("d").cast("bigint").alias("pedidos"))
-    if path_exists(spark, counts_path):
-        existing = spark.read.schema(COUNT_TABLE).parquet(counts_path).where(F.col("hora").isin(list(hours)))
-        applied = {r["hora"] for r in existing.where(F.col("lote") == batch_id).select("hora").distinct().collect()}
-        hours -= applied
-        if not hours:
-            return
-        current = existing.where(F.col("hora").isin(list(hours)))
-        merged = (current.select("hora", "cluster", F.col("pedidos").alias("p"))
-                  .join(delta.where(F.col("hora").isin(list(hours))), ["hora", "cluster"], "full_outer")
-                  .select("hora", "cluster", (F.coalesce("p", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("pedidos")))
-    (merged.withColumn("lote", F.lit(batch_id).cast("bigint")).repartition("hora")
-     .select("cluster", "pedidos", "lote", "hora")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hora").parquet(counts_path))
-
-
-def _apply_changes(spark: SparkSession, changes: DataFrame, batch_id: int, results_path: str, counts_path: str) -> None:
-    """Append the batch's results and merge its count deltas; both writes are safe to replay."""
-    changes = changes.persist()
-    try:
-        _append_results(changes, batch_id, results_path)
-        _merge_counts(spark, changes, batch_id, counts_path)
-    finally:
-        changes.unpersist()
-
-
 def source_is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -163,14 +70,14 @@ def source_is_file(spark: SparkSession, path: str) -> bool:
 
 
 def run_request_stream(spark: SparkSession, source: str, centroids, version: str, out_dir: str,
-                       lateness: str = "7 days", max_files: int = 1) -> dict:
+                       max_files: int = 1) -> dict:
     """Run the scoring stream over ``source`` until no data is left (``availableNow``).
 
-    Writes ``results`` (one row per request id), ``counts`` (per hour and
-    cluster) and ``quarantine`` under ``out_dir``; checkpoints live in
-    ``out_dir/_checkpoints``.  Running again resumes from the checkpoint.
+    Writes ``results`` (one row per well-formed request) and ``quarantine``
+    under ``out_dir``; checkpoints live in ``out_dir/_checkpoints``.  Running
+    again resumes from the checkpoint.
     """
-    paths = {name: os.path.join(out_dir, name) for name in ("results", "counts", "quarantine", "_checkpoints")}
+    paths = {name: os.path.join(out_dir, name) for name in ("results", "quarantine", "_checkpoints")}
     reader = spark.readStream.schema(SCORING_REQUESTS).option("maxFilesPerTrigger", max_files)
     if source_is_file(spark, source):
         # A single table file: stream its folder, restricted to that file name.
@@ -185,19 +92,9 @@ def run_request_stream(spark: SparkSession, source: str, centroids, version: str
     )
     scored = score_parsed(parsed.where("bem_formado"), centroids, version).select(
         "request_id", "received_at", "cluster", "model_version", "hora")
-    changes = (
-        scored.withColumn("_evt", F.col("received_at").cast("timestamp"))
-        .withWatermark("_evt", lateness).groupBy("request_id")
-        .applyInPandasWithState(earliest_request_fn(), CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _apply_changes(batch.sparkSession, batch, batch_id, paths["results"], paths["counts"])
-
     scoring = (
-        changes.writeStream.outputMode("update").foreachBatch(sink)
-        .option("checkpointLocation", os.path.join(paths["_checkpoints"], "scoring"))
-        .trigger(availableNow=True).start()
+        scored.writeStream.format("parquet").option("checkpointLocation", os.path.join(paths["_checkpoints"], "results"))
+        .trigger(availableNow=True).start(paths["results"])
     )
     quarantine.awaitTermination()
     scoring.awaitTermination()
@@ -205,16 +102,14 @@ def run_request_stream(spark: SparkSession, source: str, centroids, version: str
 
 
 def request_results(spark: SparkSession, paths: dict) -> DataFrame:
-    """One row per request: the earliest row any batch wrote for it."""
+    """One row per request: the earliest row of all batches."""
     if not path_exists(spark, paths["results"]):
         return spark.createDataFrame([], RESULT_SCHEMA).drop("hora")
     first = F.min(F.struct("received_at", "cluster", "model_version")).alias("r")
-    return (spark.read.schema(RESULT_TABLE).parquet(paths["results"]).groupBy("request_id").agg(first)
+    return (spark.read.schema(RESULT_SCHEMA).parquet(paths["results"]).groupBy("request_id").agg(first)
             .select("request_id", "r.received_at", "r.cluster", "r.model_version"))
 
 
 def hourly_results(spark: SparkSession, paths: dict) -> DataFrame:
-    if not path_exists(spark, paths["counts"]):
-        return spark.createDataFrame([], "hora timestamp_ntz, cluster int, pedidos bigint")
-    return (spark.read.schema(COUNT_TABLE).parquet(paths["counts"]).where(F.col("pedidos") > 0)
-            .select("hora", "cluster", "pedidos"))
+    """Requests per (hour, cluster), each request id once."""
+    return hourly_counts(request_results(spark, paths))

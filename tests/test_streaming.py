@@ -78,17 +78,18 @@ def test_stream_over_arriving_files_equals_batch(spark, sf001):
     assert final[1]["cluster"] == final[4]["cluster"] and final[2]["cluster"] == final[5]["cluster"]
 
 
-def test_replayed_batch_changes_nothing(spark):
+def test_late_and_resent_requests_count_once(spark, sf001):
     from datetime import datetime as dt
-    out = tempfile.mkdtemp(prefix="sink-")
-    paths = {"results": os.path.join(out, "results"), "counts": os.path.join(out, "counts")}
-    h9, h10 = dt(2024, 12, 2, 9), dt(2024, 12, 2, 10)
-    first = spark.createDataFrame([(1, dt(2024, 12, 2, 10, 1), 0, "v", h10, None, None),
-                                   (2, dt(2024, 12, 2, 10, 2), 0, "v", h10, None, None)], scoring.CHANGE_SCHEMA)
-    moved = spark.createDataFrame([(1, dt(2024, 12, 2, 9, 59), 3, "v", h9, h10, 0)], scoring.CHANGE_SCHEMA)
-    scoring._apply_changes(spark, first, 0, paths["results"], paths["counts"])
-    for _ in range(2):
-        scoring._apply_changes(spark, moved, 1, paths["results"], paths["counts"])
-        assert _rows(scoring.hourly_results(spark, paths)) == [(h9, 3, 1), (h10, 0, 1)]
-        assert _rows(scoring.request_results(spark, paths)) == [
-            (1, dt(2024, 12, 2, 9, 59), 3, "v"), (2, dt(2024, 12, 2, 10, 2), 0, "v")]
+    store = ModelStore(spark, os.path.join(sf001, "segment_centroids.parquet"))
+    version, centroids = store.centroids()
+    body = _payload(centroids[0][1])
+    # Made-up requests: 3 arrives 19 days late, and 1 is resent 19 days after its first copy.
+    files = [[(1, dt(2024, 12, 1, 8), body)], [(2, dt(2024, 12, 20, 8), body)],
+             [(3, dt(2024, 12, 1, 8, 5), body), (1, dt(2024, 12, 20, 9), body)]]
+    source, out = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="stream-")
+    for i, rows in enumerate(files):
+        _write_requests(source, f"part-{i}.parquet", rows)
+        paths = scoring.run_request_stream(spark, source, centroids, version, out)
+    assert [r["request_id"] for r in scoring.request_results(spark, paths).orderBy("request_id").collect()] == [1, 2, 3]
+    cluster = centroids[0][0]
+    assert _rows(scoring.hourly_results(spark, paths)) == [(dt(2024, 12, 1, 8), cluster, 2), (dt(2024, 12, 20, 8), cluster, 1)]
