@@ -100,8 +100,8 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 
 
 def pct(part: str | Column, total: str | Column, digits: int | None = 2) -> Column:
-    """``100 * part / total``, rounded half to even when ``digits`` is given."""
-    value = F.lit(100.0) * col_(part) / col_(total)
+    """``100 * part / total``, rounded half to even when ``digits`` is given; null if ``total`` is 0."""
+    value = F.try_divide(F.lit(100.0) * col_(part), col_(total))
     return value if digits is None else round_half_even(value, digits)
 
 

@@ -331,17 +331,6 @@ def fit(pats: DataFrame, init: list[Centroid], max_iter: int = 100, features=FEA
     return fit_many(pats, [init], max_iter, features, weight, empty)[0]
 
 
-def renumber(result: FitResult) -> FitResult:
-    """Number clusters by size (largest first), then by centroid, so ids are repeatable."""
-    order = sorted(result.centroids, key=lambda cv: (-result.sizes.get(cv[0], 0), tuple("" if x is None else x for x in cv[1])))
-    mapping = {old: new for new, (old, _) in enumerate(order)}
-    return FitResult(
-        [(mapping[c], v) for c, v in order], result.iterations, result.converged, result.cost, result.costs,
-        {mapping[c]: n for c, n in result.sizes.items()},
-        {mapping[c]: n for c, n in result.costs_by_cluster.items()},
-    )
-
-
 def fit_restarts(pats: DataFrame, k: int, n_init: int = 5, max_iter: int = 100, seed: int = 42,
                  init: str = "Huang", features=FEATURES, weight: str = "w") -> tuple[FitResult, list[FitResult]]:
     """Run ``n_init`` seeded restarts and keep the cheapest (ties to the earliest run)."""

@@ -72,7 +72,7 @@ def check_missing(counts: DataFrame, df_columns, rules=DEFAULT_RULES) -> DataFra
     rows = []
     for i, r in enumerate(present):
         n = F.col(f"n{i}")
-        p = round_half_even(F.lit(100.0) * n / F.col("_rows"), 2)
+        p = round_half_even(F.try_divide(F.lit(100.0) * n, F.col("_rows")), 2)
         sev = F.lit(None).cast("string")
         if r.required:
             sev = F.when(p > 10, F.lit(CRITICAL)).when(n > 0, F.lit(WARNING))
@@ -269,7 +269,7 @@ def categorical_summary(df: DataFrame) -> DataFrame:
     return out.select(
         "coluna", "tipo", F.coalesce("distintos", F.lit(0)).cast("long").alias("distintos"),
         F.coalesce("nulos", F.lit(0)).cast("long").alias("nulos"),
-        round_half_even(F.lit(100.0) * F.col("nulos") / F.col("_rows"), 2).alias("pct_nulos"),
+        round_half_even(F.try_divide(F.lit(100.0) * F.col("nulos"), F.col("_rows")), 2).alias("pct_nulos"),
         top3.alias("top3"),
         F.coalesce(F.try_element_at(top3, F.lit(1)), F.lit("N/A")).alias("moda"),
     )

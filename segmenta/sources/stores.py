@@ -11,11 +11,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmenta.session import path_exists
 from segmenta.sources import schemas
 from segmenta.sources.tables import conform
 
@@ -94,9 +95,18 @@ class ModelStore:
         version: str | None = None,
         trained_at: datetime | None = None,
     ) -> str:
-        """Append a model version with its parameters; older versions are untouched."""
+        """Append a model version with its parameters; older versions are untouched.
+
+        A given version must be new.  Without one, the time of training names it,
+        moved on by whole seconds while that name is taken.
+        """
         trained_at = trained_at or datetime.now(timezone.utc).replace(tzinfo=None)
-        version = version or new_version(trained_at)
+        taken = set(self.versions()) if path_exists(self.spark, self.path) else set()
+        if version in taken:
+            raise ValueError(f"model version {version} exists already")
+        named = trained_at
+        while version is None or version in taken:
+            version, named = new_version(named), named + timedelta(seconds=1)
         rows = [
             (version, trained_at.strftime("%Y-%m-%d %H:%M:%S"), int(c), *vals,
              int(params.get("n_clusters", len(centroids))), str(params.get("init", "")),

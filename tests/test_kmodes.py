@@ -63,7 +63,6 @@ def test_restarts_keep_k_clusters_and_consistent_cost(spark):
     df, _ = _planted(spark, seed=5)
     pats = kmodes.checkpointed_patterns(df, FEATS)
     best, runs = kmodes.fit_restarts(pats, 4, n_init=2, max_iter=20, seed=42, init="Huang", features=FEATS)
-    best = kmodes.renumber(best)
     assert best.cost == min(r.cost for r in runs)
     labelled = kmodes.assign(df, best.centroids, FEATS)
     assert labelled.select("cluster").distinct().count() == 4
