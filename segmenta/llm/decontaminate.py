@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 Q = 10
 FILTER_BITS = 22
 OUTSIDE = 0xFFFFFFFF  # stands for positions before and after a text; equals no character
+# Per code point: its lower-case form where that is one character, and a space for any white space.
+FOLDED = np.array([32 if c.isspace() else ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in map(chr, range(1 << 16))], np.uint32)
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def characters(text: str) -> np.ndarray:
-    """Code points with A-Z in lower case and any white space as a space; positions stay."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").copy()
-    codes[(codes >= 65) & (codes <= 90)] += 32
-    codes[(codes >= 9) & (codes <= 13)] = 32
-    return codes
+    """Code points in lower case, accented letters too, and any white space as a space; positions stay."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    return np.where(codes < len(FOLDED), FOLDED[np.minimum(codes, len(FOLDED) - 1)], codes)
 
 
 def q_grams(codes: np.ndarray) -> np.ndarray:

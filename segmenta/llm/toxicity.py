@@ -3,6 +3,9 @@
 The categories are predicted one after the other.  Each later model also sees
 the probabilities of the earlier categories; in training these are out-of-fold
 predictions, so a later model does not learn to trust overfitted ones.
+
+Besides whole words the models see how words begin, which also catches
+inflected and compound forms that the labelled texts do not hold.
 """
 
 from __future__ import annotations
@@ -17,11 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+BEGINNINGS = 3, 5, 7  # letters
 
 
 def buckets_of(text: str | None, buckets: int) -> np.ndarray:
-    """Hash buckets of the distinct lower-cased words of a whole text."""
-    return np.unique(np.array([xxhash.xxh32_intdigest(w) % buckets for w in set(WORD.findall((text or "").lower()))], np.int64))
+    """Hash buckets of the distinct lower-cased words of a whole text and of their beginnings."""
+    words = set(WORD.findall((text or "").lower()))
+    parts = words.union(*({w[:n] + "-" for w in words if len(w) >= n} for n in BEGINNINGS))
+    return np.unique(np.array([xxhash.xxh32_intdigest(p) % buckets for p in parts], np.int64))
 
 
 @dataclass
@@ -37,11 +43,17 @@ class Linear:
         return 1 / (1 + np.exp(-np.clip(sums + earlier @ self.earlier + self.bias, -30, 30)))
 
 
-def fit(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, buckets: int, sparsity: float = 0.002, steps: int = 200) -> Linear:
-    """Fit by adaptive gradient steps; the L1 penalty keeps only words that tell the classes apart."""
+def fit(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, buckets: int, sparsity: float = 0.0005,
+        steps: int = 150, least_rows: int = 8) -> Linear:
+    """Fit by adaptive gradient steps on the buckets that at least ``least_rows`` rows share.
+
+    The L1 penalty keeps only those that tell the classes apart.
+    """
     lengths = [len(r) for r in rows]
     owner, index = np.repeat(np.arange(len(rows)), lengths), np.concatenate(rows)
-    used, index = np.unique(index, return_inverse=True)
+    common = np.bincount(index, minlength=buckets)[index] >= least_rows
+    owner = owner[common]
+    used, index = np.unique(index[common], return_inverse=True)
     weights, seen = np.zeros(len(used) + earlier.shape[1] + 1), np.full(len(used) + earlier.shape[1] + 1, 1e-12)
     penalty = np.where(np.arange(len(weights)) < len(used), sparsity, 0)
     for _ in range(steps):
@@ -72,7 +84,7 @@ class Chain:
         return found
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max_rows: int = 5_000, folds: int = 3, buckets: int = 1 << 18) -> Chain:
+def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max_rows: int = 5_000, folds: int = 3, buckets: int = 1 << 20) -> Chain:
     """Fit the chain on at most ``max_rows`` labelled documents, picked by hash of the id.
 
     ``categories`` gives each category's 0/1 label as a column over ``labels``, in chain order.

@@ -64,6 +64,7 @@ def test_secret_spans_match_regular_expressions(spark):
 def test_benchmark_passages_are_found_with_edits(spark):
     items = [prose(100 + i, 30) for i in range(5)]
     edited = items[1][:50] + "x" + items[1][52:]
+    items[2] = items[2].replace("e", "é")
     texts = [f"{prose(1, 50)} {items[0]} end", f"{edited} {prose(2, 9)}", prose(3, 400), "", items[2].upper()]
     benchmark = spark.createDataFrame(list(enumerate(items)) + [(9, None)], "item_id bigint, text string")
     rows = decontaminate.find_passages(table(spark, texts), benchmark, block_chars=300).select("row.doc_id", F.inline("passages")).distinct().collect()
@@ -97,6 +98,15 @@ def test_language_and_toxicity_learn_from_small_tables(spark):
     assert toxicity.train(table(spark, texts), labels.limit(0), {"toxic": F.col("toxic")}).links == {}
 
 
+def test_toxicity_knows_unseen_forms_of_a_word_by_their_beginning():
+    endings = "ness lier ful ing ish wise".split()
+    texts = [prose(i, 20) + (f" nasty{endings[i // 4 % 5]}" if i % 4 == 0 else "") for i in range(80)]
+    rows, truth = [toxicity.buckets_of(t, 1 << 20) for t in texts], np.arange(80) % 4 == 0
+    chain = toxicity.Chain(1 << 20, {"toxic": toxicity.fit(rows, np.zeros((80, 0)), truth.astype(float), 1 << 20)})
+    bad, good = chain.probabilities([prose(99, 20) + " nastywise", prose(98, 20)])[:, 0]
+    assert bad > 0.5 > good
+
+
 def test_near_duplicates_match_all_pairs(spark):
     texts = [prose(i // 3, 60) + " end" * (i % 3) for i in range(30)] + ["", "one"]
     docs = table(spark, texts).where("doc_id IS NOT NULL")
