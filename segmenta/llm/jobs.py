@@ -45,14 +45,12 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = No
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-# Label columns in chain order: what poor quality a text has helps to tell whether it is toxic.
-TOXICITY_CHAIN = {"low_quality": 1 - F.col("quality"), "toxic": F.col("toxic")}
-
-
 def score_toxicity(spark: SparkSession, docs: DataFrame, folder: str, threshold: float = 0.3) -> DataFrame:
     """``row`` (the document), a probability per category and the verdict ``is_toxic``; trained on the table ``labels``."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = toxicity.score(docs, toxicity.train(read_documents(spark, folder), labels, TOXICITY_CHAIN))
+    # In chain order: what poor quality a text has helps to tell whether it is toxic.
+    categories = {"low_quality": 1 - F.col("quality"), "toxic": F.col("toxic")}
+    scored = toxicity.score(docs, toxicity.train(read_documents(spark, folder), labels, categories))
     return scored.withColumn("is_toxic", F.col("toxic") >= threshold if "toxic" in scored.columns else F.lit(False))
 
 
