@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta import DEFAULT_AS_OF
-from segmenta.operators import bands, drift, encoding, enrich, kmodes, metrics, quality, reports
+from segmenta.operators import bands, drift, encoding, enrich, history, kmodes, metrics, quality, reports, traits
 from segmenta.operators.cancellations import cancellation_rollup as _cancellation_rollup
 from segmenta.operators.cancellations import flag_cancellations as _flag_cancellations
 from segmenta.operators.keys import filter_by_keys as _filter_by_keys
@@ -25,7 +25,7 @@ from segmenta.operators.personas import persona_dimension
 from segmenta.operators.tickets import classify_tickets as _classify_tickets
 from segmenta.operators.tickets import ticket_rollup_m as _ticket_rollup_m
 from segmenta.operators.tickets import ticket_rollup_x as _ticket_rollup_x
-from segmenta.plans import evaluate, extract, score, train
+from segmenta.plans import evaluate, extract, score, setup, train
 from segmenta.session import output_path
 from segmenta.sources import audit, stores, tables
 from segmenta.streaming import scoring as streaming
@@ -164,11 +164,16 @@ def attach_persona(spark: SparkSession, folder: str, model_version: str | None =
 
 
 def score_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, contratos=None,
-                    cpf_cnpj=None, limit: int | None = None) -> DataFrame:
-    """Scoring job: writes the scored rows and returns them."""
+                    cpf_cnpj=None, limit: int | None = None, csv: bool = False) -> DataFrame:
+    """Scoring job: writes the scored rows (also as CSV if asked), their summary and the high-risk customers."""
     scored = score.score_customers(_src(spark, folder), _store(spark, folder), as_of,
                                    contratos=contratos, cpf_cnpj=cpf_cnpj, limit=limit)
-    return _written(scored, spark, "score_customers")
+    rows = _written(scored, spark, "score_customers")
+    _written(reports.prediction_summary(rows), spark, "prediction_summary")
+    _written(reports.high_risk_customers(rows), spark, "high_risk_customers")
+    if csv:
+        rows.write.option("header", True).csv(output_path(spark, "score_customers_csv", unique=True))
+    return rows
 
 
 def _labelled(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -232,6 +237,38 @@ def high_risk_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.high_risk_customers(score.score_customers(_src(spark, folder), _store(spark, folder)))
 
 
+def cluster_traits(spark: SparkSession, folder: str) -> DataFrame:
+    """How frequent each feature value is in each cluster, against the whole base."""
+    return traits.cluster_traits(_labelled(spark, folder))
+
+
+def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers who have their cluster's main category."""
+    return traits.category_coverage(_labelled(spark, folder))
+
+
+def unclassifiable_share(spark: SparkSession, folder: str, limite: int = 5) -> DataFrame:
+    """Share of customers without a clear nearest segment."""
+    _, centroids = _store(spark, folder).centroids()
+    return traits.unclassifiable_share(_labelled(spark, folder), centroids, limite)
+
+
+# Retention over time ---------------------------------------------------------
+
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(folder, "contract_history.parquet"))
+
+
+def churn_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new contracts that is still active in every later month."""
+    return history.churn_cohorts(_history(spark, folder))
+
+
+def tenure_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly risk of leaving and survival by contract age, per calendar year."""
+    return history.tenure_curves(_history(spark, folder))
+
+
 # Dashboard -----------------------------------------------------------------
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +359,7 @@ def detect_categoricals(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
 # Data quality ----------------------------------------------------------------
 
 def _base(spark: SparkSession, folder: str) -> DataFrame:
-    return _src(spark, folder).read("base_export")
+    return tables.own_columns(_src(spark, folder), "base_export")
 
 
 def check_missing(spark: SparkSession, folder: str) -> DataFrame:
@@ -481,6 +518,16 @@ def train_segments(spark: SparkSession, folder: str, k: int = 10, n_init: int =
     return labelled.select("contrato", *FEATURES, "cluster")
 
 
+def stability_between_fits(spark: SparkSession, folder: str, k: int = 10, n_init: int = 5, max_iter: int = 100,
+                           seeds: tuple[int, int] = (42, 43), as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How far two k-modes fits with different seeds place the same customers together."""
+    rows = kmodes.checkpointed_patterns(_features(spark, folder, as_of))
+    for name, seed in zip(("cluster_a", "cluster_b"), seeds):
+        best, _ = kmodes.fit_restarts(rows.select(*FEATURES, "w"), k, n_init, max_iter, seed, "Huang")
+        rows = assign(rows, best.centroids, FEATURES, name, "_d").drop("_d")
+    return metrics.fit_agreement(rows, "cluster_a", "cluster_b")
+
+
 def model_store_latest(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, folder)
     return store.load().select("model_version", "cluster", *FEATURES, "n_clusters", "init", "n_init",
@@ -498,7 +545,11 @@ def evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, folder: str, contratos=None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Batch prediction: fit and save the dictionary, then score with the saved dictionary and latest model."""
+    """Batch prediction: fit and save the dictionary, then score with the saved dictionary and latest model.
+
+    Without a model the job fails before it writes anything.
+    """
+    _store(spark, folder).centroids()
     dict_path = output_path(spark, "encoder_store", unique=True)
     stores.save_dictionary(encoding.fit_encoder(_feature_table(spark, folder, as_of), FEATURES, "label"), dict_path)
     dictionary = stores.load_dictionary(spark, dict_path)
@@ -571,5 +622,5 @@ def sql_source(spark: SparkSession, folder: str, query: str = SQL_EXAMPLE, param
 
 def setup_check(spark: SparkSession, folder: str) -> DataFrame:
     """Setup gate: audit the sources, smoke-run the extract, validate the base export."""
-    from segmenta.plans import setup
+    _written(setup.setup_details(_src(spark, folder)), spark, "setup_details")
     return setup.setup_check(spark, _src(spark, folder))

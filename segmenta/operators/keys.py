@@ -15,6 +15,8 @@ def _keep(df: DataFrame, column: str, keys: Iterable[str] | DataFrame | None) ->
     if keys is None:
         return df
     if isinstance(keys, DataFrame):
+        if keys.isEmpty():
+            return df
         key_col = keys.columns[0]
         table = keys.select(F.col(key_col).cast("string").alias(column)).where(F.col(column).isNotNull())
         return df.join(table.distinct(), on=column, how="left_semi")
@@ -35,7 +37,7 @@ def filter_by_keys(
 ) -> DataFrame:
     """Rows whose ``contrato`` is in ``contratos`` and whose ``cpf_cnpj`` is in ``cpf_cnpj``.
 
-    An absent or empty list means no test; a null tax id never matches a
+    An absent or empty list or key table means no test; a null tax id never matches a
     given list; matching is exact text.  A key table (one column) may replace
     a list; it is applied as a left-semi join.
     """

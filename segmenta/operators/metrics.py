@@ -25,7 +25,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from segmenta.operators.encoding import fit_label, transform
@@ -229,6 +229,31 @@ def adjusted_rand(df: DataFrame, a: str, b: str) -> DataFrame:
     return df.sparkSession.createDataFrame([(float(ari), int(n))], "ari double, n bigint")
 
 
+def fit_agreement(df: DataFrame, a: str, b: str, weight: str = "w") -> DataFrame:
+    """Contingency of two labelings of weighted rows, with the agreement over all pairs of rows on each line.
+
+    ``concordancia`` is the share of pairs that both labelings put together or both keep apart.
+    """
+    def pairs(n: str) -> Column:
+        return F.col(n).cast("double") * (F.col(n) - 1) / 2
+
+    everything = Window.partitionBy()
+    cells = df.groupBy(F.col(a).alias("cluster_a"), F.col(b).alias("cluster_b")).agg(F.sum(weight).cast("long").alias("linhas")).withColumns({
+        "size_a": F.sum("linhas").over(Window.partitionBy("cluster_a")), "size_b": F.sum("linhas").over(Window.partitionBy("cluster_b")),
+        "n": F.sum("linhas").over(everything)})
+    # A cluster's pairs are spread over its cells by their share of its rows, so that each cluster counts once.
+    sums = cells.withColumns({
+        "both": F.sum(pairs("linhas")).over(everything),
+        "in_a": F.sum(F.col("linhas") * (F.col("size_a") - 1) / 2).over(everything),
+        "in_b": F.sum(F.col("linhas") * (F.col("size_b") - 1) / 2).over(everything), "all": pairs("n")})
+    expected = F.try_divide(F.col("in_a") * F.col("in_b"), "all")
+    return sums.select(
+        "cluster_a", "cluster_b", "linhas",
+        F.coalesce(F.try_divide(F.expr("`all` + 2 * both - in_a - in_b"), "all"), F.lit(1.0)).alias("concordancia"),
+        F.coalesce(F.try_divide(F.col("both") - expected, (F.col("in_a") + F.col("in_b")) / 2 - expected), F.lit(1.0)).alias("ari"),
+    ).withColumn("estavel", F.col("concordancia") > 0.9)
+
+
 def consistency_level(x: Column) -> Column:
     return F.when(x > 90, F.lit("ALTA")).when(x > 70, F.lit("MODERADA")).otherwise(F.lit("BAIXA"))
 

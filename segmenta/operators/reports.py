@@ -1,8 +1,7 @@
 """Cluster and segment reports.
 
 Every report is one or two ``groupBy`` aggregates over the labelled rows; the
-share of a total uses a scalar subquery (one global count) rather than a join,
-and windows only ever run over already-aggregated, cluster-sized results.
+share of a total sums the grouped counts, and windows only ever run over already-aggregated, cluster-sized results.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta.functions.expr import clip, pct, round_half_even
+from segmenta.operators.traits import value_grid
 
 ACTIVE = "ativo"
 
@@ -20,6 +20,11 @@ def _total(df: DataFrame) -> Column:
     return df.agg(F.count(F.lit(1))).scalar()
 
 
+def _all(counts: str) -> Column:
+    """Sum of already grouped counts, so the rows behind them are read once."""
+    return F.sum(counts).over(Window.partitionBy())
+
+
 def _is_churn(col: str = "is_churner") -> Column:
     return F.coalesce(F.col(col) != F.lit(ACTIVE), F.lit(False))
 
@@ -27,7 +32,7 @@ def _is_churn(col: str = "is_churner") -> Column:
 def cluster_distribution(labelled: DataFrame, cluster_col: str = "cluster") -> DataFrame:
     """Rows per cluster and their share (2 decimals)."""
     counts = labelled.groupBy(F.col(cluster_col).alias("cluster")).agg(F.count(F.lit(1)).alias("linhas"))
-    return counts.select("cluster", "linhas", pct("linhas", _total(labelled), 2).alias("pct"))
+    return counts.select("cluster", "linhas", pct("linhas", _all("linhas"), 2).alias("pct"))
 
 
 def score_expr(churn_share: Column, mean_tickets: Column, mean_value: Column) -> Column:
@@ -60,7 +65,7 @@ def cluster_profile(labelled: DataFrame, cluster_col: str = "cluster") -> DataFr
     agg = _cluster_aggregates(labelled, cluster_col)
     score = score_expr(F.col("_churn_share"), F.col("atendimentos_medio"), F.col("valor_medio"))
     return agg.select(
-        "cluster", "tamanho", pct("tamanho", _total(labelled), None).alias("pct"),
+        "cluster", "tamanho", pct("tamanho", _all("tamanho"), None).alias("pct"),
         "valor_medio", "valor_mediano", "aging_medio",
         (F.lit(100.0) * F.col("_churn_share")).alias("churn_rate"),
         "atendimentos_medio", "regiao_predominante", "velocidade_media",
@@ -76,9 +81,9 @@ def cluster_score(labelled: DataFrame, cluster_col: str = "cluster") -> DataFram
 def risk_distribution(labelled: DataFrame, personas_dim: DataFrame, cluster_col: str = "cluster") -> DataFrame:
     """Customers per churn-risk level; clusters without a persona stay in the denominator only."""
     counts = labelled.groupBy(F.col(cluster_col).alias("cluster")).agg(F.count(F.lit(1)).alias("n"))
-    joined = counts.join(F.broadcast(personas_dim.select("cluster", "risco_churn")), "cluster", "inner")
-    agg = joined.groupBy("risco_churn").agg(F.sum("n").cast("long").alias("clientes"))
-    return agg.select("risco_churn", "clientes", pct("clientes", _total(labelled), 2).alias("pct"))
+    joined = counts.withColumn("total", _all("n")).join(F.broadcast(personas_dim.select("cluster", "risco_churn")), "cluster", "inner")
+    agg = joined.groupBy("risco_churn").agg(F.sum("n").cast("long").alias("clientes"), F.first("total").alias("total"))
+    return agg.select("risco_churn", "clientes", pct("clientes", "total", 2).alias("pct"))
 
 
 def value_by_cluster(labelled: DataFrame, cluster_col: str = "cluster") -> DataFrame:
@@ -97,31 +102,10 @@ def churn_by_cluster(labelled: DataFrame, cluster_col: str = "cluster") -> DataF
     )
 
 
-def region_crosstab(labelled: DataFrame, cluster_col: str = "cluster", region_col: str = "regiao",
-                    max_regions: int = 1000) -> DataFrame:
-    """Cluster by region as row percentages, with every region present anywhere (empty cells 0).
-
-    The region values are a small category; the grid comes from ``pivot``
-    (one column per region) and ``unpivot``, not from a cross product.
-    """
-    regions = [r[0] for r in labelled.select(region_col).distinct().limit(max_regions + 1).collect()]
-    if len(regions) > max_regions:
-        raise ValueError("too many region values for a cross-tabulation")
-    regions = sorted(regions, key=lambda v: (v is None, v))
-    names = [f"r{i}" for i in range(len(regions))]
-    counts = (
-        labelled.groupBy(F.col(cluster_col).alias("cluster"))
-        .pivot(region_col, regions).count()
-        .fillna(0)
-    )
-    renamed = counts.toDF("cluster", *names)
-    long = renamed.select(
-        "cluster",
-        F.inline(F.array(*[F.struct(F.lit(r).cast("string").alias("regiao"), F.col(n).cast("long").alias("n"))
-                           for r, n in zip(regions, names)])),
-    )
-    total = Window.partitionBy("cluster")
-    return long.select("cluster", "regiao", (F.lit(100.0) * F.col("n") / F.sum("n").over(total)).alias("pct"))
+def region_crosstab(labelled: DataFrame, cluster_col: str = "cluster", region_col: str = "regiao") -> DataFrame:
+    """Cluster by region as row percentages, with every region present anywhere (empty cells 0)."""
+    share = F.lit(100.0) * F.col("linhas") / F.sum("linhas").over(Window.partitionBy("cluster"))
+    return value_grid(labelled, [region_col], cluster_col).select("cluster", F.col("valor").alias("regiao"), share.alias("pct"))
 
 
 def support_by_cluster(labelled: DataFrame, cluster_col: str = "cluster") -> DataFrame:

@@ -71,7 +71,9 @@ def customer_view(src: Sources, as_of: str = DEFAULT_AS_OF, limit: int | None =
         .join(ticket_rollup_x(tickets), "contrato", "left")
         .join(cancellation_rollup(cancels), "contrato", "left")
     )
-    return view.fillna(VIEW_DEFAULTS)
+    view = view.fillna(VIEW_DEFAULTS)
+    # The age estimate treats a source without birth dates unlike an unknown date.
+    return view if "data_nascimento" in src.raw("contracts").columns else view.drop("data_nascimento")
 
 
 def customer_view_x(src: Sources, as_of: str = DEFAULT_AS_OF, limit: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,7 @@ SETUP_SCHEMA = (
 def setup_check(spark: SparkSession, src: Sources, rules=quality.DEFAULT_RULES) -> DataFrame:
     """One row: tables found, their row counts, the base-export quality score and the verdict.
 
-    Also lists the missing standard columns per source and runs the extract
-    once on a handful of contracts as a smoke test; both are returned through
-    ``setup_details``.
+    ``setup_details`` lists missing columns and tries the extract.
     """
     found = {t: src.exists(t) for t in SOURCE_TABLES}
     counts = {}
@@ -44,12 +43,12 @@ def setup_check(spark: SparkSession, src: Sources, rules=quality.DEFAULT_RULES)
     return spark.createDataFrame([row], SETUP_SCHEMA)
 
 
-def setup_details(src: Sources) -> dict:
-    """Missing standard columns per source, and whether a small extract runs."""
+def setup_details(src: Sources) -> DataFrame:
+    """One row: missing standard columns per source (``faltando``), and whether the extract runs (``extract_ok``)."""
     missing = {t: missing_columns(src.raw(t), COLUMN_MAPS[t]) for t in SOURCE_TABLES if src.exists(t)}
     try:
-        customer_view_x(src, limit=10).count()
-        smoke = True
-    except Exception:
-        smoke = False
-    return {"faltando": missing, "extract_ok": smoke}
+        customer_view_x(src).write.format("noop").mode("overwrite").save()
+        runs = True
+    except PySparkException:
+        runs = False
+    return src.spark.createDataFrame([({t: sorted(c) for t, c in missing.items()}, runs)], "faltando map<string,array<string>>, extract_ok boolean")

@@ -17,6 +17,7 @@ from datetime import datetime
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,8 +72,10 @@ class Sources:
             return self.spark.catalog.tableExists(src[len("table:"):])
         try:
             self.spark.read.format(self.fmt).load(str(src)).schema
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
         return True
 
     def raw(self, name: str) -> DataFrame:
@@ -90,6 +93,13 @@ class Sources:
         return conform(self.raw(name), schemas.SOURCES[name], required)
 
 
+def own_columns(src: Sources, name: str) -> DataFrame:
+    """The source with the columns it really has: declared ones in their type, others as they are."""
+    types = {f.name.lower(): f.dataType for f in schemas.SOURCES[name].fields}
+    raw = src.raw(name)
+    return raw.select(*[F.col(f"`{c}`").cast(types.get(c.lower(), t.dataType)).alias(c) for c, t in zip(raw.columns, raw.schema.fields)])
+
+
 def with_key(df: DataFrame, key: str = "contrato") -> DataFrame:
     return df.where(F.col(key).isNotNull())
 
