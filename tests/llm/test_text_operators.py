@@ -86,6 +86,22 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert pii.assign_surrogates(many, b"k").select("surrogate").distinct().count() == 400
 
 
+def test_all_mentions_of_a_titled_person_are_replaced_alike(spark):
+    # People made up for the test.
+    texts = ["Mrs Jane Miller met us. Miller signed, Ms Miller paid; Jane's car, the Millers, JANE MILLER, Jane.Miller@corp.example",
+             "Miller Road. Frau Dr. Miller-O'Hara und Herr von Berg, Bergs Hut", "Miller and Jane", "Госпожа Анна Иванова. Письмо Ивановой"]
+    out = {r.doc_id: r.text for r in pii.replace_entities(table(spark, texts), b"k").where("doc_id IS NOT NULL").collect()}
+    given, family = re.match(r"Mrs (\w+) (\w+) met", out[0]).groups()
+    assert {given, family}.isdisjoint({"Jane", "Miller"})
+    assert out[0].startswith(f"Mrs {given} {family} met us. {family} signed, Ms {family} paid; {given}'s car, the {family}s, {given.upper()} {family.upper()}, ")
+    assert out[0].endswith("@example.com")
+    hara, berg = re.fullmatch(rf"{family} Road. Frau Dr. {family}-(\w+) und Herr von (\w+), \2s Hut", out[1]).groups()
+    assert "Hara" not in hara and berg != "Berg" and out[2] == texts[2]
+    assert re.fullmatch(r"Госпожа (?!Анна)\w+ (?!Иванов)(\w+). Письмо \1", out[3])
+    names = spark.range(300).select(F.lit("name_given_f").alias("kind"), F.concat(F.lit("x"), "id").alias("form"))
+    assert pii.assign_surrogates(names, b"k").select("surrogate").distinct().count() == 300
+
+
 def test_language_and_toxicity_learn_from_small_tables(spark):
     rows = [(i, prose(i, 30) if i % 2 else prose(i, 30)[::-1], "ab"[i % 2]) for i in range(40)]
     trees = language.learn(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
