@@ -5,6 +5,10 @@ character q-grams with its original, all on diagonals at most e apart.  Shared
 q-grams are counted per benchmark item in overlapping diagonal bands; bands that
 reach the bound are verified by banded alignment.
 
+Long items are also searched as overlapping parts, each with an edit budget of
+its own, so a text that quotes half of an item, or has a long word of it
+replaced, is found as well.
+
 The benchmark is the stated query set.  It goes through in blocks of bounded
 size, each sent to all tasks, so it may be of any length.
 """
@@ -21,6 +25,8 @@ from pyspark.sql import functions as F
 
 Q = 10
 FILTER_BITS = 22
+# Length of the parts of an item: two fifths of it within these limits.  Shorter stretches occur by chance.
+PART_CHARS = 32, 50
 OUTSIDE = 0xFFFFFFFF  # stands for positions before and after a text; equals no character
 # Per code point: its lower-case form where that is one character, and a space for any white space.
 FOLDED = np.array([32 if c.isspace() else ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in map(chr, range(1 << 16))], np.uint32)
@@ -62,6 +68,18 @@ def align(item: np.ndarray, region: np.ndarray, band: int, anchor: int | None =
     return int(row[best]), len(item) + best
 
 
+def part_length(sizes):
+    return np.clip(sizes * 2 // 5, *PART_CHARS)
+
+
+def parts(size: int) -> list[tuple[int, int]]:
+    """Start and end of the overlapping parts of an item, the last one at its end; none for short items."""
+    length = int(part_length(size))
+    if size <= length:
+        return []
+    return [(at, at + length) for at in [*range(0, size - length, length // 8), size - length]]
+
+
 @dataclass
 class Items:
     """One block of the benchmark with its q-gram index."""
@@ -70,11 +88,16 @@ class Items:
     texts: list[np.ndarray]
     edit_share: float
 
+    def _budget(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edits allowed in texts of these sizes, and how many q-grams they then share at least."""
+        # Short texts get a smaller budget, so that one shared q-gram at least is required.
+        edits = np.minimum((sizes * self.edit_share).astype(np.int64), (sizes - Q) // Q)
+        return edits, sizes - Q + 1 - Q * edits
+
     def __post_init__(self) -> None:
         sizes = np.array([len(t) for t in self.texts])
-        # Short items get a smaller budget, so that one shared q-gram at least is required.
-        self.edits = np.minimum((sizes * self.edit_share).astype(np.int64), (sizes - Q) // Q)
-        self.bound = sizes - Q + 1 - Q * self.edits
+        self.edits, self.bound = self._budget(sizes)
+        self.part_edits, self.part_bound = self._budget(np.minimum(part_length(sizes), sizes))
         grams = [q_grams(t) for t in self.texts]
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
@@ -84,8 +107,8 @@ class Items:
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[self.grams >> np.uint64(64 - FILTER_BITS)] = True
 
-    def _bands(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Item and first diagonal of every band that reaches the item's bound."""
+    def _bands(self, codes: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """Item, first diagonal, number of hits and their places in the item, of every band that may hold the item or a part."""
         grams = q_grams(codes)
         places = np.flatnonzero(self.maybe[grams >> np.uint64(64 - FILTER_BITS)])
         found = np.searchsorted(self.grams, grams[places])
@@ -106,35 +129,76 @@ class Items:
             band = diagonal // half
             keys, n = np.unique(np.concatenate([item << 40 | band, item << 40 | band - 1]), return_counts=True)
             items = keys >> 40
-            for i, k in zip(items[n >= self.bound[items]].tolist(), (keys[n >= self.bound[items]] & (1 << 40) - 1).tolist()):
-                yield i, k * (int(self.edits[i]) + 1) - longest
+            enough = n >= np.minimum(self.bound, self.part_bound)[items]
+            for i, k, hits in zip(items[enough].tolist(), (keys[enough] & (1 << 40) - 1).tolist(), n[enough].tolist()):
+                here = (item == i) & ((band == k) | (band == k + 1))
+                yield i, k * (int(self.edits[i]) + 1) - longest, hits, np.unique(self.at[entry[here]])
+
+    @staticmethod
+    def _match(item: np.ndarray, edits: int, diagonal: int, width: int, padded: np.ndarray, margin: int) -> tuple[int, int, int] | None:
+        """``(edits, start, end)`` of ``item`` on one of ``width`` diagonals, if within its budget."""
+        start = max(0, diagonal - edits + margin)
+        room = width + 2 * edits + 1
+        region = padded[start:start + len(item) + room]
+        exact = region.tobytes().find(item.tobytes())
+        if exact >= 0 and exact % 4 == 0:
+            cost, first, stop = 0, exact // 4, exact // 4 + len(item)
+        else:
+            cost, stop = align(item, region, room)
+            if cost > edits:
+                return None
+            back = np.concatenate([np.full(edits, OUTSIDE, np.uint32), region[:stop][::-1]])
+            first = stop - (align(item[::-1], back, 2 * edits + 1, edits)[1] - edits)
+        shift = start - margin
+        return cost, max(0, first + shift), min(len(padded) - 2 * margin, stop + shift)
+
+    def _joined(self, i: int, found: list[tuple], codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(edits, start, end)`` of each stretch covered by overlapping parts ``(start, end, offset, length, edits)`` of item ``i``."""
+        runs: list[list] = []
+        for a, b, offset, length, cost in sorted(found):
+            run = runs[-1] if runs else None
+            # Parts go on from each other only if they also do so in the item.
+            if run and a < run[1] and run[2] <= offset <= run[3] and abs((a - run[0]) - (offset - run[2])) <= run[4] + cost:
+                run[1], run[3], run[4] = max(run[1], b), max(run[3], offset + length), run[4] + cost
+            else:
+                runs.append([a, b, offset, offset + length, cost])
+        for a, b, first, last, most in runs:
+            if most:
+                region = np.concatenate([np.full(most, OUTSIDE, np.uint32), codes[a:b + most]])
+                cost, stop = align(self.texts[i][first:last], region, 2 * most + 1, most)
+                yield cost, a, min(len(codes), a + stop - most)
+            else:
+                yield 0, a, b
 
     def find(self, text: str) -> list[tuple]:
         """``(item id, start, end, edits)`` of every passage within the edit budget, the best of those that overlap."""
-        codes, passages = characters(text), {}
+        codes, passages, partial = characters(text), {}, {}
         margin = 4 * int(self.edits.max()) + 4
         padded = np.concatenate([np.full(margin, OUTSIDE, np.uint32), codes, np.full(margin, OUTSIDE, np.uint32)])
-        for i, diagonal in set(self._bands(codes)):
-            item, edits = self.texts[i], int(self.edits[i])
-            start = max(0, diagonal - edits + margin)
-            region = padded[start:start + len(item) + 4 * edits + 3]
-            exact = region.tobytes().find(item.tobytes())
-            if exact >= 0 and exact % 4 == 0:
-                cost, first, stop = 0, exact // 4, exact // 4 + len(item)
-            else:
-                cost, stop = align(item, region, 4 * edits + 3)
-                if cost > edits:
+        bands = list(self._bands(codes))
+        for i, diagonal in {(i, diagonal) for i, diagonal, hits, _ in bands if hits >= self.bound[i]}:
+            edits = int(self.edits[i])
+            match = self._match(self.texts[i], edits, diagonal, 2 * edits + 2, padded, margin)
+            if match:
+                passages.setdefault(i, set()).add(match)
+        # Parts count only outside of whole items.
+        for i, diagonal, _, places in bands:
+            edits, width = int(self.part_edits[i]), 2 * int(self.edits[i]) + 2
+            for first, last in parts(len(self.texts[i])):
+                shared = np.searchsorted(places, last - Q + 1) - np.searchsorted(places, first)
+                middle = diagonal + (first + last) // 2
+                if shared < self.part_bound[i] or any(a <= middle < b for _, a, b in passages.get(i, ())):
                     continue
-                back = np.concatenate([np.full(edits, OUTSIDE, np.uint32), region[:stop][::-1]])
-                first = stop - (align(item[::-1], back, 2 * edits + 1, edits)[1] - edits)
-            shift = start - margin
-            passages.setdefault(i, set()).add((cost, max(0, first + shift), min(len(codes), stop + shift)))
+                match = self._match(self.texts[i][first:last], edits, diagonal + first, width, padded, margin)
+                if match:
+                    partial.setdefault(i, set()).add((*match[1:], first, last - first, match[0]))
         out = []
-        for i, spans in passages.items():
+        for i in passages.keys() | partial.keys():
             taken: list[tuple] = []
-            for cost, a, b in sorted(spans):
-                if all(b <= x or y <= a for _, x, y in taken):
-                    taken.append((cost, a, b))
+            for spans in sorted(passages.get(i, ())), sorted(self._joined(i, partial.get(i, ()), codes), key=lambda p: (p[1] - p[2], p)):
+                for cost, a, b in spans:
+                    if all(b <= x or y <= a for _, x, y in taken):
+                        taken.append((cost, a, b))
             out += [(self.ids[i], a, b, cost) for cost, a, b in taken]
         return sorted(out, key=lambda p: (p[1], p[2], str(p[0])))
 
@@ -164,7 +228,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.0
     """``row`` (all columns of ``docs``) and ``passages`` (item_id, start, end, edits) for every row.
 
     Positions are code points of the whole text.  Null and empty texts have no
-    passages.  Items below ``min_chars`` characters occur by chance and are not
+    passages.  A passage is a whole item or the longest stretch of one that the
+    text holds.  Items below ``min_chars`` characters occur by chance and are not
     searched; nor are null ones.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()

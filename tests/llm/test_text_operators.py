@@ -75,6 +75,20 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert decontaminate.clean(table(spark, texts), benchmark).columns == ["doc_id", "text", "words"]
 
 
+def test_parts_of_benchmark_items_are_found():
+    long, short = prose(200, 40), prose(201, 15)[:81]
+    items = decontaminate.Items([1, 2], [decontaminate.characters(t) for t in (long, short)], 0.06)
+    half = long[:len(long) // 2]
+    before = f"{prose(1, 30)}. "
+    [(item, start, end, edits)] = items.find(f"{before}{half}# {prose(2, 30)}")
+    # The stretch may go on beyond the quoted half as far as the edit budget of one part allows.
+    assert item == 1 and start == len(before) and abs(end - start - len(half)) <= 3 and edits <= 3
+    word = short.split()[7]
+    changed = short.replace(word, "extraordinarily", 1)
+    assert {p[0] for p in items.find(changed)} == {2} and items.find(short) == [(2, 0, len(short), 0)]
+    assert items.find(long[:25] + prose(3, 90)) == []
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Addresses and numbers made up for the test.
     texts = ["Mail Ana.B@corp.example or +1 (555) 010-2233.", "ana.b@corp.example; Mrs Jane Miller; +1 555 010 2233", "plain text", ""]
