@@ -124,9 +124,9 @@ def dataset_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
     return reports.dataset_summary(extract.customer_view_x(_src(spark, folder), as_of))
 
 
-def training_set_m(spark: SparkSession, folder: str) -> DataFrame:
+def training_set_m(spark: SparkSession, folder: str, dedupe_cancellations: bool = False) -> DataFrame:
     """Training extract; the raw training set is saved as a table."""
-    return _written(extract.training_set_m(_src(spark, folder)), spark, "training_set_m")
+    return _written(extract.training_set_m(_src(spark, folder), dedupe_cancellations), spark, "training_set_m")
 
 
 def scoring_set_m(spark: SparkSession, folder: str, contratos=None, cpf_cnpj=None, limit: int | None = None) -> DataFrame:

@@ -97,9 +97,23 @@ TRAINING_DEFAULTS = {
 }
 
 
-def _training_join(contracts: DataFrame, src: Sources, keep_cpf: bool = False) -> DataFrame:
+def _one_cancellation(cancellations: DataFrame) -> DataFrame:
+    """The cancellation columns of the training set, one row per contract; cancelled if any of its rows is."""
+    flagged = flag_cancellations(cancellations)
+    cancelled = flagged.groupBy("contrato").agg(F.max("contrato_cancelado").alias("contrato_cancelado"))
+    return cancellation_rollup(flagged).join(cancelled, "contrato").select(
+        "contrato",
+        F.col("motivo_cancelamento_cancelados").alias("motivo_cancel_detalhado"),
+        "canal_solicitacao",
+        "status_solicitacao",
+        "contrato_cancelado",
+    )
+
+
+def _training_join(contracts: DataFrame, src: Sources, keep_cpf: bool = False,
+                   dedupe_cancellations: bool = False) -> DataFrame:
     tickets = with_key(src.read("tickets", required=["contrato"]))
-    raw_cancels = scan_cancellations(src).select(
+    cancels = _one_cancellation(scan_cancellations(src)) if dedupe_cancellations else scan_cancellations(src).select(
         "contrato",
         F.col("motivo_cancelamento").alias("motivo_cancel_detalhado"),
         "canal_solicitacao",
@@ -109,19 +123,20 @@ def _training_join(contracts: DataFrame, src: Sources, keep_cpf: bool = False) -
     joined = (
         contracts.select(*CONTRACT_COLUMNS_M)
         .join(ticket_rollup_m(tickets), "contrato", "left")
-        .join(raw_cancels, "contrato", "left")
+        .join(cancels, "contrato", "left")
         .fillna(TRAINING_DEFAULTS)
     )
     cols = [*TRAINING_COLUMNS, "cpf_cnpj"] if keep_cpf else list(TRAINING_COLUMNS)
     return joined.select(*cols)
 
 
-def training_set_m(src: Sources) -> DataFrame:
+def training_set_m(src: Sources, dedupe_cancellations: bool = False) -> DataFrame:
     """Contracts left-joined to the profile-M ticket rollup and to every raw cancellation row.
 
-    A contract repeats once per matching cancellation row, as in the model job.
+    A contract repeats once per matching cancellation row, as in the model job;
+    with ``dedupe_cancellations`` its cancellations are rolled up into one row.
     """
-    return _training_join(scan_contracts(src), src)
+    return _training_join(scan_contracts(src), src, dedupe_cancellations=dedupe_cancellations)
 
 
 SCORING_COLUMNS = tuple(c for c in TRAINING_COLUMNS if c != "status_solicitacao")

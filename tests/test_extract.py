@@ -31,6 +31,16 @@ def test_training_set_repeats_per_cancellation(spark, sf01):
     assert training.count() == expected
 
 
+def test_training_set_can_have_one_row_per_contract(spark, sf01):
+    src = Sources.folder(spark, sf01)
+    once = extract.training_set_m(src, dedupe_cancellations=True)
+    every = extract.training_set_m(src)
+    assert once.columns == every.columns
+    assert once.count() == src.read("contracts").where(F.col("contrato").isNotNull()).count() < every.count()
+    cancelled = [df.where("contrato_cancelado = 1").select("contrato").distinct() for df in (once, every)]
+    assert cancelled[0].exceptAll(cancelled[1]).isEmpty() and cancelled[1].exceptAll(cancelled[0]).isEmpty()
+
+
 def test_scoring_set_filters_and_limits(spark, sf01):
     src = Sources.folder(spark, sf01)
     some = [r[0] for r in src.read("contracts").where(F.col("contrato").isNotNull()).select("contrato").limit(3).collect()]
