@@ -1,5 +1,7 @@
 """Text operators against plain restatements on small rows, odd ones included."""
 
+import base64
+import hashlib
 import os
 import re
 
@@ -9,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from segmenta.llm import byte_bpe, decontaminate, language, line_dedup, pii, quality, secrets, simhash, token_files, toxicity
 
 SCHEMA = "doc_id bigint, text string, words string"
@@ -116,6 +119,16 @@ def test_all_mentions_of_a_titled_person_are_replaced_alike(spark):
     assert pii.assign_surrogates(names, b"k").select("surrogate").distinct().count() == 300
 
 
+def test_corpus_tokens_decode_to_the_text(spark, tmp_path, monkeypatch):
+    ranks = [bytes([i]) for i in range(256)] + [b"am", b"er"]
+    (tmp_path / "byte_bpe_multi_50k.tiktoken").write_bytes(b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(ranks)))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    texts = ["amber é\n", prose(1, 30), ""]
+    rows = corpus_pipeline.tokenize(spark, table(spark, texts), "").where("doc_id IS NOT NULL").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in rows} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
+    assert all(r.ids for r in rows if texts[r.doc_id])
+
+
 def test_language_and_toxicity_learn_from_small_tables(spark):
     rows = [(i, prose(i, 30) if i % 2 else prose(i, 30)[::-1], "ab"[i % 2]) for i in range(40)]
     trees = language.learn(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
