@@ -116,5 +116,6 @@ def yes_no(cond: Column) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), F.lit("Sim")).otherwise(F.lit("Não"))
 
 
-def as_of_lit(as_of: str) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+def as_of_lit(as_of: str | Column) -> Column:
+    """The reference time, as one text for all rows or as a column."""
+    return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")

@@ -9,13 +9,14 @@ defaults of the original jobs: ``as_of`` 2025-01-01, ten clusters, seed 42.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta import DEFAULT_AS_OF
-from segmenta.operators import bands, drift, encoding, enrich, history, kmodes, metrics, quality, reports, traits
+from segmenta.operators import bands, drift, encoding, enrich, history, kmodes, metrics, quality, reports, segments_over_time, traits
 from segmenta.operators.cancellations import cancellation_rollup as _cancellation_rollup
 from segmenta.operators.cancellations import flag_cancellations as _flag_cancellations
 from segmenta.operators.keys import filter_by_keys as _filter_by_keys
@@ -33,6 +34,7 @@ from segmenta.sources.schemas import FEATURES
 from segmenta.sources.stores import ModelStore
 from segmenta.sources.tables import Sources
 
+LOG = logging.getLogger(__name__)
 OLDER_MODEL_VERSION = "20240601T020000"
 
 
@@ -269,6 +271,34 @@ def tenure_curves(spark: SparkSession, folder: str) -> DataFrame:
     return history.tenure_curves(_history(spark, folder))
 
 
+def _segments(spark: SparkSession, folder: str) -> DataFrame:
+    src, (_, centroids) = _src(spark, folder), _store(spark, folder).centroids()
+    return segments_over_time.segment_snapshots(src.read("contract_history"), src.read("tickets"), centroids, src.read("personas"))
+
+
+def segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment, persona and risk of every contract in every month, under the latest model; written as a table."""
+    return _written(_segments(spark, folder).select(*segments_over_time.HISTORY_COLUMNS), spark, "segment_history")
+
+
+def migration_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Active contracts that moved into a high-risk segment, month by month; written as a table."""
+    return _written(segments_over_time.migration_alerts(_segments(spark, folder)), spark, "migration_alerts")
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How many contracts moved between each pair of segments each month."""
+    return segments_over_time.segment_migration(_segments(spark, folder))
+
+
+def recluster_check(spark: SparkSession, folder: str, mes_base: str | None = None, limite: float = 0.1) -> DataFrame:
+    """Shift in segment sizes per month; logs a warning for each month in which re-clustering is due."""
+    months = _written(segments_over_time.recluster_check(_segments(spark, folder), mes_base, limite), spark, "recluster_check")
+    for month in months.where("reagrupar").orderBy("mes_referencia").toLocalIterator():
+        LOG.warning("re-clustering is due in %s: %.3f of the contracts are in other segments", month.mes_referencia, month.desvio)
+    return months
+
+
 # Dashboard -----------------------------------------------------------------
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:

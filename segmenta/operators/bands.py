@@ -16,7 +16,7 @@ UNKNOWN_M = "desconhecido"
 UNKNOWN_X = "nan"
 
 
-def tenure_months(created: Column, as_of: str, divisor: float) -> Column:
+def tenure_months(created: Column, as_of: str | Column, divisor: float) -> Column:
     return E.floor_days(created, E.as_of_lit(as_of)) / F.lit(divisor)
 
 
@@ -64,7 +64,7 @@ CONTRACT_BANDS_X_COLUMNS = (
 )
 
 
-def model_features(training: DataFrame, as_of: str) -> DataFrame:
+def model_features(training: DataFrame, as_of: str | Column) -> DataFrame:
     """Profile M: the ten segmentation features, nulls as ``desconhecido``.
 
     ``aging_meses`` is floored days over 30, unrounded, null kept;

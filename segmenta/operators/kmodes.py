@@ -5,12 +5,12 @@ Design (Huang 1998; Cao, Liang and Bai 2009 for the density seeding):
 * Rows are first grouped into distinct feature *patterns* with a weight (one
   shuffle).  Every later step scans that small table, which is checkpointed so
   that the iteration loop neither recomputes the extract nor grows its plan.
-* Centroids are model-sized (k x features) and travel as literals: assigning
-  a row is a pure projection (no join, no shuffle), with the lowest cluster id
-  winning ties through ``array_min`` over ``(distance, cluster)`` structs.
-* An iteration explodes patterns to ``(cluster, feature, value)``, sums the
-  weights with a partial aggregate and collects only those counts
-  (k x distinct values) to pick the new modes on the driver.
+* An iteration is one scan of the patterns for all runs that still move: each
+  task compares its patterns with all centroids at once and returns value
+  counts per cluster, from which Spark picks the new modes.  Only k x features
+  modes reach the driver, however many values a feature has.
+* Assigning rows to a finished model is a pure projection (no join, no
+  shuffle), and the lowest cluster id wins ties.
 * Randomness (Huang seeding) comes from a seeded NumPy generator over the
   sorted value frequencies, so results depend only on the input rows and the
   seed, never on partitioning or row order.
@@ -18,18 +18,20 @@ Design (Huang 1998; Cao, Liang and Bai 2009 for the density seeding):
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta.sources.schemas import FEATURES
 
 Centroid = tuple[int, tuple]
-# Distinct values per feature above which a feature is not categorical.
-MAX_DICTIONARY = 100_000
+MAX_INT = (1 << 31) - 1
 # Pattern rows per partition of the checkpointed pattern table.
 PATTERNS_PER_PARTITION = 2_000
 
@@ -40,38 +42,39 @@ def distance_to(values: tuple, features=FEATURES) -> Column:
     return reduce(lambda a, b: a + b, terms)
 
 
-def centroid_array(centroids: list[Centroid]) -> Column:
-    """The model as one literal ``array<struct<c: int, v: array<string>>>``, sorted by cluster."""
-    return F.array(*[
-        F.struct(F.lit(int(c)).alias("c"), F.array(*[F.lit(v).cast("string") for v in vals]).alias("v"))
-        for c, vals in sorted(centroids)
-    ])
-
-
-def nearest(centroids: list[Centroid], features=FEATURES, values: Column | None = None) -> Column:
-    """Struct ``(d, c)``: least mismatch count and the lowest cluster id at that distance.
-
-    Written with ``transform``/``zip_with``/``aggregate`` over the centroid
-    array, so the expression stays the same size for any k.
-    """
-    row = values if values is not None else F.array(*[F.col(f).cast("string") for f in features])
-
-    def dist(x: Column) -> Column:
-        flags = F.zip_with(x["v"], row, lambda a, b: F.when(a == b, 0).otherwise(1))
-        return F.aggregate(flags, F.lit(0), lambda acc, y: acc + y)
-
-    return F.array_min(F.transform(centroid_array(centroids), lambda x: F.struct(dist(x).alias("d"), x["c"].alias("c"))))
-
-
 def assign(df: DataFrame, centroids: list[Centroid], features=FEATURES,
            cluster_col: str = "cluster", dist_col: str = "distancia") -> DataFrame:
-    """Nearest centroid per row by mismatch count; a map-only projection."""
-    best = "_nearest"
-    return (
-        df.withColumn(best, nearest(centroids, features))
-        .withColumns({cluster_col: F.col(f"{best}.c"), dist_col: F.col(f"{best}.d")})
-        .drop(best)
-    )
+    """Nearest centroid per row by mismatch count, lowest cluster id on ties; a map-only projection.
+
+    The matches of all centroids are counted together: a feature value adds to
+    small counters packed into longs, one per centroid.  So a row costs one
+    lookup per feature, in compiled code, and not one comparison per feature
+    and centroid.
+    """
+    width = len(features).bit_length()
+    per_long = 62 // width
+    counters, keys = {}, []
+    for start in range(0, len(centroids), per_long):
+        name, total = f"_matches{start}", F.lit(0).cast("long")
+        block = sorted(centroids)[start:start + per_long]
+        for i, f in enumerate(features):
+            gains: dict[str, int] = {}
+            for slot, (_, values) in enumerate(block):
+                if values[i] is not None:
+                    gains[values[i]] = gains.get(values[i], 0) + (1 << width * slot)
+            if gains:
+                lookup = reduce(lambda case, kv: case.when(F.col(f) == kv[0], F.lit(kv[1]).cast("long")), gains.items(), F)
+                total = total + lookup.otherwise(F.lit(0).cast("long"))
+        counters[name] = total
+        for slot, (c, _) in enumerate(block):
+            matches = F.shiftright(name, width * slot).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
+            # The most matches win, then the lowest cluster id.
+            keys.append(F.shiftleft(matches, 32) + F.lit(MAX_INT - int(c)).cast("long"))
+    best = F.greatest(*keys) if len(keys) > 1 else keys[0]
+    return df.withColumns(counters).withColumn("_best", best).withColumns({
+        cluster_col: (F.lit(MAX_INT) - F.col("_best").bitwiseAND(F.lit(0xFFFFFFFF))).cast("int"),
+        dist_col: (F.lit(len(features)) - F.shiftright("_best", 32)).cast("int"),
+    }).drop("_best", *counters)
 
 
 def cost_by_cluster(assigned: DataFrame, clusters: list[int], spark=None,
@@ -103,15 +106,9 @@ def _long_form(df: DataFrame, features, extra: list[str]) -> DataFrame:
     return df.select(*extra, F.inline(pairs))
 
 
-def value_counts(pats: DataFrame, features=FEATURES, weight: str = "w") -> list[dict]:
-    """Per feature, ``{value: rows}``; collected because it is dictionary-sized."""
-    rows = _long_form(pats, features, [weight]).groupBy("a", "v").agg(F.sum(weight).alias("n")).collect()
-    if len(rows) > MAX_DICTIONARY:
-        raise ValueError("too many distinct values for categorical clustering")
-    out: list[dict] = [dict() for _ in features]
-    for r in rows:
-        out[r["a"]][r["v"]] = int(r["n"])
-    return out
+def value_counts(pats: DataFrame, features=FEATURES, weight: str = "w") -> DataFrame:
+    """``a`` (feature index), ``v`` (value) and ``n`` (rows), one row per value."""
+    return _long_form(pats, features, [weight]).groupBy("a", "v").agg(F.sum(weight).alias("n"))
 
 
 def _tuple_order(features) -> list[Column]:
@@ -139,13 +136,12 @@ def init_cao(pats: DataFrame, k: int, features=FEATURES, weight: str = "w") -> l
     Density uses integer frequency sums, so ties are exact; they go to the
     smallest feature tuple.  Fewer than k seeds come back when the patterns run out.
     """
-    counts = value_counts(pats, features, weight)
-    dens = reduce(lambda a, b: a + b, [
-        F.coalesce(F.element_at(F.create_map(*[x for kv in counts[i].items() for x in (F.lit(kv[0]), F.lit(kv[1]))]),
-                                F.col(f)), F.lit(0)).cast("long")
-        for i, f in enumerate(features)
-    ])
-    scored = _checkpointed(pats.select(*features, dens.alias("_dens")))
+    # One row per value; Spark broadcasts these tables only while they are small.
+    counts, scored = _checkpointed(value_counts(pats, features, weight)), pats.select(*features)
+    for i, f in enumerate(features):
+        scored = scored.join(counts.where(F.col("a") == i).select(F.col("v").alias(f), F.col("n").alias(f"_n{i}")), f, "left")
+    dens = reduce(lambda a, b: a + b, [F.coalesce(f"_n{i}", F.lit(0)) for i in range(len(features))])
+    scored = _checkpointed(scored.select(*features, dens.cast("long").alias("_dens")))
     first = scored.orderBy(F.col("_dens").desc(), *_tuple_order(features)).first()
     if first is None:
         return []
@@ -163,33 +159,85 @@ def init_cao(pats: DataFrame, k: int, features=FEATURES, weight: str = "w") -> l
     return list(enumerate(seeds))
 
 
-def init_huang(pats: DataFrame, k: int, seed: int = 42, features=FEATURES, weight: str = "w") -> list[Centroid]:
-    """Huang seeding: draw each feature by value frequency, then move each draw to the
-    nearest real pattern not yet used (ties to the smallest tuple)."""
-    counts = value_counts(pats, features, weight)
-    rng = np.random.RandomState(seed)
+class _Comparison:
+    """Counts the features in which Arrow batches of patterns agree with many value tuples at once."""
+
+    def __init__(self, tuples: list[tuple], features) -> None:
+        self.features, self.tables = list(features), []
+        for i in range(len(self.features)):
+            known = sorted({t[i] for t in tuples if t[i] is not None})
+            at = {v: row for row, v in enumerate(known)}
+            table = np.zeros((len(known) + 1, len(tuples)), np.int16)
+            for j, t in enumerate(tuples):
+                if t[i] is not None:
+                    table[at[t[i]], j] = 1
+            self.tables.append((known, table))
+
+    def matches(self, batch: pa.RecordBatch) -> np.ndarray:
+        """One row per pattern, one column per tuple; a null agrees with nothing."""
+        total = 0
+        for name, (known, table) in zip(self.features, self.tables):
+            codes = pc.index_in(batch.column(name), value_set=pa.array(known, pa.string()))
+            total = total + table[pc.fill_null(codes, len(known)).to_numpy(zero_copy_only=False)]
+        return total
+
+
+def _as_text(pats: DataFrame, features, weight: str | None = None) -> DataFrame:
+    weights = [F.col(weight).cast("long").alias("w")] if weight else []
+    return pats.select(*[F.col(f).cast("string").alias(f) for f in features], *weights)
+
+
+def huang_seeds(pats: DataFrame, k: int, seeds: list[int], features=FEATURES, weight: str = "w") -> list[list[Centroid]]:
+    """Huang seeding for several runs: draw each feature by value frequency, then move each draw to the
+    nearest real pattern that its run has not used yet (ties to the smallest tuple).
+
+    Frequencies are counted once, and one scan finds the candidates of all runs.
+    """
+    counts: list[dict] = [{} for _ in features]
+    for r in value_counts(pats, features, weight).toLocalIterator():
+        counts[r["a"]][r["v"]] = int(r["n"])
+    if not counts[0]:
+        return [[] for _ in seeds]
+    values = [sorted(c) for c in counts]
+    shares = [np.array([c[v] for v in vs], dtype=float) for c, vs in zip(counts, values)]
     draws = []
-    columns = []
-    for i in range(len(features)):
-        values = sorted(counts[i])
-        p = np.array([counts[i][v] for v in values], dtype=float)
-        columns.append([values[j] for j in rng.choice(len(values), size=k, p=p / p.sum())])
-    draws = [tuple(columns[i][j] for i in range(len(features))) for j in range(k)]
-    dists = F.array(*[F.struct(F.lit(j).alias("j"), distance_to(d, features).alias("d")) for j, d in enumerate(draws)])
-    long = pats.select(*features, F.inline(dists))
-    order = Window.partitionBy("j").orderBy(F.col("d"), *_tuple_order(features))
-    top = long.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k).collect()
-    cands: dict[int, list] = {}
+    for seed in seeds:
+        rng = np.random.RandomState(seed)
+        columns = [[vs[j] for j in rng.choice(len(vs), size=k, p=p / p.sum())] for vs, p in zip(values, shares)]
+        draws += zip(*columns)
+    comparison = _Comparison(draws, features)
+    names = list(features)
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.take(pc.sort_indices(batch, [(f, "ascending") for f in names], null_placement="at_start"))
+            # Rows are in tuple order now, so a stable order by matches is the order wanted.
+            order = np.argsort(-comparison.matches(batch), axis=0, kind="stable")[:k]
+            near = batch.take(pa.array(order.T.reshape(-1)))
+            draw = np.repeat(np.arange(len(draws), dtype=np.int32), len(order))
+            yield pa.RecordBatch.from_arrays([pa.array(draw), *near.columns], ["j", *names])
+
+    near = _as_text(pats, features).mapInArrow(candidates, "j int, " + ", ".join(f"`{f}` string" for f in names))
+    differing = [F.coalesce(F.col(f) != F.col(f"_draw.{f}"), F.lit(True)).cast("int") for f in names]
+    drawn = F.array(*[F.struct(*[F.lit(v).cast("string").alias(f) for f, v in zip(names, d)]) for d in draws])
+    order = Window.partitionBy("j").orderBy("_d", *_tuple_order(features))
+    top = near.withColumn("_draw", F.get(drawn, F.col("j"))).withColumn("_d", reduce(lambda a, b: a + b, differing)).withColumn(
+        "_rn", F.row_number().over(order)).where(F.col("_rn") <= k).select("j", "_rn", *names).collect()
+    options: dict[int, list] = {}
     for r in sorted(top, key=lambda r: (r["j"], r["_rn"])):
-        cands.setdefault(r["j"], []).append(tuple(r[f] for f in features))
-    chosen: list[tuple] = []
-    for j in range(k):
-        options = cands.get(j, [])
-        if not options:
-            break
-        pick = next((o for o in options if o not in chosen), options[0])
-        chosen.append(pick)
-    return list(enumerate(chosen))
+        options.setdefault(r["j"], []).append(tuple(r[f] for f in names))
+    runs = []
+    for run in range(len(seeds)):
+        chosen: list[tuple] = []
+        for j in range(run * k, run * k + k):
+            chosen.append(next((o for o in options[j] if o not in chosen), options[j][0]))
+        runs.append(list(enumerate(chosen)))
+    return runs
+
+
+def init_huang(pats: DataFrame, k: int, seed: int = 42, features=FEATURES, weight: str = "w") -> list[Centroid]:
+    """Huang seeding for one run."""
+    return huang_seeds(pats, k, [seed], features, weight)[0]
 
 
 @dataclass
@@ -203,33 +251,9 @@ class FitResult:
     costs_by_cluster: dict[int, int] = field(default_factory=dict)
 
 
-def _modes(counts: dict, current: list[Centroid], nf: int) -> list[Centroid]:
-    new = []
-    for c, vals in current:
-        per = counts.get(c)
-        if not per:
-            new.append((c, vals))
-            continue
-        new.append((c, tuple(
-            min(per[a].items(), key=lambda kv: (-kv[1], kv[0]))[0] if per.get(a) else vals[a]
-            for a in range(nf)
-        )))
-    return new
-
-
-def _cost(counts: dict, centroids: list[Centroid]) -> int:
-    total = 0
-    for c, vals in centroids:
-        per = counts.get(c)
-        if not per:
-            continue
-        size = sum(per[0].values())
-        total += sum(size - per[a].get(vals[a], 0) for a in range(len(vals)))
-    return total
-
-
-def _reseed_empty(pats, counts, new, features, weight):
-    empty = [c for c, _ in new if c not in counts]
+def _reseed_empty(pats, sizes, new, features):
+    """Move the centroids of empty clusters to the patterns farthest from their own centroid."""
+    empty = [c for c, _ in new if c not in sizes]
     if not empty:
         return new
     taken = {v for _, v in new}
@@ -248,80 +272,93 @@ def _reseed_empty(pats, counts, new, features, weight):
     return sorted(by_id.items())
 
 
-def _batched_counts(pats: DataFrame, runs: list[tuple[int, list[Centroid], list[Centroid] | None]],
-                    features, weight) -> dict[int, tuple[dict, int]]:
-    """Per run ``(counts, changes)`` for several runs from one scan of the pattern table.
+@dataclass
+class _Step:
+    """What one pass finds for one run: the modes, sizes and costs of its non-empty clusters."""
+
+    modes: dict[int, dict[int, str]] = field(default_factory=dict)
+    sizes: dict[int, int] = field(default_factory=dict)
+    costs: dict[int, int] = field(default_factory=dict)
+
 
-    Each pattern carries one ``(run, cluster, changed)`` entry per active run;
-    the aggregate is keyed by run, so the result is exactly what separate
-    passes would give, for the price of one.
+def value_counts_by_cluster(pats: DataFrame, runs: dict[int, list[Centroid]], features=FEATURES, weight: str = "w") -> DataFrame:
+    """``r`` (run), ``c`` (cluster), ``a`` (feature index), ``v`` and ``n`` (rows), from one scan for all runs.
+
+    Rows with ``a`` = -1 hold a cluster's cost instead.
     """
-    entries = []
-    for r, cur, prev in runs:
-        c = nearest(cur, features)["c"]
-        chg = (c != nearest(prev, features)["c"]).cast("long") if prev is not None else F.lit(1).cast("long")
-        entries.append(F.struct(F.lit(r).alias("_r"), c.alias("_c"), chg.alias("_chg")))
-    df = pats.select(*features, weight, F.inline(F.array(*entries)))
-    df = df.withColumn("_chg", F.col("_chg") * F.col(weight))
-    rows = (
-        _long_form(df, features, ["_r", "_c", weight, "_chg"])
-        .groupBy("_r", "_c", "a", "v").agg(F.sum(weight).alias("n"), F.sum("_chg").alias("chg"))
-        .collect()
-    )
-    out: dict[int, tuple[dict, int]] = {r: ({}, 0) for r, _, _ in runs}
-    changes = {r: 0 for r, _, _ in runs}
-    for row in rows:
-        out[row["_r"]][0].setdefault(row["_c"], {}).setdefault(row["a"], {})[row["v"]] = int(row["n"])
-        changes[row["_r"]] += int(row["chg"])
-    return {r: (out[r][0], changes[r] // max(len(features), 1)) for r in out}
+    models = {r: sorted(m) for r, m in runs.items()}
+    comparison = _Comparison([v for m in models.values() for _, v in m], features)
+    names = list(features)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matches, weights = comparison.matches(batch), batch.column("w").to_numpy()
+            coded = [batch.column(f).dictionary_encode(null_encoding="encode") for f in names]
+            start = 0
+            for run, model in models.items():
+                own = matches[:, start:start + len(model)]
+                start += len(model)
+                nearest = own.argmax(axis=1)  # the first of equals: the lowest cluster id
+                clusters = np.array([c for c, _ in model], np.int32)
+                cost = np.bincount(nearest, weights * (len(names) - own.max(axis=1)), len(model))
+                used = np.flatnonzero(np.bincount(nearest, minlength=len(model)))
+                parts = [(clusters[used], -1, pa.nulls(len(used), pa.string()), cost[used])]
+                for a, column in enumerate(coded):
+                    size = len(column.dictionary)
+                    sums = np.bincount(nearest * size + column.indices.to_numpy(), weights, len(model) * size)
+                    seen = np.flatnonzero(sums)
+                    parts.append((clusters[seen // size], a, column.dictionary.take(pa.array(seen % size)), sums[seen]))
+                for c, a, v, n in parts:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(c), run, np.int32)), pa.array(c), pa.array(np.full(len(c), a, np.int32)), v,
+                         pa.array(n.astype(np.int64))], ["r", "c", "a", "v", "n"])
+
+    return _as_text(pats, features, weight).mapInArrow(count, "r int, c int, a int, v string, n bigint").groupBy(
+        "r", "c", "a", "v").agg(F.sum("n").alias("n"))
+
+
+def _steps(pats: DataFrame, runs: dict[int, list[Centroid]], features, weight: str) -> dict[int, _Step]:
+    # The most frequent value is the mode, the smallest text on ties.
+    best = value_counts_by_cluster(pats, runs, features, weight).groupBy("r", "c", "a").agg(
+        F.min(F.struct((-F.col("n")).alias("n"), "v"))["v"].alias("v"), F.sum("n").alias("n")).collect()
+    out = {r: _Step() for r in runs}
+    for r, c, a, v, n in best:
+        if a < 0:
+            out[r].costs[c] = int(n)
+        else:
+            out[r].modes.setdefault(c, {})[a] = v
+            out[r].sizes[c] = int(n)
+    return out
 
 
 def fit_many(pats: DataFrame, inits: list[list[Centroid]], max_iter: int = 100, features=FEATURES,
              weight: str = "w", empty: str = "keep") -> list[FitResult]:
     """Fit several runs side by side: each iteration is one scan for every run still moving.
 
-    Every run alternates assignment and mode update until no assignment
-    changes or ``max_iter``.  ``empty='keep'`` leaves an empty cluster's
+    Every run alternates assignment and mode update until the modes stay as
+    they are or ``max_iter``.  ``empty='keep'`` leaves an empty cluster's
     centroid as it is; ``empty='reseed'`` moves it to the pattern farthest
     from its centroid.
     """
-    n = len(inits)
-    cur, prev = [list(i) for i in inits], [None] * n
-    costs: list[list[int]] = [[] for _ in range(n)]
-    iterations, converged = [0] * n, [False] * n
-    active = list(range(n))
-    for it in range(1, max_iter + 1):
+    results = [FitResult(sorted(init), 0, False, 0) for init in inits]
+    active = {r: f.centroids for r, f in enumerate(results) if f.centroids}
+    # A run that reaches the limit still moving needs a last pass for its sizes and cost.
+    for it in range(1, max_iter + 2):
         if not active:
             break
-        counts = _batched_counts(pats, [(r, cur[r], prev[r]) for r in active], features, weight)
-        still = []
-        for r in active:
-            iterations[r] = it
-            run_counts, changes = counts[r]
-            costs[r].append(_cost(run_counts, cur[r]))
-            if prev[r] is not None and changes == 0:
-                converged[r] = True
+        for r, step in _steps(pats, active, features, weight).items():
+            fit = results[r]
+            fit.sizes, fit.costs_by_cluster, fit.cost = step.sizes, step.costs, sum(step.costs.values())
+            if it > max_iter:
                 continue
-            new = _modes(run_counts, cur[r], len(features))
+            fit.iterations = it
+            fit.costs.append(fit.cost)
+            new = [(c, tuple(step.modes[c][a] for a in range(len(features))) if c in step.modes else v) for c, v in fit.centroids]
             if empty == "reseed":
-                new = _reseed_empty(pats, run_counts, new, features, weight)
-            prev[r], cur[r] = cur[r], new
-            still.append(r)
-        active = still
-    entries = [F.struct(F.lit(r).alias("_r"), nearest(cur[r], features).alias("_n")) for r in range(n)]
-    final = (
-        pats.select(weight, F.inline(F.array(*entries)))
-        .groupBy("_r", F.col("_n.c").alias("_c"))
-        .agg(F.sum(weight).alias("n"), F.sum(F.col(weight) * F.col("_n.d")).alias("cost"))
-        .collect()
-    )
-    results = []
-    for r in range(n):
-        mine = [row for row in final if row["_r"] == r]
-        sizes = {int(row["_c"]): int(row["n"]) for row in mine}
-        by_cluster = {int(row["_c"]): int(row["cost"]) for row in mine}
-        results.append(FitResult(cur[r], iterations[r], converged[r], sum(by_cluster.values()), costs[r],
-                                 sizes, by_cluster))
+                new = _reseed_empty(pats, step.sizes, new, features)
+            fit.converged = new == fit.centroids
+            fit.centroids = new
+        active = {r: results[r].centroids for r in active if not results[r].converged}
     return results
 
 
@@ -334,12 +371,11 @@ def fit(pats: DataFrame, init: list[Centroid], max_iter: int = 100, features=FEA
 def fit_restarts(pats: DataFrame, k: int, n_init: int = 5, max_iter: int = 100, seed: int = 42,
                  init: str = "Huang", features=FEATURES, weight: str = "w") -> tuple[FitResult, list[FitResult]]:
     """Run ``n_init`` seeded restarts and keep the cheapest (ties to the earliest run)."""
-    rng = np.random.RandomState(seed)
-    inits = []
-    for _ in range(n_init if init.lower() == "huang" else 1):
-        run_seed = int(rng.randint(np.iinfo(np.int32).max))
-        inits.append(init_huang(pats, k, run_seed, features, weight) if init.lower() == "huang"
-                     else init_cao(pats, k, features, weight))
+    if init.lower() == "huang":
+        rng = np.random.RandomState(seed)
+        inits = huang_seeds(pats, k, [int(rng.randint(np.iinfo(np.int32).max)) for _ in range(n_init)], features, weight)
+    else:
+        inits = [init_cao(pats, k, features, weight)]
     runs = fit_many(pats, inits, max_iter, features, weight, empty="reseed")
     best = min(runs, key=lambda r: r.cost)
     return best, runs

@@ -79,9 +79,10 @@ def ticket_rollup_m(
     tickets: DataFrame,
     negative_terms: Sequence[str] = NEGATIVE_TERMS_M,
     closed_status: str = CLOSED_STATUS_M,
+    keys: Sequence[str] = ("contrato",),
 ) -> DataFrame:
-    """Per-contract ticket counts over all tickets (profile M), case- and accent-sensitive."""
-    return tickets.groupBy("contrato").agg(
+    """Ticket counts per contract (or finer ``keys``) over all tickets (profile M), case- and accent-sensitive."""
+    return tickets.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_atendimentos"),
         F.count_if(contains_any(F.col("tipo"), negative_terms)).alias("atendimentos_negativos"),
         F.count_if(F.col("status") == F.lit(closed_status)).alias("atendimentos_resolvidos"),

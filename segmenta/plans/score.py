@@ -89,7 +89,6 @@ def batch_score(src: Sources, store: ModelStore, dictionary: DataFrame, as_of: s
     Fails when the store holds no model or none of the configured features is present.
     """
     from segmenta.operators import encoding
-    from segmenta.operators.kmodes import nearest
 
     version, centroids = store.centroids()
     rows = model_feature_rows(scoring_set_m(src, contratos), as_of)
@@ -99,9 +98,8 @@ def batch_score(src: Sources, store: ModelStore, dictionary: DataFrame, as_of: s
     wanted = {f: {vals[FEATURES.index(f)] for _, vals in centroids} for f in present}
     per = encoding.codes_for(dictionary, wanted)
     coded = encoding.transform(rows, dictionary, present, "label")
-    values = F.array(*[F.col(f).cast("string") for f in present])
-    best = nearest(encoded_centroids(centroids, per, present), present, values=values)
-    scored = coded.withColumn("_n", best).withColumn("cluster_pred", F.col("_n.c")).drop("_n")
+    as_text = coded.withColumns({f: F.col(f).cast("string") for f in present})
+    scored = assign(as_text, encoded_centroids(centroids, per, present), present, "cluster_pred", "_d").drop("_d")
     scored = attach_persona(scored, src.read("personas"), [c for c, _ in centroids], "cluster_pred")
     stamp = as_of.replace(" ", "T")
     return scored.withColumns({

@@ -63,6 +63,17 @@ SCORING_REQUESTS = _schema(("request_id", L), ("received_at", T), ("canal", S),
 
 DASHBOARD_EXPORT = _schema(("nome_cluster", S), ("idade", I), ("cliente_fidelizado", S))
 
+CONTRACT_HISTORY = _schema(
+    ("contrato", S), ("mes_referencia", T), ("status", S), ("valor_contrato", D), ("cidade", S), ("velocidade", S),
+    ("tipo_cliente", S), ("dia_vencimento", I), ("tipo_produto", S), ("canal_produto", S),
+    ("data_criacao_contrato", T), ("data_pedido_cancelamento", T), ("consumo_gb", D), ("faturas_atraso", I),
+    ("last_update", T),
+)
+
+TICKET_SURVEYS = _schema(
+    ("pesquisa_id", L), ("protocolo_atendimento", S), ("resultado", S), ("nota_satisfacao", I), ("respondido_em", T),
+)
+
 PERSONAS = _schema(
     ("cluster", I), ("persona", S), ("descricao", S), ("risco_churn", S), ("acao_recomendada", S),
 )
@@ -85,6 +96,8 @@ SOURCES = {
     "base_export": BASE_EXPORT,
     "scoring_requests": SCORING_REQUESTS,
     "dashboard_export": DASHBOARD_EXPORT,
+    "contract_history": CONTRACT_HISTORY,
+    "ticket_surveys": TICKET_SURVEYS,
     "personas": PERSONAS,
     "segment_centroids": CENTROIDS,
 }

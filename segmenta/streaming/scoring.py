@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.operators.kmodes import nearest
+from segmenta.operators.kmodes import assign
 from segmenta.session import path_exists
 from segmenta.sources.schemas import FEATURES, SCORING_REQUESTS
 
@@ -41,11 +41,10 @@ def parse_requests(df: DataFrame) -> DataFrame:
 
 def score_parsed(parsed: DataFrame, centroids, version: str) -> DataFrame:
     """Cluster of each parsed request; a missing, null or unknown value matches no centroid."""
-    best = nearest(centroids, FEATURES, values=F.array(*[F.col(f) for f in FEATURES]))
-    return parsed.withColumn("_n", best).withColumns({
-        "cluster": F.col("_n.c"), "model_version": F.lit(version),
+    return assign(parsed, centroids).drop("distancia").withColumns({
+        "model_version": F.lit(version),
         "hora": F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz"),
-    }).drop("_n")
+    })
 
 
 def score_requests_batch(requests: DataFrame, centroids, version: str) -> DataFrame:

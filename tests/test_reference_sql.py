@@ -9,7 +9,7 @@ import pytest
 from segmenta import jobs, sql
 
 TABLES = ("contracts", "tickets", "cancellations", "base_export", "scoring_requests", "dashboard_export",
-          "personas", "segment_centroids")
+          "personas", "segment_centroids", "contract_history", "ticket_surveys")
 
 
 @pytest.fixture(scope="module")
