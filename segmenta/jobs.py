@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta import DEFAULT_AS_OF
-from segmenta.operators import bands, drift, encoding, enrich, history, kmodes, metrics, quality, reports, segments_over_time, traits
+from segmenta.operators import bands, categories, churn, drift, encoding, enrich, history, kmodes, metrics, quality, reports, segments_over_time, traits
 from segmenta.operators.cancellations import cancellation_rollup as _cancellation_rollup
 from segmenta.operators.cancellations import flag_cancellations as _flag_cancellations
 from segmenta.operators.keys import filter_by_keys as _filter_by_keys
@@ -29,6 +29,7 @@ from segmenta.operators.tickets import ticket_rollup_x as _ticket_rollup_x
 from segmenta.plans import evaluate, extract, score, setup, train
 from segmenta.session import output_path
 from segmenta.sources import audit, stores, tables
+from segmenta.streaming import alerts
 from segmenta.streaming import scoring as streaming
 from segmenta.sources.schemas import FEATURES
 from segmenta.sources.stores import ModelStore
@@ -131,6 +132,26 @@ def training_set_m(spark: SparkSession, folder: str, dedupe_cancellations: bool
     return _written(extract.training_set_m(_src(spark, folder), dedupe_cancellations), spark, "training_set_m")
 
 
+def training_set_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Training extract with one row per contract, saved as a table."""
+    return _written(extract.training_set_unique(_src(spark, folder)), spark, "training_set_unique")
+
+
+def normalize_categories(spark: SparkSession, folder: str, least_rows: int = 50, most: int = 20, kept: str | None = None) -> DataFrame:
+    """Cleaning job: standard categories of the contracts, rare ones folded into ``OUTROS``.
+
+    Saves the kept categories per column, and their rows and shares.  With
+    ``kept``, the path of such a saved table, its categories are applied.
+    """
+    rows = _written(categories.standardize(_src(spark, folder).read("contracts").select("contrato", *categories.CONTRACT_CATEGORIES)),
+                    spark, "standard_categories")
+    chosen = spark.read.parquet(kept) if kept else _written(
+        categories.kept_categories(categories.category_counts(rows), least_rows, most), spark, "kept_categories")
+    folded = categories.fold_rare(rows, chosen)
+    _written(categories.category_counts(folded), spark, "category_shares")
+    return folded
+
+
 def scoring_set_m(spark: SparkSession, folder: str, contratos=None, cpf_cnpj=None, limit: int | None = None) -> DataFrame:
     return extract.scoring_set_m(_src(spark, folder), contratos, cpf_cnpj, limit)
 
@@ -219,6 +240,12 @@ def support_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
     return reports.support_by_cluster(_labelled(spark, folder))
 
 
+def support_quality_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey answers, mean satisfaction and share of problems solved per cluster."""
+    src = _src(spark, folder)
+    return reports.support_quality_by_segment(_labelled(spark, folder), src.read("tickets"), src.read("ticket_surveys"))
+
+
 def cluster_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cluster_comparison(_labelled(spark, folder), _personas_dim(spark, folder))
 
@@ -299,6 +326,50 @@ def recluster_check(spark: SparkSession, folder: str, mes_base: str | None = Non
     return months
 
 
+CHURN_MONTH = "2024-09-01 00:00:00"
+
+
+def _fit_churn_models(spark: SparkSession, segments: DataFrame, mes: str, store: churn.ChurnModelStore, seed: int = 42) -> DataFrame:
+    """Fit and save the models for ``mes``, write their quality per cluster, and return the scored training rows."""
+    rows = _written(churn.training_rows(segments, mes, seed), spark, "churn_training_rows")
+    models = churn.ChurnModels.fit(rows, mes)
+    store.save(models)
+    scored = _written(models.predict(rows).select("contrato", "cluster", "particao", "saiu", "probabilidade"), spark, "churn_training_scores")
+    _written(churn.quality_by_segment(scored), spark, "churn_model_quality")
+    return scored
+
+
+def train_churn_models(spark: SparkSession, folder: str, mes: str = CHURN_MONTH, store: str | None = None) -> DataFrame:
+    """Training job: one churn model per segment, saved as a new version under ``store``, tested on held-out contracts."""
+    models = churn.ChurnModelStore(spark, store or output_path(spark, "churn_models", unique=True))
+    return _fit_churn_models(spark, _written(_segments(spark, folder), spark, "churn_segments"), mes, models)
+
+
+def score_churn(spark: SparkSession, folder: str, mes: str | None = None, store: str | None = None) -> DataFrame:
+    """Scoring job: churn probability, risk level and action for every contract that is active in ``mes`` (default: the last).
+
+    The models are loaded from ``store``, where :func:`train_churn_models` has
+    saved them for the month three months earlier; the job fails if there are
+    none.  Without ``store`` they are fitted and saved first.
+    """
+    segments = _written(_segments(spark, folder), spark, "churn_segments")
+    if mes is None:
+        last = segments.agg(F.max("mes_referencia")).first()[0]
+        if last is None:
+            raise ValueError("the contract history is empty")
+        mes = str(last)
+    trained_for = tables.minus_months(mes, churn.HORIZON_MONTHS)
+    models = churn.ChurnModelStore(spark, store or output_path(spark, "churn_models", unique=True))
+    if store is None:
+        known = segments.where(F.col("mes_referencia") <= F.lit(mes).cast("timestamp_ntz"))
+        _fit_churn_models(spark, known, trained_for, models)
+    scored = models.load(trained_for).predict(churn.behaviour(segments, mes)).select(
+        "contrato", "cluster", "persona", "probabilidade", churn.risk_level(F.col("probabilidade")).alias("nivel_risco"), "acao_recomendada")
+    rows = _written(scored, spark, "score_churn")
+    _written(rows.groupBy("cluster", "nivel_risco").agg(F.count(F.lit(1)).alias("contratos")), spark, "score_churn_summary")
+    return rows
+
+
 # Dashboard -----------------------------------------------------------------
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -532,6 +603,11 @@ def kmodes_fit(spark: SparkSession, folder: str, k: int = 10, max_iter: int = 10
     return spark.createDataFrame(rows, schema)
 
 
+def choose_k(spark: SparkSession, folder: str, k_min: int = 3, k_max: int = 15) -> DataFrame:
+    """Model selection: k-modes for every cluster count, with cost, silhouette and the chosen count."""
+    return train.choose_k(_feature_table(spark, folder), k_min, k_max)
+
+
 def train_segments(spark: SparkSession, folder: str, k: int = 10, n_init: int = 5, max_iter: int = 100,
                    seed: int = 42, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Training job: saves a new model version, the labelled training table and a cluster summary."""
@@ -594,10 +670,10 @@ def encode_transform(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.transform(requests, dictionary, FEATURES, "label").select("request_id", *FEATURES)
 
 
-def _stream_dir(spark: SparkSession, folder: str) -> str:
+def _stream_dir(spark: SparkSession, folder: str, name: str = "request_stream") -> str:
     import hashlib
     tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
-    return output_path(spark, f"request_stream-{tag}")
+    return output_path(spark, f"{name}-{tag}")
 
 
 def _run_stream(spark: SparkSession, folder: str) -> dict:
@@ -614,6 +690,12 @@ def stream_cluster_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.hourly_results(spark, _run_stream(spark, folder))
 
 
+def support_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracts with three complaints or more and the time of the third, kept up to date as tickets arrive."""
+    out = alerts.run_alert_stream(spark, os.path.join(folder, "tickets.parquet"), _stream_dir(spark, folder, "alert_stream"))
+    return alerts.current_alerts(spark, out)
+
+
 # Stores, audit and SQL -----------------------------------------------------------
 
 FEATURE_STORE_COLUMNS = ("contrato", "faixa_valor", "regiao", "is_churner", "valor_contrato", "total_protocolos")

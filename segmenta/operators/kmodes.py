@@ -136,30 +136,37 @@ def init_cao(pats: DataFrame, k: int, features=FEATURES, weight: str = "w") -> l
     Density uses integer frequency sums, so ties are exact; they go to the
     smallest feature tuple.  Fewer than k seeds come back when the patterns run out.
     """
-    # One row per value; Spark broadcasts these tables only while they are small.
-    counts, scored = _checkpointed(value_counts(pats, features, weight)), pats.select(*features)
-    for i, f in enumerate(features):
-        scored = scored.join(counts.where(F.col("a") == i).select(F.col("v").alias(f), F.col("n").alias(f"_n{i}")), f, "left")
-    dens = reduce(lambda a, b: a + b, [F.coalesce(f"_n{i}", F.lit(0)) for i in range(len(features))])
-    scored = _checkpointed(scored.select(*features, dens.cast("long").alias("_dens")))
-    first = scored.orderBy(F.col("_dens").desc(), *_tuple_order(features)).first()
-    if first is None:
-        return []
-    seeds = [tuple(first[f] for f in features)]
+    # One row per value; Spark broadcasts this table only while it is small.
+    counts = value_counts(pats, features, weight)
+    scored = _checkpointed(_long_form(pats, features, list(features)).join(counts, ["a", "v"], "left").groupBy(*features).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("_dens")))
+    seeds: list[tuple] = []
     while len(seeds) < k:
-        mind = F.least(*[distance_to(s, features) for s in seeds]) if len(seeds) > 1 else distance_to(seeds[0], features)
-        best = (
-            scored.withColumn("_score", F.col("_dens") * mind)
-            .orderBy(F.col("_score").desc(), *_tuple_order(features))
-            .first()
-        )
+        best = _densest(scored, seeds, list(features)).orderBy(F.desc("_score"), *_tuple_order(features)).first()
         if best is None or best["_score"] == 0:
             break
         seeds.append(tuple(best[f] for f in features))
     return list(enumerate(seeds))
 
 
-class _Comparison:
+def _densest(scored: DataFrame, seeds: list[tuple], features: list[str]) -> DataFrame:
+    """The best pattern of each batch by density x distance to the nearest seed (density alone without seeds)."""
+    comparison = Comparison(seeds, features)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                score = batch.column("_dens").to_numpy()
+                if seeds:
+                    score = score * (len(features) - comparison.matches(batch).max(axis=1).astype(np.int64))
+                top = batch.select(features).take(pa.array(np.flatnonzero(score == score.max())))
+                first = top.take(pc.sort_indices(top, [(f, "ascending") for f in features], null_placement="at_start")[:1])
+                yield pa.RecordBatch.from_arrays([*first.columns, pa.array([score.max()])], [*features, "_score"])
+
+    return scored.mapInArrow(best, ", ".join(f"`{f}` string" for f in features) + ", _score bigint")
+
+
+class Comparison:
     """Counts the features in which Arrow batches of patterns agree with many value tuples at once."""
 
     def __init__(self, tuples: list[tuple], features) -> None:
@@ -205,7 +212,7 @@ def huang_seeds(pats: DataFrame, k: int, seeds: list[int], features=FEATURES, we
         rng = np.random.RandomState(seed)
         columns = [[vs[j] for j in rng.choice(len(vs), size=k, p=p / p.sum())] for vs, p in zip(values, shares)]
         draws += zip(*columns)
-    comparison = _Comparison(draws, features)
+    comparison = Comparison(draws, features)
     names = list(features)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,7 +294,7 @@ def value_counts_by_cluster(pats: DataFrame, runs: dict[int, list[Centroid]], fe
     Rows with ``a`` = -1 hold a cluster's cost instead.
     """
     models = {r: sorted(m) for r, m in runs.items()}
-    comparison = _Comparison([v for m in models.values() for _, v in m], features)
+    comparison = Comparison([v for m in models.values() for _, v in m], features)
     names = list(features)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

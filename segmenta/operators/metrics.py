@@ -23,12 +23,16 @@ in 62 bits the same program runs on separate columns.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from segmenta.operators.encoding import fit_label, transform
+from segmenta.operators.kmodes import Centroid, Comparison, value_counts_by_cluster
+from segmenta.sources.schemas import FEATURES
 
 
 def _codes(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -208,6 +212,59 @@ def silhouette_sample(df: DataFrame, features: Sequence[str], label: str = "clus
     return spark.createDataFrame([(r["silhouette"], int(r["n"]), rows)], schema)
 
 
+def mismatch_silhouettes(pats: DataFrame, runs: dict[int, list[Centroid]], features: Sequence[str] = FEATURES,
+                         weight: str = "w") -> dict[int, float | None]:
+    """Exact mean silhouette of several clusterings of weighted patterns, by the number of features that differ.
+
+    No rows are paired: the distances of a row to a whole cluster add up to
+    ``features x size - (rows of the cluster that share its value, summed over
+    the features)``, so value counts per cluster are enough.  They reach the
+    rows by one join per feature.  A clustering with a single non-empty
+    cluster has no silhouette.
+    """
+    place = {(r, c): i for i, (r, c) in enumerate((r, c) for r in runs for c, _ in sorted(runs[r]))}
+    ids = F.create_map(*[x for (r, c), i in place.items() for x in (F.lit(f"{r} {c}"), F.lit(i))])
+    found = value_counts_by_cluster(pats, runs, features, weight).where("a >= 0").withColumn(
+        "i", F.element_at(ids, F.concat_ws(" ", "r", "c"))).checkpoint(eager=True)
+    sizes = np.zeros(len(place))
+    for row in found.where("a = 0").groupBy("i").agg(F.sum("n").alias("n")).collect():
+        sizes[row.i] = row.n
+    # A value has one count per cluster at most, so these lists are as long as the models together.
+    lists = found.groupBy("a", "v").agg(F.map_from_entries(F.collect_list(F.struct("i", "n"))).alias("found")).select(
+        "a", "v", F.transform(F.sequence(F.lit(0), F.lit(len(place) - 1)), lambda i: F.coalesce(F.col("found")[i], F.lit(0))).alias("n"))
+    lists = lists.checkpoint(eager=True)
+    rows = pats.withColumn("_same", F.array_repeat(F.lit(0).cast("long"), len(place)))
+    for a, f in enumerate(features):
+        of_value = lists.where(F.col("a") == a).select(F.col("v").alias("_v"), F.col("n").alias("_n"))
+        rows = rows.join(of_value, F.col(f).eqNullSafe(F.col("_v"))).withColumn(
+            "_same", F.zip_with("_same", "_n", lambda x, y: x + y)).drop("_v", "_n")
+    slices = {r: slice(place[r, min(c for c, _ in m)], place[r, min(c for c, _ in m)] + len(m)) for r, m in runs.items()}
+    comparison = Comparison([v for r in runs for _, v in sorted(runs[r])], features)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same = batch.column("_same").flatten().to_numpy().reshape(batch.num_rows, -1)
+            matches, weights, at = comparison.matches(batch), batch.column("w").to_numpy(), np.arange(batch.num_rows)
+            totals = []
+            for part in slices.values():
+                size = sizes[part]
+                distance = len(features) * size - same[:, part]
+                own = matches[:, part].argmax(axis=1)
+                a = distance[at, own] / np.maximum(size[own] - 1, 1)
+                mean = np.where(size > 0, distance / np.maximum(size, 1), np.inf)
+                mean[at, own] = np.inf
+                b = mean.min(axis=1)
+                larger = np.maximum(a, b)
+                fits = (size[own] > 1) & (larger > 0) & np.isfinite(b)
+                totals.append(float(weights @ np.where(fits, (b - a) / np.where(fits, larger, 1), 0)))
+            yield pa.RecordBatch.from_arrays([pa.array(list(slices), pa.int32()), pa.array(totals)], ["r", "s"])
+
+    columns = [F.col(f).cast("string").alias(f) for f in features]
+    sums = rows.select(*columns, F.col(weight).cast("long").alias("w"), "_same").mapInArrow(score, "r int, s double").groupBy("r").agg(F.sum("s").alias("s"))
+    totals = {r.r: r.s for r in sums.collect()}
+    return {r: float(totals[r] / sizes[part].sum()) if np.count_nonzero(sizes[part]) > 1 else None for r, part in slices.items()}
+
+
 def _c2(x: float) -> float:
     return x * (x - 1) / 2.0
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmenta.functions.expr import clip, pct, round_half_even
+from segmenta.functions.expr import clip, pct, round_half_even, strip_ws
 from segmenta.operators.traits import value_grid
 
 ACTIVE = "ativo"
@@ -246,3 +246,25 @@ def box_stats(export: DataFrame, x_col: str = "nome_cluster", y_col: str = "idad
     return out.join(counted, x_col).select(
         x_col, "n", "q1", "mediana", "q3", "bigode_inf", "bigode_sup", F.col("outliers").cast("long"),
     )
+
+
+SURVEY_RESULTS = ("RESOLVIDO", "PARCIAL", "NAO_RESOLVIDO")
+
+
+def support_quality_by_segment(labelled: DataFrame, tickets: DataFrame, surveys: DataFrame, cluster_col: str = "cluster_pred") -> DataFrame:
+    """Survey answers per cluster: their number, mean score (1 to 5) and share of problems solved.
+
+    The latest answer about a ticket counts.  It belongs to the ticket's
+    contract, and through it to the contract's lowest cluster.
+    """
+    answer = F.struct("respondido_em", "pesquisa_id", "resultado", "nota_satisfacao")
+    latest = surveys.where("protocolo_atendimento IS NOT NULL").groupBy("protocolo_atendimento").agg(F.max(answer).alias("r"))
+    owners = tickets.where("protocolo_atendimento IS NOT NULL").groupBy("protocolo_atendimento").agg(F.min("contrato").alias("contrato"))
+    clusters = labelled.groupBy("contrato").agg(F.min(cluster_col).alias("cluster"))
+    result, score = F.upper(strip_ws("r.resultado")), F.col("r.nota_satisfacao")
+    measured = latest.join(owners, "protocolo_atendimento").join(clusters, "contrato").groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("respostas"), F.avg(F.when(score.between(1, 5), score)).alias("nota_media"),
+        F.try_divide(100.0 * F.count_if(result == SURVEY_RESULTS[0]), F.count_if(result.isin(*SURVEY_RESULTS))).alias("pct_resolvido"))
+    present = labelled.select(F.col(cluster_col).alias("cluster")).distinct()
+    return present.join(measured, "cluster", "left").select(
+        "cluster", F.coalesce("respostas", F.lit(0)).alias("respostas"), "nota_media", "pct_resolvido")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta import DEFAULT_AS_OF
@@ -139,6 +139,19 @@ def training_set_m(src: Sources, dedupe_cancellations: bool = False) -> DataFram
     return _training_join(scan_contracts(src), src, dedupe_cancellations=dedupe_cancellations)
 
 
+def latest_contracts(contracts: DataFrame) -> DataFrame:
+    """One row per contract, from its latest update; where rows of one update differ, each column takes its smallest value."""
+    updates = Window.partitionBy("contrato").orderBy(F.desc("last_update"))
+    latest = contracts.withColumn("_n", F.rank().over(updates)).where("_n = 1").drop("_n")
+    return latest.groupBy("contrato").agg(*[F.min(c).alias(c) for c in latest.columns if c != "contrato"])
+
+
+def training_set_unique(src: Sources) -> DataFrame:
+    """The training set with one row per contract: its latest row, ticket counts and one summary of its cancellations."""
+    contracts = latest_contracts(scan_contracts(src).select(*CONTRACT_COLUMNS_M, "last_update"))
+    return _training_join(contracts, src, dedupe_cancellations=True)
+
+
 SCORING_COLUMNS = tuple(c for c in TRAINING_COLUMNS if c != "status_solicitacao")
 SCORING_ORDER = ("contrato", "motivo_cancel_detalhado", "canal_solicitacao", "contrato_cancelado")
 

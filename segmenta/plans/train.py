@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.operators import kmodes
+from segmenta.operators import kmodes, metrics
 from segmenta.sources.schemas import FEATURES
 from segmenta.sources.stores import ModelStore
 
@@ -56,3 +56,23 @@ def train_segments(features: DataFrame, store: ModelStore, k: int = 10, init: st
     saved = store.save(best.centroids, params, version)
     labelled = kmodes.assign(features, best.centroids, FEATURES, "cluster", "_d").drop("_d")
     return TrainResult(saved, best, runs, labelled)
+
+
+CHOICE_SCHEMA = "k int, clusters int, custo bigint, silhueta double, escolhido boolean, aceitavel boolean"
+
+
+def choose_k(features: DataFrame, least: int = 3, most: int = 15, max_iter: int = 100, acceptable: float = 0.3) -> DataFrame:
+    """Fit k-modes from Cao seeds for every cluster count and compare cost and silhouette (by features that differ).
+
+    Seeds are chosen one after the other, so those for fewer clusters are the
+    first of those for more; all counts are fitted side by side.
+    """
+    pats = kmodes.checkpointed_patterns(features)
+    counts = list(range(least, most + 1))
+    seeds = kmodes.init_cao(pats, most)
+    fits = dict(zip(counts, kmodes.fit_many(pats, [seeds[:k] for k in counts], max_iter)))
+    scores = metrics.mismatch_silhouettes(pats, {k: f.centroids for k, f in fits.items()}) if seeds else dict.fromkeys(counts)
+    known = [s for s in scores.values() if s is not None]
+    best = next((k for k in counts if scores[k] is not None and scores[k] >= max(known) - 1e-9), None)
+    rows = [(k, len(f.sizes), int(f.cost), scores[k], k == best, (scores[k] or 0.0) >= acceptable) for k, f in fits.items()]
+    return features.sparkSession.createDataFrame(rows, CHOICE_SCHEMA)

@@ -19,6 +19,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmenta.operators.kmodes import assign
 from segmenta.session import path_exists
@@ -68,6 +69,15 @@ def source_is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
+def table_stream(spark: SparkSession, source: str, schema: StructType, max_files: int = 1) -> DataFrame:
+    """A Parquet table as a stream: a folder whose files arrive one after the other, or a single file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if source_is_file(spark, source):
+        # A single table file: stream its folder, restricted to that file name.
+        reader, source = reader.option("pathGlobFilter", os.path.basename(source)), os.path.dirname(source)
+    return reader.parquet(source)
+
+
 def run_request_stream(spark: SparkSession, source: str, centroids, version: str, out_dir: str,
                        max_files: int = 1) -> dict:
     """Run the scoring stream over ``source`` until no data is left (``availableNow``).
@@ -77,12 +87,7 @@ def run_request_stream(spark: SparkSession, source: str, centroids, version: str
     again resumes from the checkpoint.
     """
     paths = {name: os.path.join(out_dir, name) for name in ("results", "quarantine", "_checkpoints")}
-    reader = spark.readStream.schema(SCORING_REQUESTS).option("maxFilesPerTrigger", max_files)
-    if source_is_file(spark, source):
-        # A single table file: stream its folder, restricted to that file name.
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
-    stream = reader.parquet(source)
+    stream = table_stream(spark, source, SCORING_REQUESTS, max_files)
     parsed = parse_requests(stream)
     quarantine = (
         parsed.where(~F.col("bem_formado")).select("request_id", "received_at", "canal", "payload")
