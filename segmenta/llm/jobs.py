@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm import byte_bpe, decontaminate, language, line_dedup, pii, quality, secrets, simhash, token_files, toxicity
+from segmenta.llm import byte_bpe, decontaminate, divergence, language, line_dedup, pii, quality, secrets, simhash, token_files, toxicity, whitening
 from segmenta.llm.common import read_documents
 
 
@@ -91,3 +91,13 @@ def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     trees = language.learn(docs.where(~language.held_out(F.col("doc_id"))))
     return language.identify(docs, trees).select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the terms that set each source apart."""
+    return divergence.divergence(read_documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened components of every embedding."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
