@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm import byte_bpe, decontaminate, divergence, language, line_dedup, pii, quality, secrets, simhash, token_files, toxicity, whitening
+from segmenta.llm import byte_bpe, decontaminate, divergence, jaccard, language, line_dedup, pii, quality, secrets, simhash, token_files, toxicity, whitening
 from segmenta.llm.common import read_documents
 
 
@@ -101,3 +101,8 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Whitened components of every embedding."""
     return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document by the share of its word shingles."""
+    return jaccard.near_duplicates(read_documents(spark, folder))
