@@ -22,14 +22,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta.llm.common import saved
 
 ONE = 1_000_000_000
-BLOCK_TERMS = 50_000
-FLUSH_TERMS = 500_000
+# Term numbers of a block fit into 16 bits.
+BLOCK_TERMS, BLOCK_ROWS = 50_000, 1_000_000
+SLICE_ROWS, FLUSH_TERMS = 500, 400_000
 # A-Z to lower case; all other ASCII characters but a-z separate terms.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -68,7 +70,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
                     "n": pa.array(list(n.values()), pa.int64()), "docs": pa.array([rows[t] for t in n], pa.int64())})
             found.clear()
 
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             groups: dict[tuple, list] = {}
             for lang, source, t in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 groups.setdefault((lang, source), []).append(terms(t))
@@ -80,9 +82,34 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 yield from flush()
         yield from flush()
 
-    schema = "lang string, source string, term string, n bigint, docs bigint"
-    return docs.select(*text).mapInArrow(count, schema).groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return docs.select(*text).mapInArrow(count, "lang string, source string, term string, n bigint, docs bigint")
+
+
+def kept_terms(docs: DataFrame, least_docs: int) -> DataFrame:
+    """``lang``, ``source``, ``term``, ``n`` and ``lang_n`` (in all sources) of the terms that a language keeps.
+
+    ``leads`` is true in one row per term.  One shuffle by term serves the counts of the sources and of the language.
+    """
+    in_lang = Window.partitionBy("lang", "term")
+    counts = term_counts(docs).repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return counts.select(
+        "lang", "source", "term", "n", F.sum("n").over(in_lang).alias("lang_n"), F.sum("docs").over(in_lang).alias("docs"),
+        (F.min("source").over(in_lang) == F.col("source")).alias("leads")).where(F.col("docs") >= least_docs).drop("docs")
+
+
+def _arrays(block: pa.Table) -> pa.Table:
+    """Number the terms of a block; one row per source with its sorted term numbers (16 bits) and counts (64 bits)."""
+    numbers = pc.index_in(block["term"], value_set=pc.unique(block["term"])).to_numpy()
+    coded = block["source"].combine_chunks().dictionary_encode()
+    source, n = coded.indices.to_numpy(), block["n"].to_numpy()
+    order = np.lexsort((numbers, source))
+    cuts = np.flatnonzero(np.diff(source[order], prepend=-1))
+    parts = [order[a:b] for a, b in zip(cuts, [*cuts[1:], len(order)])]
+    return pa.table({
+        "lang": block["lang"].slice(0, 1).take([0] * len(parts)), "block": block["block"].slice(0, 1).take([0] * len(parts)),
+        "source": coded.dictionary.take(pa.array(source[[p[0] for p in parts]])),
+        "ids": pa.array([numbers[p].astype("<u2").tobytes() for p in parts], pa.binary()),
+        "counts": pa.array([n[p].astype("<i8").tobytes() for p in parts], pa.binary())})
 
 
 def _compare(one: pa.Table, other: pa.Table) -> pa.Table:
@@ -92,7 +119,7 @@ def _compare(one: pa.Table, other: pa.Table) -> pa.Table:
     sides = []
     for table in (one, other):
         have = table.num_rows > 0
-        sides.append([np.asarray(table[c][0].values, np.int64) if have else np.zeros(0, np.int64) for c in ("ids", "counts")])
+        sides.append([np.frombuffer(table[c][0].as_py() if have else b"", kind) for c, kind in (("ids", "<u2"), ("counts", "<i8"))])
     (ids_a, n_a), (ids_b, n_b) = sides
     short, long = (ids_a, ids_b) if len(ids_a) <= len(ids_b) else (ids_b, ids_a)
     at = np.searchsorted(long, short)
@@ -116,18 +143,13 @@ def divergence(docs: DataFrame, least_docs: int = 3, top_terms: int = 200) -> Da
     its documents; without kept terms all pairs have value 0.  Null ``text``,
     ``lang`` and ``source`` count as ''.
     """
-    counts = saved(term_counts(docs), "divergence-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n")).where(F.col("docs") >= least_docs)
-    blocks = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("v"), F.sum("lang_n").alias("lang_total"))
-    numbered = kept.join(F.broadcast(blocks), "lang").withColumn(
-        "block", F.pmod(F.xxhash64("term"), F.expr(f"v div {BLOCK_TERMS} + 1"))).withColumn(
-        "id", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term"))).drop("docs", "lang_total", "v")
-    rows = saved(counts.drop("docs").join(numbered, ["lang", "term"]), "divergence-terms")
-
+    rows = saved(kept_terms(docs, least_docs), "divergence-terms")
+    langs = rows.groupBy("lang").agg(
+        F.count_if("leads").alias("v"), F.count(F.lit(1)).alias("rows"), F.sum("n").alias("lang_total"))
     names = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
     sums = rows.groupBy("lang", "source").agg(F.sum("n").alias("n"))
-    groups = docs.select(*names).distinct().join(sums, ["lang", "source"], "left").join(blocks, "lang", "left").select(
-        "lang", "source", F.coalesce("v", F.lit(0)).alias("v"), (F.coalesce("n", F.lit(0)) + F.coalesce("v", F.lit(0))).alias("total"),
+    groups = docs.select(*names).distinct().join(sums, ["lang", "source"], "left").join(langs, "lang", "left").select(
+        "lang", "source", F.coalesce("v", F.lit(0)).alias("v"), F.greatest(F.expr(f"v div {BLOCK_TERMS}"), F.expr(f"rows div {BLOCK_ROWS}")).alias("blocks"), (F.coalesce("n", F.lit(0)) + F.coalesce("v", F.lit(0))).alias("total"),
         (F.col("lang_total") + F.col("v")).alias("lang_total"))
     groups = saved(groups, "divergence-groups")
     return _pairs(rows, groups).unionByName(_terms(rows, groups, top_terms))
@@ -137,10 +159,9 @@ def _pairs(rows: DataFrame, groups: DataFrame) -> DataFrame:
     a = groups.select("lang", F.col("source").alias("a"), F.col("total").alias("total_a"), "v")
     b = groups.select("lang", F.col("source").alias("b"), F.col("total").alias("total_b"))
     pairs = saved(a.join(b, "lang").where("a < b"), "divergence-pairs")
-    # Sorting structs sorts by their first field, the term number.
-    found = F.array_sort(F.collect_list(F.struct("id", "n")))
-    arrays = saved(rows.groupBy("lang", "source", "block").agg(found.alias("t")).select(
-        "lang", "source", "block", F.col("t.id").alias("ids"), F.col("t.n").alias("counts")), "divergence-arrays")
+    blocks = rows.join(groups.select("lang", "source", "blocks"), ["lang", "source"]).select(
+        "lang", F.pmod(F.xxhash64("term"), F.col("blocks") + 1).alias("block"), "source", "term", "n").groupBy("lang", "block")
+    arrays = saved(blocks.applyInArrow(_arrays, "lang string, block bigint, source string, ids binary, counts binary"), "divergence-arrays")
     keys = ["lang", "a", "b", "block"]
     # New aliases keep the columns of the two sides apart, which come from the same table.
     columns = [*keys, "total_a", "total_b", "ids", "counts"]
@@ -164,7 +185,8 @@ def _pairs(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _terms(rows: DataFrame, groups: DataFrame, top_terms: int) -> DataFrame:
     def share(n: str, total: str) -> str:
-        return f"1 + CAST((CAST({n} + 1 AS decimal(19,0)) * {ONE}) div {total} AS bigint)"
+        # A product beyond 64 bits needs the slower decimals.
+        return f"""1 + IF({n} < 9000000000, {ONE} * ({n} + 1) div {total}, CAST((CAST({n} + 1 AS decimal(19,0)) * {ONE}) div {total} AS bigint))"""
 
     priced = rows.join(groups, ["lang", "source"]).withColumns({"p": F.expr(share("n", "total")), "q": F.expr(share("lang_n", "lang_total"))})
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")

@@ -35,6 +35,10 @@ BYTE_VALUE = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
 BYTE_VALUE[[9, 10, 11, 12, 13, 32]] = 0
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SEEN_SETS = 1_000_000
+# Tokens have 48 bits, so that a token and how common it is fit into one long.
+TOKEN_BITS, MOST_COMMON = 48, 32_767
+PARITY_LONGS = 8
+PARITY = [f"bits{i}" for i in range(PARITY_LONGS)]
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -44,7 +48,7 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 
 def shingles(text: bytes, words: int = 5) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the shingles of a whole text, A-Z lower-cased.
+    """Sorted distinct 48-bit hashes of the shingles of a whole text, A-Z lower-cased.
 
     A text of fewer words is one shingle; without words there is none.
     """
@@ -65,7 +69,16 @@ def shingles(text: bytes, words: int = 5) -> np.ndarray:
     total = np.zeros(len(hashes) - n + 1, np.uint64)
     for i in range(n):
         total = total * BASE + hashes[i:i + len(total)]
-    return np.unique(_mixed(total).view(np.int64))
+    return np.unique((_mixed(total) >> np.uint64(64 - TOKEN_BITS)).view(np.int64))
+
+
+def parities(tokens: np.ndarray) -> np.ndarray:
+    """512 bits: whether an odd number of the set's tokens falls on each.
+
+    Two sets differ in at least as many tokens as these bits differ.
+    """
+    odd = np.bincount(tokens % (64 * PARITY_LONGS), minlength=64 * PARITY_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _least_overlap(n: int, percent: int) -> int:
@@ -114,37 +127,40 @@ def _comparable(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> D
 
     ``first`` holds the beginning with the rarest token first, without the
     tokens that no other set has, and each token's ``place`` in the set.
+    ``bits`` are the parities of the shared tokens, and ``own`` counts the others.
     """
     same = Window.partitionBy("token")
-    shared = _tokens(docs, words).select("token", "key", F.count(F.lit(1)).over(same).alias("sets"), (
+    # Sorted, these numbers give the order with the rarest token first.
+    ranked = F.shiftleft(F.least(F.count(F.lit(1)).over(same), F.lit(MOST_COMMON)), TOKEN_BITS) + F.col("token")
+    shared = _tokens(docs, words).select("key", ranked.alias("ranked"), (
         F.min("key").over(same) != F.max("key").over(same)).alias("common")).where("common")
     # A list per set, as long as its text at most.
-    lists = shared.groupBy("key").agg(F.collect_set(F.struct("sets", "token")).alias("found")).join(sets, "key")
+    lists = shared.groupBy("key").agg(F.array_sort(F.collect_set("ranked")).alias("found")).join(sets, "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             column = batch.column("found")
-            stops, fields = np.cumsum(column.value_lengths().to_numpy()) if len(column) else [], column.flatten()
-            counts, tokens = (fields.field(i).to_numpy() for i in range(2))
-            start = 0
+            stops = np.cumsum(column.value_lengths().to_numpy()) if len(column) else []
+            ranked, start = column.flatten().to_numpy(), 0
             for stop, key, n, low, high in zip(stops, *(batch.column(c).to_pylist() for c in ("key", "n", "low", "high"))):
-                own, t = n - (stop - start), tokens[start:stop]
-                length = n - _least_overlap(n, percent) + 1 - own
+                own, tokens = n - (stop - start), ranked[start:stop] & (1 << TOKEN_BITS) - 1
+                length = min(n - _least_overlap(n, percent) + 1 - own, len(tokens))
                 if length > 0:
-                    order = np.lexsort((t, counts[start:stop]))[:length]
-                    rows.append((key, n, low, high, np.sort(t).tobytes(), t[order], np.arange(own + 1, own + 1 + len(order))))
+                    rows.append((key, n, low, high, own, np.sort(tokens).tobytes(), parities(tokens),
+                                 tokens[:length], np.arange(own + 1, own + 1 + length)))
                 start = stop
             if rows:
-                key, n, low, high, both, first, place = zip(*rows)
+                key, n, low, high, own, both, bits, first, place = zip(*rows)
                 sizes = np.r_[0, np.cumsum([len(f) for f in first])].astype(np.int32)
                 pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(first)), pa.array(np.concatenate(place).astype(np.int64))], ["token", "place"])
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in (key, n, low, high)), pa.array(both, pa.binary()), pa.ListArray.from_arrays(sizes, pairs)],
-                    ["key", "n", "low", "high", "shared", "first"])
+                    [*(pa.array(c, pa.int64()) for c in (key, n, low, high, own)), pa.array(both, pa.binary()), *map(pa.array, np.stack(bits, axis=1)),
+                     pa.ListArray.from_arrays(sizes, pairs)], ["key", "n", "low", "high", "own", "shared", *PARITY, "first"])
 
     return lists.select("key", "n", "low", "high", "found").mapInArrow(
-        run, "key bigint, n bigint, low bigint, high bigint, shared binary, first array<struct<token:bigint,place:bigint>>")
+        run, "key bigint, n bigint, low bigint, high bigint, own bigint, shared binary, " + "".join(f"{c} bigint, " for c in PARITY)
+        + "first array<struct<token:bigint,place:bigint>>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,22 +187,25 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """``node`` and ``component`` (keys of sets) for every set that has a similar one."""
     comparable = saved(_comparable(docs, sets, words, percent), "jaccard-comparable")
-    lists = comparable.select("key", "n", F.inline("first"))
+    lists = comparable.select("key", "n", "own", *PARITY, F.inline("first"))
     order = Window.partitionBy("token").orderBy("n", "key")
     neighbours = lists.select(F.col("key").alias("a"), F.lead("key").over(order).alias("b")).where("b IS NOT NULL")
     near = saved(_similar(neighbours.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), comparable, percent), "jaccard-near")
     groups = connected_components(near)
 
     grouped = lists.join(groups, lists["key"] == groups["node"], "left").select(
-        "token", "key", "n", "place", F.coalesce("component", "key").alias("component"))
+        "token", "key", "n", "own", *PARITY, "place", F.coalesce("component", "key").alias("component"))
     grouped = saved(grouped, "jaccard-grouped")
     sizes = grouped.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("token").agg(
         F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     mixed = grouped.join(sizes.select("token", "largest"), "token")
-    # The token may be the first that both share only if enough others can follow it in both.
+    # The token may be the first that both share only if enough others can follow it in both.  And the
+    # sets differ in their own tokens and in as many of the others as their parities.
+    apart = "x.own + y.own + " + " + ".join(f"bit_count(x.{c} ^ y.{c})" for c in PARITY)
     possible = f"""x.token = y.token AND x.component <> y.component AND (y.component = y.largest OR x.key < y.key)
         AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)
-        AND {100 + percent} * (1 + least(x.n - x.place, y.n - y.place)) >= {percent} * (x.n + y.n)"""
+        AND {100 + percent} * (1 + least(x.n - x.place, y.n - y.place)) >= {percent} * (x.n + y.n)
+        AND {100 + percent} * ({apart}) <= {100 - percent} * (x.n + y.n)"""
     across = mixed.where("component <> largest").alias("x").join(mixed.alias("y"), F.expr(possible)).select(
         F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
     return connected_components(near.unionByName(_similar(across, comparable, percent)))
