@@ -19,11 +19,17 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm.common import map_texts
+from segmenta.llm.common import SpanIds, map_texts, span_hashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_ENTRIES = 400_000
-CACHED_BYTES = 64
+CACHE_ENTRIES = 1_000_000
+SLICE_ROWS = 500
+# Any white space as UTF-8.
+WHITE_SPACE = rb"(?:\s|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)"
+ANY_BYTE = np.random.default_rng(12).integers(1, 1 << 63, 256, np.uint64)
+IS_VISIBLE = (np.arange(256) > 32) & (np.arange(256) < 127)
+IS_PLAIN, IS_PUNCTUATION = (np.isin(np.arange(256), list(c)) for c in (
+    b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", b".,;:!?|*%$&#()-"))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -32,69 +38,52 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-class RankQueue:
-    """Pair positions by merge rank; the smallest rank comes first, and its leftmost position."""
-
-    def __init__(self) -> None:
-        self.top, self.words, self.buckets = 0, {}, {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            high = rank >> 8
-            self.words[high] = self.words.get(high, 0) | 1 << (rank & 255)
-            self.top |= 1 << high
-        else:
-            heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
-        high = (self.top & -self.top).bit_length() - 1
-        word = self.words[high]
-        rank = high << 8 | (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            word &= word - 1
-            self.words[high] = word
-            if not word:
-                self.top &= self.top - 1
-        return rank, position
-
-
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one pre-token."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    end = list(range(1, n + 1))        # end[i]: where the symbol that starts at i ends; 0 once merged away
+    n, rank_of = len(piece), ranks.get
+    end = list(range(1, n + 1))        # end[i]: where the symbol that starts at i ends
     before = list(range(-1, n))        # before[i]: where the symbol left of i starts
     pair: list[int | None] = [None] * n  # pair[i]: rank of the symbol at i with its right neighbour
-    queue, rank_of = RankQueue(), ranks.get
-    for i in range(n - 1):
-        rank = pair[i] = rank_of(piece[i:i + 2])
-        if rank is not None:
-            queue.push(rank, i)
-    while queue.top:
-        rank, i = queue.pop()
-        if pair[i] != rank:
-            continue
-        gone = end[i]
-        stop = end[i] = end[gone]
-        end[gone], pair[gone] = 0, None
-        if stop < n:
-            before[stop] = i
-            new = pair[i] = rank_of(piece[i:end[stop]])
-            if new is not None:
-                queue.push(new, i)
-        else:
-            pair[i] = None
-        left = before[i]
-        if left >= 0:
-            new = pair[left] = rank_of(piece[left:stop])
-            if new is not None:
-                queue.push(new, left)
+    # The queue: positions by rank, 256 bits per group of ranks to mark those in use, and a bit per group.
+    buckets: dict[int, list[int]] = {}
+    used: dict[int, int] = {}
+    groups = 0
+    changed = range(n - 1)
+    while True:
+        for i in changed:
+            right = end[i]
+            rank = pair[i] = rank_of(piece[i:end[right]]) if right < n else None
+            if rank is None:
+                continue
+            if rank in buckets:
+                heappush(buckets[rank], i)
+            else:
+                buckets[rank] = [i]
+                group = rank >> 8
+                used[group] = used.get(group, 0) | 1 << (rank & 255)
+                groups |= 1 << group
+        if not groups:
+            break
+        # The first set bit gives the lowest rank, and its bucket the leftmost position.
+        group = (groups & -groups).bit_length() - 1
+        bits = used[group]
+        rank = group << 8 | (bits & -bits).bit_length() - 1
+        i = heappop(buckets[rank])
+        if not buckets[rank]:
+            del buckets[rank]
+            used[group] = bits = bits & bits - 1
+            if not bits:
+                groups &= groups - 1
+        changed = ()
+        if pair[i] == rank:  # otherwise the entry is stale
+            gone = end[i]
+            stop = end[i] = end[gone]
+            pair[gone] = None
+            if stop < n:
+                before[stop] = i
+            changed = (i, before[i]) if i else (i,)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:end[i]]])
@@ -102,57 +91,46 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class _Pieces(dict):
-    """Encoded ids (little-endian unsigned 32-bit) by stretch of text, filled on demand and bounded."""
-
-    def __init__(self, codec: Codec, prefix: str) -> None:
-        self.codec, self.prefix = codec, prefix
-
-    def __missing__(self, text: str) -> bytes:
-        found = self.codec.encode_pieces(self.prefix + text)
-        if len(text) <= CACHED_BYTES:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[text] = found
-        return found
-
-
 class Codec:
     """Encoder and decoder for one vocabulary."""
 
     # A space inside a longer stretch of white space cannot be cut at on its own.
-    UNSAFE = regex.compile(r"\s (?:\s|$)")
+    UNSAFE = regex.compile(WHITE_SPACE + b" (?:" + WHITE_SPACE + b"|$)")
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.ranks, self.split = ranks, regex.compile(pattern)
         self.tokens = {i: t for t, i in ranks.items()}
-        self.merged: dict[str, bytes] = {}
-        self.spaced = _Pieces(self, " ")
-
-    def encode_pieces(self, text: str) -> bytes:
-        out = []
-        for piece in self.split.findall(text):
-            ids = self.merged.get(piece)
-            if ids is None:
-                ids = np.array(merge(piece.encode(), self.ranks), "<u4").tobytes()
-                if len(piece) <= CACHED_BYTES:
-                    if len(self.merged) >= CACHE_ENTRIES:
-                        self.merged.clear()
-                    self.merged[piece] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text.  Every pre-token that holds a space starts with it, so the text is cut there."""
-        if self.UNSAFE.search(text):
-            return self.encode_pieces(text)
-        first, *rest = text.split(" ")
-        return self.encode_pieces(first) + b"".join(map(self.spaced.__getitem__, rest))
+        self.cache = SpanIds(self._ids, "<u4", CACHE_ENTRIES)
+
+    def _ids(self, spans: list[str]) -> list[list[int]]:
+        ranks = self.ranks
+        return [[i for piece in self.split.findall(span) for i in merge(piece.encode(), ranks)] for span in spans]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text (little-endian unsigned 32-bit)."""
+        text = b"".join(texts)
+        letters = np.frombuffer(text, np.uint8)
+        bounds = np.r_[0, np.cumsum([len(t) for t in texts], dtype=np.int64)]
+        whole = np.repeat([bool(self.UNSAFE.search(t)) for t in texts], np.diff(bounds))
+        starts = np.unique(np.r_[bounds[:-1], cuts(letters, ~whole)])
+        starts = starts[starts < len(text)]
+        ids, stops = self.cache.find(text, span_hashes(letters, starts, np.r_[starts[1:], len(text)], ANY_BYTE), starts, np.r_[starts[1:], len(text)])
+        places = 4 * stops[np.searchsorted(starts, bounds)]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(places.tolist(), places[1:].tolist())]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def cuts(letters: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Where a pre-token is sure to start: at a space, around a single line break, and at punctuation after a letter or digit."""
+    left, right = np.r_[np.uint8(32), letters[:-1]], np.r_[letters[1:], np.uint8(32)]
+    at_break = (letters == 10) & IS_VISIBLE[left] & IS_VISIBLE[right]
+    begins = (letters == 32) | at_break | np.r_[False, at_break[:-1]] | IS_PLAIN[left] & IS_PUNCTUATION[letters]
+    return np.flatnonzero(begins & allowed)
+
+
 # One codec per Python worker and vocabulary, so its caches serve every task of the worker.
 _CODECS: dict[str, Codec] = {}
 
@@ -178,11 +156,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     """
     shared = _share(docs.sparkSession, ranks, pattern)
 
-    def rows(batch: list[str]) -> dict:
-        ids = list(map(_codec(shared).encode, batch))
+    def rows(batch: list[bytes]) -> dict:
+        ids = [x for at in range(0, len(batch), SLICE_ROWS) for x in _codec(shared).encode(batch[at:at + SLICE_ROWS])]
         return {"n_tokens": [len(x) // 4 for x in ids], "ids": ids}
 
-    return map_texts(docs, "n_tokens bigint, ids binary", rows)
+    return map_texts(docs, "n_tokens bigint, ids binary", rows, binary=True)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:

@@ -26,14 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmenta.llm.common import map_texts, saved, texts
+from segmenta.llm.common import BASE, map_texts, mixed, saved, span_hashes, texts, word_bounds
 from segmenta.llm.graph import connected_components
 
-_RANDOM = np.random.default_rng(11)
-# A random number per byte, 0 for the white space that separates words.
-BYTE_VALUE = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
-BYTE_VALUE[[9, 10, 11, 12, 13, 32]] = 0
-BASE = np.uint64(0x9E3779B97F4A7C15)
 SEEN_SETS = 1_000_000
 # Tokens have 48 bits, so that a token and how common it is fit into one long.
 TOKEN_BITS, MOST_COMMON = 48, 32_767
@@ -41,35 +36,20 @@ PARITY_LONGS = 8
 PARITY = [f"bits{i}" for i in range(PARITY_LONGS)]
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
-    return h ^ (h >> np.uint64(31))
-
-
 def shingles(text: bytes, words: int = 5) -> np.ndarray:
     """Sorted distinct 48-bit hashes of the shingles of a whole text, A-Z lower-cased.
 
     A text of fewer words is one shingle; without words there is none.
     """
     letters = np.frombuffer(text.lower(), np.uint8)
-    values = BYTE_VALUE[letters]
-    inside = values > 0
-    starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]]) if len(letters) else []
-    if not len(starts):
+    hashes = span_hashes(letters, *word_bounds(letters))
+    if not len(hashes):
         return np.zeros(0, np.int64)
-    # Polynomial hash of every word at once: each byte counts by its place in the word.
-    begins = np.zeros(len(letters), np.int64)
-    begins[starts] = starts
-    place = np.arange(len(letters)) - np.maximum.accumulate(begins)
-    place[~inside] = 0
-    powers = np.cumprod(np.r_[np.uint64(1), np.full(int(place.max()), BASE)], dtype=np.uint64)
-    hashes = _mixed(np.add.reduceat(values * powers[place], starts))
     n = min(words, len(hashes))
     total = np.zeros(len(hashes) - n + 1, np.uint64)
     for i in range(n):
         total = total * BASE + hashes[i:i + len(total)]
-    return np.unique((_mixed(total) >> np.uint64(64 - TOKEN_BITS)).view(np.int64))
+    return np.unique((mixed(total) >> np.uint64(64 - TOKEN_BITS)).view(np.int64))
 
 
 def parities(tokens: np.ndarray) -> np.ndarray:

@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from segmenta.llm.common import saved, texts
+from segmenta.llm.common import SpanIds, saved, span_hashes, texts, word_bounds
 
-CACHE_ENTRIES = 400_000
-WORD_END = "</w>"
-PUNCTUATION = ".,;:!?|*%$&#"
+SLICE_ROWS = 500
+IS_PUNCTUATION, IS_PLAIN = (np.isin(np.arange(256), list(c)) for c in (b".,;:!?|*%$&#", b"0123456789abcdefghijklmnopqrstuvwxyz"))
 
 # Bytes of each of the four values that a control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
@@ -54,54 +53,41 @@ class WordEncoder:
     """Ids of whole texts, word by word.
 
     The tokenizer drops white space and never joins words across it, so each
-    distinct word is tokenized once per worker while it stays in the cache.
+    distinct word is tokenized once while it stays in the cache.  The words of
+    many texts are looked up together, by their hashes.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _tokenize(self, parts: list[str]) -> None:
-        """Tokenize letter runs in one call, cut at word ends, and all other parts one by one."""
-        runs = [p for p in parts if p.isalpha()]
-        if runs:
-            ids = np.array(self.tokenizer.encode(" ".join(runs), add_special_tokens=False).ids, "<u4")
-            stops = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(stops) == len(runs):
-                data, start = ids.tobytes(), 0
-                for run, stop in zip(runs, (4 * stops).tolist()):
-                    self.parts[run] = data[start:stop]
-                    start = stop
-        rest = [p for p in parts if p not in self.parts]
-        for part, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
-
-    def _learn(self, words: set[bytes]) -> None:
-        split = {}
-        for word in words:
-            text = word.decode()
-            run = text.rstrip(PUNCTUATION)
-            split[word] = (run, text[len(run):]) if run.isalpha() else (text, "")
-        if len(self.parts) > CACHE_ENTRIES:
-            self.parts.clear()
-        self._tokenize(list({p for pair in split.values() for p in pair if p and p not in self.parts}))
-        for word, (run, tail) in split.items():
-            self.words[word] = self.parts[run] + (self.parts[tail] if tail else b"")
-
-    def encode(self, text: bytes) -> np.ndarray:
-        words = text.lower().split()
-        new = set(words).difference(self.words)
-        if new:
-            if len(self.words) > CACHE_ENTRIES:
-                self.words.clear()
-                new = set(words)
-            self._learn(new)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
+        self.width = "<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+        self.cache = SpanIds(self._ids, self.width)
+
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text."""
+        text = b"\n".join(texts).lower()
+        letters = np.frombuffer(text, np.uint8)
+        starts, ends = parts(letters)
+        ids, stops = self.cache.find(text, span_hashes(letters, starts, ends), starts, ends)
+        text_ends = np.cumsum([len(t) + 1 for t in texts])[:-1]
+        return np.split(ids, stops[np.searchsorted(starts, text_ends)])
+
+
+def parts(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word, with the punctuation after it as a part of its own.
+
+    The tokenizer cuts there too if an ASCII letter or digit comes before.
+    After other characters it may not: a mark, for one, joins the punctuation.
+    """
+    starts, ends = word_bounds(letters)
+    cuts = ends.copy()
+    while (more := (cuts > starts) & IS_PUNCTUATION[letters[cuts - 1]]).any():
+        cuts[more] -= 1
+    cuts = cuts[(cuts > starts) & (cuts < ends) & IS_PLAIN[letters[cuts - 1]]]
+    return np.sort(np.r_[starts, cuts]), np.sort(np.r_[ends, cuts])
 
 
 # One encoder per Python worker, so its caches serve every task of the worker.
@@ -116,20 +102,33 @@ def _encoder(shared) -> WordEncoder:
     return _ENCODERS[name]
 
 
-def id_counts(docs: DataFrame, shared, end_id: int) -> DataFrame:
-    """``id`` and ``n``, its occurrences over all whole texts, end ids included."""
+def encoded_texts(docs: DataFrame, shared, end_id: int) -> DataFrame:
+    """``doc_id`` and ``ids`` of every whole text with ``end_id`` after it, in as many bytes an id as the vocabulary needs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
+            encoder = _encoder(shared)
+            end = np.array([end_id], encoder.width).tobytes()
+            found = [ids.tobytes() + end for ids in encoder.encode(batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "ids"])
+
+    source = texts(docs, binary=True)
+    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, ids binary")
+
+
+def id_counts(encoded: DataFrame, width: str) -> DataFrame:
+    """``id`` and ``n``, its occurrences over all texts, end ids included."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                found = np.bincount(np.append(_encoder(shared).encode(text.as_py()), end_id), minlength=len(counts))
+            for ids in batch.column(0):
+                found = np.bincount(np.frombuffer(ids.as_buffer(), width), minlength=len(counts))
                 found[:len(counts)] += counts
                 counts = found
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"id": seen, "n": counts[seen]})
 
-    return texts(docs, binary=True).select("text").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("ids").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, definition: str, end_id: int) -> tuple[DataFrame, np.ndarray]:
@@ -139,26 +138,28 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int) -> tuple[Da
     (``doc_id, part, start_in_part, n_tokens, control, data``) and the ids by frequency rank,
     which decoding needs; their number is bounded by the vocabulary.  Null and
     empty texts hold the end id alone; rows without ``doc_id`` come first, and
-    rows repeated under one id are all written, ordered by text.
+    rows repeated under one id are all written, ordered by their ids.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((hashlib.sha256(definition.encode()).hexdigest(), definition))
-    by_rank = np.array([r.id for r in id_counts(docs, shared, end_id).orderBy(F.desc("n"), "id").collect()] or [end_id], "<u4")
+    width = WordEncoder(definition).width
+    encoded = saved(encoded_texts(docs, shared, end_id), "token-ids")
+    by_rank = np.array([r.id for r in id_counts(encoded, width).orderBy(F.desc("n"), "id").collect()] or [end_id], "<u4")
     rank_of = np.zeros(int(by_rank.max()) + 1, "<u4")
     rank_of[by_rank] = np.arange(len(by_rank))
     ranks = spark.sparkContext.broadcast(rank_of)
-    ordered = texts(docs, binary=True).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids = [np.append(_encoder(shared).encode(t.as_py()), end_id) for t in batch.column(1)]
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
+            ids = [np.frombuffer(t.as_buffer(), width) for t in batch.column(1)]
             packed = [pack(ranks.value[x]) for x in ids]
             counts = np.array([len(x) for x in ids], np.int64)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0), "part": pa.array([part] * len(ids), pa.int32()),
                 "start_in_part": written + np.cumsum(counts) - counts, "n_tokens": counts,
-                "control": [c for c, _ in packed], "data": [d for _, d in packed]})
+                "control": pa.array([c for c, _ in packed], pa.binary()), "data": pa.array([d for _, d in packed], pa.binary())})
             written += int(counts.sum())
 
     kind = ordered.schema["doc_id"].dataType.simpleString()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = 3, 5, 7  # letters
+SLICE_ROWS = 200
 
 
 def buckets_of(text: str | None, buckets: int) -> np.ndarray:
@@ -77,7 +78,9 @@ class Chain:
     links: dict[str, Linear] = field(default_factory=dict)
 
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
-        """One column per category."""
+        """One column per category.  Few texts are held as words at a time."""
+        if len(texts) > SLICE_ROWS:
+            return np.vstack([self.probabilities(texts[i:i + SLICE_ROWS]) for i in range(0, len(texts), SLICE_ROWS)])
         rows, found = [buckets_of(t, self.buckets) for t in texts], np.zeros((len(texts), 0))
         for model in self.links.values():
             found = np.column_stack([found, model.probabilities(rows, found)])

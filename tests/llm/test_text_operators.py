@@ -168,12 +168,13 @@ def test_close_fingerprints_in_full_buckets_are_all_paired(spark):
     assert sorted(map(tuple, got)) == want
 
 
-@pytest.mark.parametrize("text", ["", "It's  10 o'clock \n\n déjà vu", "a" * 3000, " \t x ", "日本語 text 👍🏽"])
+@pytest.mark.parametrize("text", ["", "It's  10 o'clock \n\n déjà vu", "a" * 3000, " \t x ", "日本語 text 👍🏽", "a   b \n c.\nD,\n\ne\u00a0 f \u3000 g\n", "x--y (z)... 3.14 it's'd"])
 def test_byte_bpe_equals_library_and_round_trips(text):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     codec = byte_bpe.Codec(ranks)
-    ids = codec.encode(text)
+    ids, again = codec.encode([text.encode(), (text + "x").encode()])
+    assert np.frombuffer(again, "<u4").tolist() == library.encode_ordinary(text + "x")
     assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text) and codec.decode(ids) == text.encode()
 
 
