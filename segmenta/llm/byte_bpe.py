@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from segmenta.llm.common import SpanIds, map_texts, span_hashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_ENTRIES = 1_000_000
-SLICE_ROWS = 500
+CACHE_ENTRIES = 600_000
 # Any white space as UTF-8.
 WHITE_SPACE = rb"(?:\s|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)"
 ANY_BYTE = np.random.default_rng(12).integers(1, 1 << 63, 256, np.uint64)
@@ -157,7 +156,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     shared = _share(docs.sparkSession, ranks, pattern)
 
     def rows(batch: list[bytes]) -> dict:
-        ids = [x for at in range(0, len(batch), SLICE_ROWS) for x in _codec(shared).encode(batch[at:at + SLICE_ROWS])]
+        ids = _codec(shared).encode(batch)
         return {"n_tokens": [len(x) // 4 for x in ids], "ids": ids}
 
     return map_texts(docs, "n_tokens bigint, ids binary", rows, binary=True)

@@ -108,8 +108,13 @@ def texts(docs: DataFrame, binary: bool = False) -> DataFrame:
     return docs.select("doc_id", (text.cast("binary") if binary else text).alias("text"))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that few texts are held as Python objects at once."""
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
+
+
 def map_texts(docs: DataFrame, columns: str, rows: Callable[[list], dict], binary: bool = False) -> DataFrame:
-    """Apply ``rows`` to the texts of each Arrow batch.
+    """Apply ``rows`` to the texts, some hundred at a time.
 
     ``columns`` is the DDL of the new columns; ``rows`` takes a list of texts
     and returns one list or array per new column, in the same order.
@@ -119,7 +124,7 @@ def map_texts(docs: DataFrame, columns: str, rows: Callable[[list], dict], binar
     schema = f"doc_id {id_field.dataType.simpleString()}, {columns}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             new = rows(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), **new})
 

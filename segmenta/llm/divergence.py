@@ -26,12 +26,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmenta.llm.common import saved
+from segmenta.llm.common import saved, slices
 
 ONE = 1_000_000_000
 # Term numbers of a block fit into 16 bits.
 BLOCK_TERMS, BLOCK_ROWS = 50_000, 1_000_000
-SLICE_ROWS, FLUSH_TERMS = 500, 400_000
+FLUSH_TERMS = 400_000
 # A-Z to lower case; all other ASCII characters but a-z separate terms.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -70,7 +70,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
                     "n": pa.array(list(n.values()), pa.int64()), "docs": pa.array([rows[t] for t in n], pa.int64())})
             found.clear()
 
-        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
+        for batch in slices(batches):
             groups: dict[tuple, list] = {}
             for lang, source, t in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 groups.setdefault((lang, source), []).append(terms(t))

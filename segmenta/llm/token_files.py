@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from segmenta.llm.common import SpanIds, saved, span_hashes, texts, word_bounds
+from segmenta.llm.common import SpanIds, saved, slices, span_hashes, texts, word_bounds
 
-SLICE_ROWS = 500
 IS_PUNCTUATION, IS_PLAIN = (np.isin(np.arange(256), list(c)) for c in (b".,;:!?|*%$&#", b"0123456789abcdefghijklmnopqrstuvwxyz"))
 
 # Bytes of each of the four values that a control byte describes.
@@ -105,7 +104,7 @@ def _encoder(shared) -> WordEncoder:
 def encoded_texts(docs: DataFrame, shared, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` of every whole text with ``end_id`` after it, in as many bytes an id as the vocabulary needs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
+        for batch in slices(batches):
             encoder = _encoder(shared)
             end = np.array([end_id], encoder.width).tobytes()
             found = [ids.tobytes() + end for ids in encoder.encode(batch.column(1).to_pylist())]
@@ -152,7 +151,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int) -> tuple[Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = TaskContext.get().partitionId(), 0
-        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
+        for batch in slices(batches):
             ids = [np.frombuffer(t.as_buffer(), width) for t in batch.column(1)]
             packed = [pack(ranks.value[x]) for x in ids]
             counts = np.array([len(x) for x in ids], np.int64)

@@ -43,7 +43,6 @@ def expected_divergence(rows, least_docs, top):
 
 def test_divergence_matches_a_plain_restatement(spark, monkeypatch):
     monkeypatch.setattr(divergence, "BLOCK_TERMS", 5)
-    monkeypatch.setattr(divergence, "SLICE_ROWS", 7)
     rng = np.random.default_rng(4)
     words = [*"abcdefghijklmnopq", "Été", "ÉTÉ", "naïve", "日本"]
     rows = [(" 1-".join(rng.choice(words, int(n))), rng.choice(["en", "fr"]), rng.choice(["x", "y", "z"])) for n in rng.integers(1, 40, 60)]
