@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = 3, 5, 7  # letters
 SLICE_ROWS = 200
+LEAST_ROWS = 8  # labelled rows that a bucket needs
 
 
 def buckets_of(text: str | None, buckets: int) -> np.ndarray:
@@ -45,7 +46,7 @@ class Linear:
 
 
 def fit(rows: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, buckets: int, sparsity: float = 0.0005,
-        steps: int = 150, least_rows: int = 8) -> Linear:
+        steps: int = 150, least_rows: int = LEAST_ROWS) -> Linear:
     """Fit by adaptive gradient steps on the buckets that at least ``least_rows`` rows share.
 
     The L1 penalty keeps only those that tell the classes apart.
@@ -98,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max
     known = known.groupBy("doc_id").agg(F.count("*").alias("n"), *[F.first(n).alias(n) for n in names]).where("n = 1").drop("n")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def hashed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: buckets_of(t, buckets))
 
@@ -108,7 +109,11 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max
     chain = Chain(buckets)
     if sample.empty:
         return chain
-    rows = [np.asarray(w, np.int64) for w in sample["words"]]
+    # Buckets too rare for any of the fits are dropped at once, which saves most of the memory.
+    rows, found = [np.asarray(w, np.int32) for w in sample.pop("words")], np.zeros(buckets, np.int32)
+    for r in rows:
+        found[r] += 1
+    rows = [r[found[r] >= LEAST_ROWS] for r in rows]
     fold = np.arange(len(rows)) % folds
     earlier = np.zeros((len(rows), 0))
     for name in names:
