@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from segmenta.operators import quality
 from segmenta.plans.extract import customer_view_x
 from segmenta.sources.audit import COLUMN_MAPS, missing_columns
-from segmenta.sources.tables import Sources
+from segmenta.sources.tables import Sources, own_columns
 
 SOURCE_TABLES = ("contracts", "tickets", "cancellations")
 PASS_SCORE = 75.0
@@ -31,7 +31,7 @@ def setup_check(spark: SparkSession, src: Sources, rules=quality.DEFAULT_RULES)
         counts[t] = src.raw(t).agg(F.count(F.lit(1))).first()[0] if found[t] else None
     score_row = None
     if src.exists("base_export"):
-        base = src.read("base_export")
+        base = own_columns(src, "base_export")
         score_row = quality.validate_dataset(base, rules).select("score", "nivel").first()
         if score_row is None:
             score_row = quality.quality_score(

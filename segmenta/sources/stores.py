@@ -20,9 +20,6 @@ from segmenta.session import path_exists
 from segmenta.sources import schemas
 from segmenta.sources.tables import conform
 
-# A model larger than this is not a centroid table.
-MAX_MODEL_ROWS = 10_000
-
 
 def save_features(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer = df.write.mode("errorifexists")
@@ -53,11 +50,9 @@ class ModelStore:
         self.path = path
 
     def read(self) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(self.path)
-        except Exception as exc:
-            raise FileNotFoundError(f"no model store at {self.path}") from exc
-        return conform(df, schemas.CENTROIDS, required=["model_version", "cluster", *schemas.FEATURES])
+        if not path_exists(self.spark, self.path):
+            raise FileNotFoundError(f"no model store at {self.path}")
+        return conform(self.spark.read.parquet(self.path), schemas.CENTROIDS, required=["model_version", "cluster", *schemas.FEATURES])
 
     def versions(self) -> list[str]:
         rows = self.read().select("model_version").distinct().collect()
@@ -78,11 +73,9 @@ class ModelStore:
     def centroids(self, version: str | None = None) -> tuple[str, list[tuple[int, tuple[str, ...]]]]:
         """``(version, [(cluster, feature values), ...])`` sorted by cluster: model-sized, on the driver."""
         version = version or self.latest_version()
-        rows = self.load(version).select("cluster", *schemas.FEATURES).limit(MAX_MODEL_ROWS + 1).collect()
+        rows = self.load(version).select("cluster", *schemas.FEATURES).collect()
         if not rows:
             raise LookupError(f"model version {version} has no centroids")
-        if len(rows) > MAX_MODEL_ROWS:
-            raise ValueError("centroid table too large for a model")
         by_cluster = {}
         for r in rows:
             by_cluster.setdefault(int(r["cluster"]), tuple(r[f] for f in schemas.FEATURES))
