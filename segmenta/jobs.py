@@ -9,6 +9,7 @@ defaults of the original jobs: ``as_of`` 2025-01-01, ten clusters, seed 42.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta import DEFAULT_AS_OF
-from segmenta.operators import bands, categories, churn, drift, encoding, enrich, history, kmodes, metrics, quality, reports, segments_over_time, traits
+from segmenta.operators import bands, behaviour, categories, churn, drift, encoding, enrich, history, kmodes, metrics, quality, reports, revenue, segments_over_time, traits
 from segmenta.operators.cancellations import cancellation_rollup as _cancellation_rollup
 from segmenta.operators.cancellations import flag_cancellations as _flag_cancellations
 from segmenta.operators.keys import filter_by_keys as _filter_by_keys
@@ -37,6 +38,7 @@ from segmenta.sources.tables import Sources
 
 LOG = logging.getLogger(__name__)
 OLDER_MODEL_VERSION = "20240601T020000"
+TRAINING_DICTIONARY = "training_dictionary"
 
 
 def _src(spark: SparkSession, folder: str) -> Sources:
@@ -47,6 +49,11 @@ def _store(spark: SparkSession, folder: str) -> ModelStore:
     return ModelStore(spark, os.path.join(folder, "segment_centroids.parquet"))
 
 
+def _folder_output(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the results that later runs over the same ``folder`` find again are kept."""
+    return output_path(spark, f"{name}-{hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]}")
+
+
 def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as a new table of this run and read it back."""
     path = output_path(spark, name, unique=True)
@@ -116,7 +123,7 @@ def contract_bands_x(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_O
 def customer_view_x(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Extract job: build the customer view and write it as a table, replacing the previous one."""
     view = extract.customer_view_x(_src(spark, folder), as_of)
-    return _written(view, spark, "customer_view_x")
+    return spark.read.parquet(stores.save_features(view, _folder_output(spark, folder, "customer_view_x")))
 
 
 def churn_by_band_region(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -303,6 +310,11 @@ def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments_over_time.segment_snapshots(src.read("contract_history"), src.read("tickets"), centroids, src.read("personas"))
 
 
+def _saved_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly segments, written once for reports that read them more than once."""
+    return _written(_segments(spark, folder), spark, "segments_by_month")
+
+
 def segment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Segment, persona and risk of every contract in every month, under the latest model; written as a table."""
     return _written(_segments(spark, folder).select(*segments_over_time.HISTORY_COLUMNS), spark, "segment_history")
@@ -326,6 +338,28 @@ def recluster_check(spark: SparkSession, folder: str, mes_base: str | None = Non
     return months
 
 
+def segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """How each segment's monthly revenue changes through new, lost, moved and repriced contracts."""
+    return revenue.segment_revenue(_saved_segments(spark, folder))
+
+
+def price_rise_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether contracts leave more often after a price rise than comparable ones without."""
+    return revenue.price_rise_effect(_saved_segments(spark, folder))
+
+
+def behaviour_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Behaviour categories of every contract in every month, saved as a new version in the feature store."""
+    src = _src(spark, folder)
+    found = behaviour.behaviour_features(src.read("contract_history"), src.read("tickets"))
+    return spark.read.parquet(stores.save_features(found, _folder_output(spark, folder, "behaviour_features")))
+
+
+def churn_patterns(spark: SparkSession, folder: str, least_rows: int = 100) -> DataFrame:
+    """Combinations of behaviours that come before leaving, per segment, with how much they raise the risk."""
+    return behaviour.churn_patterns(_saved_segments(spark, folder), behaviour_features(spark, folder), least_rows)
+
+
 CHURN_MONTH = "2024-09-01 00:00:00"
 
 
@@ -342,7 +376,7 @@ def _fit_churn_models(spark: SparkSession, segments: DataFrame, mes: str, store:
 def train_churn_models(spark: SparkSession, folder: str, mes: str = CHURN_MONTH, store: str | None = None) -> DataFrame:
     """Training job: one churn model per segment, saved as a new version under ``store``, tested on held-out contracts."""
     models = churn.ChurnModelStore(spark, store or output_path(spark, "churn_models", unique=True))
-    return _fit_churn_models(spark, _written(_segments(spark, folder), spark, "churn_segments"), mes, models)
+    return _fit_churn_models(spark, _saved_segments(spark, folder), mes, models)
 
 
 def score_churn(spark: SparkSession, folder: str, mes: str | None = None, store: str | None = None) -> DataFrame:
@@ -352,7 +386,7 @@ def score_churn(spark: SparkSession, folder: str, mes: str | None = None, store:
     saved them for the month three months earlier; the job fails if there are
     none.  Without ``store`` they are fitted and saved first.
     """
-    segments = _written(_segments(spark, folder), spark, "churn_segments")
+    segments = _saved_segments(spark, folder)
     if mes is None:
         last = segments.agg(F.max("mes_referencia")).first()[0]
         if last is None:
@@ -382,15 +416,20 @@ def box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 # Enrichment ------------------------------------------------------------------
 
-def _wide_view(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The full customer view (every contract column), written once and read back."""
-    return _written(extract.customer_view(_src(spark, folder), as_of), spark, "customer_view_full")
+def _view_columns(spark: SparkSession, folder: str, columns, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Those of ``columns`` that the customer view has, written once and read back."""
+    view = extract.customer_view(_src(spark, folder), as_of)
+    return _written(view.select(*[c for c in columns if c in view.columns]), spark, "customer_view_columns")
 
 
-def _enriched(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF):
-    view = _wide_view(spark, folder, as_of)
-    stats = enrich.value_stats(view)
-    return view, stats, enrich.enrich(view, stats, as_of)
+def _enriched(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    view = _view_columns(spark, folder, enrich.INPUT_COLUMNS, as_of)
+    return enrich.enrich(view, enrich.value_stats(view), as_of, _src(spark, folder).absent("contracts"))
+
+
+def _analysis_table(spark: SparkSession, folder: str, enriched: DataFrame) -> DataFrame:
+    table = enrich.analysis_table(enriched, absent=_src(spark, folder).absent("contracts"))
+    return _written(table, spark, "enrich_customers")
 
 
 def value_stats(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -409,17 +448,17 @@ def addon_flags(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def loyalty_flag(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    _, _, enriched = _enriched(spark, folder, as_of)
+    enriched = _enriched(spark, folder, as_of)
     return enriched.select("contrato", "cliente_fidelizado")
 
 
 def payment_method(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    _, _, enriched = _enriched(spark, folder, as_of)
+    enriched = _enriched(spark, folder, as_of)
     return enriched.select("contrato", "tipo_meio_cobranca")
 
 
 def credit_score(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    _, _, enriched = _enriched(spark, folder, as_of)
+    enriched = _enriched(spark, folder, as_of)
     return enriched.select("contrato", "score_credito")
 
 
@@ -429,28 +468,28 @@ def income_estimate(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
 
 
 def filter_valid(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    view = _wide_view(spark, folder, as_of)
+    view = _view_columns(spark, folder, ("contrato", "valor_contrato", "data_nascimento"), as_of)
     with_age = view.withColumn("idade", enrich.age_estimate(view, as_of))
-    return enrich.filter_valid(with_age).select("contrato", "idade", "valor_contrato", "removidos")
+    return enrich.filter_valid(with_age, _src(spark, folder).absent("contracts")).select("contrato", "idade", "valor_contrato", "removidos")
 
 
 def enrich_customers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Enrichment job: writes the analysis table and its run profile."""
-    _, _, enriched = _enriched(spark, folder, as_of)
-    table = _written(enrich.analysis_table(enriched), spark, "enrich_customers")
+    enriched = _enriched(spark, folder, as_of)
+    table = _analysis_table(spark, folder, enriched)
     _written(enrich.enrichment_profile(enriched, table), spark, "enrichment_profile")
     return table
 
 
 def enrichment_profile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    _, _, enriched = _enriched(spark, folder, as_of)
-    table = _written(enrich.analysis_table(enriched), spark, "enrich_customers")
+    enriched = _enriched(spark, folder, as_of)
+    table = _analysis_table(spark, folder, enriched)
     return enrich.enrichment_profile(enriched, table)
 
 
 def categorical_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    _, _, enriched = _enriched(spark, folder, as_of)
-    return quality.categorical_summary(_written(enrich.analysis_table(enriched), spark, "enrich_customers"))
+    enriched = _enriched(spark, folder, as_of)
+    return quality.categorical_summary(_analysis_table(spark, folder, enriched))
 
 
 def detect_categoricals(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -518,16 +557,14 @@ def encode_codes(spark: SparkSession, folder: str) -> DataFrame:
 def fit_encoder(spark: SparkSession, folder: str, cols=FEATURES, method: str = "label") -> DataFrame:
     """Fit a dictionary and save it to the encoder store."""
     fitted = encoding.fit_encoder(_feature_table(spark, folder), cols, method)
-    path = output_path(spark, f"encoder_{method}", unique=True)
-    stores.save_dictionary(fitted, path)
-    return stores.load_dictionary(spark, path)
+    return spark.read.parquet(stores.save_features(fitted, _folder_output(spark, folder, f"encoder_{method}")))
 
 
 def encoder_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     fitted = encoding.fit_encoder(_feature_table(spark, folder), FEATURES, "label")
     path = output_path(spark, "encoder_store", unique=True)
-    stores.save_dictionary(fitted, path)
-    return stores.load_dictionary(spark, path)
+    stores.save_features(fitted, path)
+    return stores.load_features(spark, path)
 
 
 def decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -576,7 +613,7 @@ def ks_drift(spark: SparkSession, folder: str, cut: str = DRIFT_CUT, alpha: floa
 
 
 def feature_drift_report(spark: SparkSession, folder: str, cut: str = DRIFT_CUT, alpha: float = 0.05) -> DataFrame:
-    view = _wide_view(spark, folder)
+    view = _view_columns(spark, folder, ("data_criacao_contrato", *DRIFT_FEATURES))
     return drift.drift_report(view, "data_criacao_contrato", cut, DRIFT_FEATURES, alpha)
 
 
@@ -610,8 +647,9 @@ def choose_k(spark: SparkSession, folder: str, k_min: int = 3, k_max: int = 15)
 
 def train_segments(spark: SparkSession, folder: str, k: int = 10, n_init: int = 5, max_iter: int = 100,
                    seed: int = 42, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Training job: saves a new model version, the labelled training table and a cluster summary."""
+    """Training job: saves a new model version, its category dictionary, the labelled training table and a cluster summary."""
     features = _written(_features(spark, folder, as_of), spark, "training_features")
+    stores.save_features(encoding.fit_encoder(features, FEATURES), _folder_output(spark, folder, TRAINING_DICTIONARY))
     store = ModelStore(spark, output_path(spark, "model_store"))
     result = train.train_segments(features, store, k, "Huang", n_init, max_iter, seed)
     labelled = _written(result.labelled, spark, "training_labelled")
@@ -651,14 +689,16 @@ def evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, folder: str, contratos=None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Batch prediction: fit and save the dictionary, then score with the saved dictionary and latest model.
+    """Batch prediction with the latest model and the category dictionary that training saved.
 
+    If none was saved yet, the first run fits one for itself and all later runs.
     Without a model the job fails before it writes anything.
     """
     _store(spark, folder).centroids()
-    dict_path = output_path(spark, "encoder_store", unique=True)
-    stores.save_dictionary(encoding.fit_encoder(_feature_table(spark, folder, as_of), FEATURES, "label"), dict_path)
-    dictionary = stores.load_dictionary(spark, dict_path)
+    saved = _folder_output(spark, folder, TRAINING_DICTIONARY)
+    if not stores.table_versions(spark, saved):
+        stores.save_features(encoding.fit_encoder(_feature_table(spark, folder, as_of), FEATURES), saved)
+    dictionary = stores.load_features(spark, saved)
     scored = score.batch_score(_src(spark, folder), _store(spark, folder), dictionary, as_of, contratos)
     return _written(scored, spark, "batch_score")
 
@@ -670,16 +710,10 @@ def encode_transform(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.transform(requests, dictionary, FEATURES, "label").select("request_id", *FEATURES)
 
 
-def _stream_dir(spark: SparkSession, folder: str, name: str = "request_stream") -> str:
-    import hashlib
-    tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
-    return output_path(spark, f"{name}-{tag}")
-
-
 def _run_stream(spark: SparkSession, folder: str) -> dict:
     version, centroids = _store(spark, folder).centroids()
     source = os.path.join(folder, "scoring_requests.parquet")
-    return streaming.run_request_stream(spark, source, centroids, version, _stream_dir(spark, folder))
+    return streaming.run_request_stream(spark, source, centroids, version, _folder_output(spark, folder, "request_stream"))
 
 
 def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -692,7 +726,7 @@ def stream_cluster_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def support_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Contracts with three complaints or more and the time of the third, kept up to date as tickets arrive."""
-    out = alerts.run_alert_stream(spark, os.path.join(folder, "tickets.parquet"), _stream_dir(spark, folder, "alert_stream"))
+    out = alerts.run_alert_stream(spark, os.path.join(folder, "tickets.parquet"), _folder_output(spark, folder, "alert_stream"))
     return alerts.current_alerts(spark, out)
 
 
@@ -703,7 +737,7 @@ FEATURE_STORE_COLUMNS = ("contrato", "faixa_valor", "regiao", "is_churner", "val
 
 def feature_store_roundtrip(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     view = extract.customer_view_x(_src(spark, folder)).select(*FEATURE_STORE_COLUMNS)
-    path = output_path(spark, f"feature_store_{fmt}", unique=True)
+    path = _folder_output(spark, folder, f"feature_store_{fmt}")
     stores.save_features(view, path, fmt)
     return stores.load_features(spark, path, fmt, schema=view.schema if fmt == "csv" else None)
 

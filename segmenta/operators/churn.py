@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmenta.functions.expr import as_of_lit, clip
-from segmenta.operators.segments_over_time import month_index
+from segmenta.operators.segments_over_time import HORIZON_MONTHS, month_index
 from segmenta.session import path_exists
 
-HORIZON_MONTHS = 3
 LEAST_ROWS = 100
 PREDICTORS = (
     "um", "pedido", "atraso", "atraso_alto", "atrasos_recentes", "queda_consumo", "queda_forte", "sem_consumo",

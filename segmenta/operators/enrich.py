@@ -7,6 +7,7 @@ itself is a single projection fused with the scan of the customer view.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,11 @@ from segmenta import DEFAULT_AS_OF
 from segmenta.functions.expr import as_of_lit, clip, floor_days, round_half_even, yes_no
 
 DEFAULT_AGE = 35
+# What the enrichment reads of the customer view; a view may lack the birth date.
+INPUT_COLUMNS = (
+    "contrato", "valor_contrato", "aging_meses", "velocidade_num", "regiao", "produto_final", "data_nascimento",
+    "is_churner", "total_atendimentos", "atendimentos_negativos",
+)
 
 # Lower-cased product-name words behind each add-on flag.
 MESH_WORDS = ("mesh", "wifi", "wi-fi", "wireless")
@@ -116,16 +122,20 @@ def addon_flags(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def loyalty_flag(df: DataFrame, stats: ValueStats) -> Column:
-    """Sim for tenure > 24, active, at most one complaint and value >= the median (absent columns skip)."""
-    tests = []
-    if "aging_meses" in df.columns:
+def loyalty_flag(df: DataFrame, stats: ValueStats, absent: Iterable[str] = ()) -> Column:
+    """Sim for tenure > 24, active, at most one complaint and value >= the median.
+
+    A column that ``df`` lacks is not tested, nor is one named in ``absent``:
+    there the source had none, and ``df`` holds nulls in its place.
+    """
+    tests, columns = [], set(df.columns) - set(absent)
+    if "aging_meses" in columns:
         tests.append(F.col("aging_meses") > 24)
-    if "is_churner" in df.columns:
+    if "is_churner" in columns:
         tests.append(F.col("is_churner") == F.lit("ativo"))
-    if "atendimentos_negativos" in df.columns:
+    if "atendimentos_negativos" in columns:
         tests.append(F.col("atendimentos_negativos") <= 1)
-    if "valor_contrato" in df.columns:
+    if "valor_contrato" in columns:
         tests.append(F.col("valor_contrato") >= _lit(stats.mediana))
     cond = F.lit(True)
     for t in tests:
@@ -171,10 +181,10 @@ def income_estimate() -> Column:
     return round_half_even(base * factor, 1)
 
 
-def enrich(view: DataFrame, stats: ValueStats, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """All enrichment columns added to every row (no filter yet)."""
+def enrich(view: DataFrame, stats: ValueStats, as_of: str = DEFAULT_AS_OF, absent: Iterable[str] = ()) -> DataFrame:
+    """All enrichment columns added to every row (no filter yet); ``absent`` as in :func:`loyalty_flag`."""
     df = view.withColumn("idade", age_estimate(view, as_of)).withColumns(addon_flags(view))
-    df = df.withColumn("cliente_fidelizado", loyalty_flag(df, stats))
+    df = df.withColumn("cliente_fidelizado", loyalty_flag(df, stats, absent))
     loyal = F.col("cliente_fidelizado")
     return df.withColumns({
         "tipo_meio_cobranca": payment_method(loyal, stats),
@@ -183,32 +193,32 @@ def enrich(view: DataFrame, stats: ValueStats, as_of: str = DEFAULT_AS_OF) -> Da
     })
 
 
-def valid_rows(df: DataFrame) -> Column:
+def valid_rows(df: DataFrame, absent: Iterable[str] = ()) -> Column:
     """15 <= idade <= 100, value > 0 and a key; each test only if its column exists; null fails."""
-    cond = F.lit(True)
-    if "idade" in df.columns:
-        cond = cond & F.coalesce(F.col("idade").between(15, 100), F.lit(False))
-    if "valor_contrato" in df.columns:
-        cond = cond & F.coalesce(F.col("valor_contrato") > 0, F.lit(False))
-    if "contrato" in df.columns:
+    cond, columns = F.lit(True), set(df.columns) - set(absent)
+    if "idade" in columns:
+        cond = cond & F.coalesce(F.col("idade").try_cast("double").between(15, 100), F.lit(False))
+    if "valor_contrato" in columns:
+        cond = cond & F.coalesce(F.col("valor_contrato").try_cast("double") > 0, F.lit(False))
+    if "contrato" in columns:
         cond = cond & F.col("contrato").isNotNull()
     return cond
 
 
-def filter_valid(df: DataFrame) -> DataFrame:
+def filter_valid(df: DataFrame, absent: Iterable[str] = ()) -> DataFrame:
     """Rows fit for analysis; ``removidos`` on every row is the number of input rows dropped."""
     total = df.agg(F.count(F.lit(1))).scalar()
-    kept = df.where(valid_rows(df))
+    kept = df.where(valid_rows(df, absent))
     return kept.withColumn("removidos", total - kept.agg(F.count(F.lit(1))).scalar())
 
 
-def analysis_table(enriched: DataFrame, keep: tuple[str, ...] = ("contrato",)) -> DataFrame:
-    """Valid rows projected to the key and the 17 analysis columns; null numbers become 0."""
-    kept = enriched.where(valid_rows(enriched))
+def analysis_table(enriched: DataFrame, keep: tuple[str, ...] = ("contrato",), absent: Iterable[str] = ()) -> DataFrame:
+    """Valid rows projected to the key and the 17 analysis columns; nulls and texts that are no numbers become 0."""
+    kept = enriched.where(valid_rows(enriched, absent))
     cols = [F.col(k) for k in keep]
     for c in ANALYSIS_COLUMNS:
         if c in ANALYSIS_TYPES:
-            cols.append(F.coalesce(F.col(c).cast(ANALYSIS_TYPES[c]), F.lit(0).cast(ANALYSIS_TYPES[c])).alias(c))
+            cols.append(F.coalesce(F.col(c).try_cast(ANALYSIS_TYPES[c]), F.lit(0).cast(ANALYSIS_TYPES[c])).alias(c))
         else:
             cols.append(F.col(c).cast("string").alias(c))
     return kept.select(*cols)

@@ -224,9 +224,15 @@ def validate_dataset(df: DataFrame, rules=DEFAULT_RULES, strict: bool = False) -
 
 
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("coluna"), F.col(f"`{c}`").cast("string").alias("valor")) for c in columns
-    ])))
+    types = dict(df.dtypes)
+
+    def text(c: str) -> Column:
+        value = F.col(f"`{c}`")
+        # Zero has two signs in floating point, and two texts, but is one value.
+        value = F.when(value == 0, F.lit(0.0)).otherwise(value) if types[c] in ("double", "float") else value
+        return value.cast("string")
+
+    return df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("coluna"), text(c).alias("valor")) for c in columns])))
 
 
 def detect_categoricals(df: DataFrame, ratio: float = 0.1, max_distinct: int = 20) -> DataFrame:

@@ -21,6 +21,8 @@ from segmenta.sources.schemas import FEATURES
 
 TICKET_COUNTS = ("total_atendimentos", "atendimentos_negativos", "atendimentos_resolvidos")
 RECENT_MONTHS = 3
+# How long after a snapshot an exit still counts as its outcome.
+HORIZON_MONTHS = 3
 HIGH_RISK = "ALTO"
 HISTORY_COLUMNS = ("contrato", "mes_referencia", *FEATURES, "cluster", "distancia", "persona", "risco_churn", "cancelado")
 
@@ -30,11 +32,11 @@ def month_index(ts: str | Column) -> Column:
     return F.year(ts) * 12 + F.month(ts) - 1
 
 
-def snapshots_with_tickets(history: DataFrame, tickets: DataFrame) -> DataFrame:
+def snapshots_with_tickets(history: DataFrame, tickets: DataFrame, recent_months: int = RECENT_MONTHS) -> DataFrame:
     """One row per contract and month, from its latest update, with the ticket counts known at the month's end.
 
     Beside the counts of :func:`ticket_rollup_m` over all earlier tickets there
-    are those of the last three months, named ``*_recentes``.  Tickets without
+    are those of the last ``recent_months``, named ``*_recentes``.  Tickets without
     contract or time of opening are left out; without tickets the counts are 0.
     """
     opened = tickets.where("contrato IS NOT NULL AND abertura IS NOT NULL").withColumn("_mes", month_index("abertura"))
@@ -47,7 +49,7 @@ def snapshots_with_tickets(history: DataFrame, tickets: DataFrame) -> DataFrame:
     for name in TICKET_COUNTS:
         known = F.coalesce(F.col(name), F.lit(0))
         sums[name] = F.sum(known).over(months.rangeBetween(Window.unboundedPreceding, 0))
-        sums[f"{name}_recentes"] = F.sum(known).over(months.rangeBetween(1 - RECENT_MONTHS, 0))
+        sums[f"{name}_recentes"] = F.sum(known).over(months.rangeBetween(1 - recent_months, 0))
     return (both.withColumn("_n", F.row_number().over(newest)).where("_n = 1").withColumns(sums)
             .where("_snapshot").drop("_n", "_snapshot", "_mes"))
 
@@ -61,16 +63,27 @@ def segment_snapshots(history: DataFrame, tickets: DataFrame, centroids: list[Ce
     return attach_persona(assign(featured, centroids), personas, [c for c, _ in centroids])
 
 
-def _with_previous(segments: DataFrame, *columns: str) -> DataFrame:
+def with_previous(segments: DataFrame, *columns: str) -> DataFrame:
     """Add ``<column>_de``, the values of the contract's previous snapshot, however far back; others are dropped."""
     months = Window.partitionBy("contrato").orderBy("mes_referencia")
     before = segments.withColumn("_de", F.lag(F.struct(*columns)).over(months)).where("_de IS NOT NULL")
     return before.select("*", *[F.col(f"_de.{c}").alias(f"{c}_de") for c in columns]).drop("_de")
 
 
+def with_outcome(segments: DataFrame) -> DataFrame:
+    """Add ``sai``: whether a later snapshot of the contract, up to three months on, is cancelled.
+
+    Snapshots of the history's last three months have no known outcome and are left out.
+    """
+    ahead = Window.partitionBy("contrato").orderBy(month_index("mes_referencia")).rangeBetween(1, HORIZON_MONTHS)
+    last = segments.agg(F.max("mes_referencia")).scalar()
+    known = F.col("mes_referencia") + F.expr(f"INTERVAL {HORIZON_MONTHS} MONTH") <= last
+    return segments.withColumn("sai", F.coalesce(F.max("cancelado").over(ahead), F.lit(False))).where(known)
+
+
 def migration_alerts(segments: DataFrame) -> DataFrame:
     """Active contracts that have moved into a high-risk segment since their previous snapshot."""
-    moved = _with_previous(segments, "cluster", "risco_churn").where(
+    moved = with_previous(segments, "cluster", "risco_churn").where(
         (F.col("risco_churn") == HIGH_RISK) & (F.col("risco_churn_de") != HIGH_RISK) & ~F.col("cancelado"))
     return moved.select(
         "contrato", "mes_referencia", F.col("cluster_de"), F.col("cluster").alias("cluster_para"),
@@ -79,7 +92,7 @@ def migration_alerts(segments: DataFrame) -> DataFrame:
 
 def segment_migration(segments: DataFrame) -> DataFrame:
     """Contracts per month by the segment they were in before and the one they are in now."""
-    moves = _with_previous(segments, "cluster").groupBy(
+    moves = with_previous(segments, "cluster").groupBy(
         "mes_referencia", "cluster_de", F.col("cluster").alias("cluster_para")).agg(F.count(F.lit(1)).alias("contratos"))
     left = F.sum("contratos").over(Window.partitionBy("mes_referencia", "cluster_de"))
     return moves.withColumn("pct", 100.0 * F.col("contratos") / left)

@@ -52,7 +52,7 @@ def train_segments(features: DataFrame, store: ModelStore, k: int = 10, init: st
     """Fit, save a new model version and label the feature rows."""
     pats = kmodes.checkpointed_patterns(features)
     best, runs = kmodes.fit_restarts(pats, k, n_init, max_iter, seed, init)
-    params = {"n_clusters": k, "init": init, "n_init": n_init, "max_iter": max_iter, "random_state": seed}
+    params = {"n_clusters": k, "init": init, "n_init": n_init, "max_iter": max_iter, "random_state": seed, "cost": int(best.cost)}
     saved = store.save(best.centroids, params, version)
     labelled = kmodes.assign(features, best.centroids, FEATURES, "cluster", "_d").drop("_d")
     return TrainResult(saved, best, runs, labelled)

@@ -68,9 +68,18 @@ def output_path(spark: SparkSession, name: str, unique: bool = False) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}" if unique else name)
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    """``path`` and its file system (local, HDFS or object store)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _on_file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, sorted; none if it does not exist."""
+    hpath, fs = _on_file_system(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []

@@ -87,6 +87,7 @@ FEATURES = (
 CENTROIDS = _schema(
     ("model_version", S), ("trained_at", T), ("cluster", I), *[(f, S) for f in FEATURES],
     ("n_clusters", I), ("init", S), ("n_init", I), ("max_iter", I), ("random_state", I),
+    ("custo", L),
 )
 
 SOURCES = {

@@ -1,36 +1,56 @@
 """Stores for features, k-modes models and category dictionaries.
 
 * Feature store: a folder per table (Parquet by default, CSV with header on
-  request); a save needs a new folder and never replaces existing data.
+  request).  Each save writes a new version into it, and readers get the latest
+  complete one, so a save replaces the table without deleting what others read.
 * Model store: one Parquet dataset of centroid rows; each save appends a new
   ``model_version`` (``yyyyMMddTHHmmss``) and never rewrites older ones.  The
   latest model is the largest version text.
-* Encoder store: a Parquet dictionary ``(coluna, valor, codigo, tipo_original, metodo)``,
-  saved to a new folder.
+* Encoder store: dictionaries ``(coluna, valor, codigo, tipo_original, metodo)``,
+  kept like feature tables.
 """
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.session import path_exists
+from segmenta.session import names_in, path_exists
 from segmenta.sources import schemas
 from segmenta.sources.tables import conform
 
 
-def save_features(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    writer = df.write.mode("errorifexists")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.format(fmt).save(path)
+TABLE_VERSION = re.compile(r"\d{8}T\d{12}")
+
+
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Complete versions of the table at ``path``, oldest first.
+
+    A folder with other content was not made by this store and is refused.
+    """
+    names = names_in(spark, path)
+    if foreign := [n for n in names if not TABLE_VERSION.fullmatch(n)]:
+        raise ValueError(f"{path} is not a feature store: it holds {foreign[0]}")
+    return [n for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
+def save_features(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Save ``df`` as the present version of the table at ``path``; returns the version's own folder."""
+    table_versions(df.sparkSession, path)
+    folder = f"{path}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    df.write.format(fmt).option("header", True).save(folder)
+    return folder
 
 
 def load_features(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Read a saved feature table; CSV is read as text unless a schema is given."""
+    """Read the present version of a table; CSV is read as text unless a schema is given."""
+    versions = table_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no saved table at {path}")
+    path = f"{path}/{versions[-1]}"
     if fmt == "csv":
         reader = spark.read.option("header", True)
         return (reader.schema(schema) if schema is not None else reader).csv(path)
@@ -52,7 +72,7 @@ class ModelStore:
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
             raise FileNotFoundError(f"no model store at {self.path}")
-        return conform(self.spark.read.parquet(self.path), schemas.CENTROIDS, required=["model_version", "cluster", *schemas.FEATURES])
+        return conform(self.spark.read.option("mergeSchema", True).parquet(self.path), schemas.CENTROIDS, required=["model_version", "cluster", *schemas.FEATURES])
 
     def versions(self) -> list[str]:
         rows = self.read().select("model_version").distinct().collect()
@@ -103,22 +123,15 @@ class ModelStore:
         rows = [
             (version, trained_at.strftime("%Y-%m-%d %H:%M:%S"), int(c), *vals,
              int(params.get("n_clusters", len(centroids))), str(params.get("init", "")),
-             int(params.get("n_init", 1)), int(params.get("max_iter", 0)), int(params.get("random_state", 0)))
+             int(params.get("n_init", 1)), int(params.get("max_iter", 0)), int(params.get("random_state", 0)),
+             params.get("cost"))
             for c, vals in centroids
         ]
         ddl = ", ".join(
             ["model_version string", "trained_at string", "cluster int"]
             + [f"{f} string" for f in schemas.FEATURES]
-            + ["n_clusters int", "init string", "n_init int", "max_iter int", "random_state int"]
+            + ["n_clusters int", "init string", "n_init int", "max_iter int", "random_state int", "custo bigint"]
         )
         df = self.spark.createDataFrame(rows, ddl).withColumn("trained_at", F.col("trained_at").cast("timestamp_ntz"))
         df.select(*[f.name for f in schemas.CENTROIDS.fields]).coalesce(1).write.mode("append").parquet(self.path)
         return version
-
-
-def save_dictionary(df: DataFrame, path: str) -> None:
-    df.coalesce(1).write.mode("errorifexists").parquet(path)
-
-
-def load_dictionary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -92,6 +92,11 @@ class Sources:
         """The source conformed to its declared schema."""
         return conform(self.raw(name), schemas.SOURCES[name], required)
 
+    def absent(self, name: str) -> list[str]:
+        """Declared columns that the source lacks; :meth:`read` gives them as nulls."""
+        own = {c.lower() for c in self.raw(name).columns}
+        return [f.name for f in schemas.SOURCES[name].fields if f.name.lower() not in own]
+
 
 def own_columns(src: Sources, name: str) -> DataFrame:
     """The source with the columns it really has: declared ones in their type, others as they are."""

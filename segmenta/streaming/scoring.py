@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from segmenta.operators.kmodes import assign
 from segmenta.session import path_exists
 from segmenta.sources.schemas import FEATURES, SCORING_REQUESTS
+from segmenta.sources.stores import save_features
 
 RESULT_SCHEMA = "request_id bigint, received_at timestamp_ntz, cluster int, model_version string, hora timestamp_ntz"
 
@@ -86,7 +87,7 @@ def run_request_stream(spark: SparkSession, source: str, centroids, version: str
     under ``out_dir``; checkpoints live in ``out_dir/_checkpoints``.  Running
     again resumes from the checkpoint.
     """
-    paths = {name: os.path.join(out_dir, name) for name in ("results", "quarantine", "_checkpoints")}
+    paths = {name: os.path.join(out_dir, name) for name in ("results", "quarantine", "hours", "_checkpoints")}
     stream = table_stream(spark, source, SCORING_REQUESTS, max_files)
     parsed = parse_requests(stream)
     quarantine = (
@@ -115,5 +116,8 @@ def request_results(spark: SparkSession, paths: dict) -> DataFrame:
 
 
 def hourly_results(spark: SparkSession, paths: dict) -> DataFrame:
-    """Requests per (hour, cluster), each request id once."""
-    return hourly_counts(request_results(spark, paths))
+    """Bring the table of requests per (hour, cluster) up to date and return it; each request id counts once.
+
+    Resent requests can change any earlier hour, so the small table is replaced as a whole.
+    """
+    return spark.read.parquet(save_features(hourly_counts(request_results(spark, paths)), paths["hours"]))

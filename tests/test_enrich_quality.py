@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from segmenta import jobs
 from segmenta.operators import enrich, quality
 
 DEMO_DDL = (
@@ -58,3 +59,26 @@ def test_filter_valid_counts_removed(spark):
                                "contrato string, idade int, valor_contrato double")
     kept = enrich.filter_valid(df).collect()
     assert [r["contrato"] for r in kept] == ["a"] and kept[0]["removidos"] == 4
+
+
+def test_a_value_column_that_the_source_lacks_is_not_tested(spark, sf001, tmp_path):
+    for name in ("contracts", "tickets", "cancellations"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        table.drop("valor_contrato").write.parquet(str(tmp_path / f"{name}.parquet"))
+    kept = jobs.filter_valid(spark, str(tmp_path)).collect()
+    ages = jobs.age_estimate(spark, str(tmp_path)).where("idade BETWEEN 15 AND 100").count()
+    assert len(kept) == ages > 0 and {r["valor_contrato"] for r in kept} == {None}
+    assert jobs.loyalty_flag(spark, str(tmp_path)).where("cliente_fidelizado = 'Sim'").count() > 0
+    assert jobs.enrich_customers(spark, str(tmp_path)).count() == ages
+
+
+def test_texts_that_are_no_numbers_become_zero(spark):
+    row = {c: "x" for c in enrich.ANALYSIS_COLUMNS} | {"contrato": "1", "idade": "40", "valor_contrato": "12.5"}
+    found = enrich.analysis_table(spark.createDataFrame([row])).first()
+    assert (found["idade"], found["valor_contrato"], found["score_credito"], found["renda_media"], found["clube"]) == (40, 12.5, 0, 0.0, "x")
+
+
+def test_zero_is_one_value_whatever_its_sign(spark):
+    rows = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (1.5, None), (float("nan"), "b")], "v double, t string")
+    found = {r["coluna"]: (r["distintos"], r["categorica"]) for r in quality.detect_categoricals(rows).collect()}
+    assert found == {"v": (3, False), "t": (2, True)}
