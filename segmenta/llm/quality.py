@@ -29,7 +29,7 @@ class LineRules:
     """Limits of the line rules and of the document's verdict."""
 
     separator_share: float = 0.2  # navigation: separators per word, with at least 3 of them
-    symbol_share: float = 0.05    # punctuation: symbols and exclamation or question marks per visible character
+    symbol_share: float = 0.05    # punctuation: symbols per visible character
     least_chars: int = 20         # shorter lines are not judged by their shares
     max_loss: float = 0.5         # share of a text's visible characters that may be removed
     min_words: int = 50           # shorter documents are rejected
@@ -43,7 +43,7 @@ def failed_rule(line: str, rules: LineRules) -> str | None:
     separators = sum(map(line.count, SEPARATORS))
     if separators >= 3 and separators >= rules.separator_share * len(words):
         return "navigation"
-    if chars >= rules.least_chars and sum(map(line.count, SYMBOLS + "!?")) > rules.symbol_share * chars:
+    if chars >= rules.least_chars and sum(map(line.count, SYMBOLS)) > rules.symbol_share * chars:
         return "punctuation"
     return "boilerplate" if BOILERPLATE.search(line) else None
 

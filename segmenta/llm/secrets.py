@@ -40,6 +40,9 @@ WEAK = (
 ROLES = {"assign": "secret", "hex": "secret", "random": "secret", "access": "identifier", "account": "identifier", "endpoint": "endpoint"}
 
 
+MATCHES = "array<struct<kind:string,i:int,gap:int,size:int,holds:boolean>>"
+
+
 def _matches(kind: Kind) -> Column:
     """Matches of one kind in order, each with the length of the text before it and of itself."""
     text, pattern = F.col("text"), F.lit(kind.pattern)
@@ -48,7 +51,7 @@ def _matches(kind: Kind) -> Column:
     tested = F.transform(F.regexp_extract_all(text, pattern, F.lit(kind.group)), F.length)
     found = F.transform(F.arrays_zip(gaps.alias("gap"), whole.alias("size"), tested.alias("tested")), lambda m, i: F.struct(
         F.lit(kind.name).alias("kind"), i.alias("i"), m["gap"].alias("gap"), m["size"].alias("size"), (m["tested"] >= kind.least).alias("holds")))
-    return F.when(text.rlike(kind.pattern), found).otherwise(F.slice(found, 1, 0))
+    return F.when(text.rlike(kind.pattern), found).otherwise(F.from_json(F.lit("[]"), MATCHES))
 
 
 def _key() -> Column:
