@@ -1,10 +1,14 @@
 """Language identification by prediction by partial matching.
 
-Each language has a context tree over bytes with contexts of 2, 1 and 0 bytes.
+Each language has a context tree over bytes with contexts of up to four bytes.
 A byte unseen in a context costs an escape and is coded in the next shorter
 one; below the empty context all bytes are equally likely.  The statistics are
 frozen after counting, so the code length of every byte in every context is
 worked out once, and a text is scored exactly by adding up table entries.
+
+Only contexts that occur are stored.  A sequence of bytes enters a language's
+tree if it makes up at least a hundred-thousandth of the language's text, which
+bounds the tree however large the corpus is.
 """
 
 from __future__ import annotations
@@ -17,79 +21,121 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.llm.common import map_texts
+from segmenta.llm.common import map_texts, slices
 
 LETTER = regex.compile(r"\p{L}")
+ORDERS = range(1, 6)  # lengths of a context with the byte after it
+LEAST_SHARE = 1e-5
+BLOCK = 1 << 20
+
+
+def last_bytes(n: int) -> int:
+    return (1 << 8 * n) - 1
+
 
+def sequences(data: bytes) -> Iterator[np.ndarray]:
+    """Every byte with the four before it as one number, in blocks; zero bytes precede the text."""
+    padded = np.frombuffer(bytes(4) + data, np.uint8)
+    for at in range(0, len(data), BLOCK):
+        block = padded[at:at + BLOCK + 4].astype(np.int64)
+        yield block[:-4] << 32 | block[1:-3] << 24 | block[2:-2] << 16 | block[3:-1] << 8 | block[4:]
 
-def triples(text: str) -> np.ndarray:
-    """Every byte of the lower-cased text with the two before it, as one number each; zero bytes precede the text."""
-    data = np.frombuffer(b"\0\0" + text.lower().encode(), np.uint8).astype(np.int64)
-    return data[:-2] << 16 | data[1:-1] << 8 | data[2:]
 
+def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct sequences and their counts over all ``parts``."""
+    found, at = np.unique(np.concatenate([s for s, _ in parts]), return_inverse=True)
+    return found, np.bincount(at, np.concatenate([n for _, n in parts]), len(found)).astype(np.int64)
 
-def count_triples(labelled: DataFrame) -> DataFrame:
-    """``lang``, ``triple`` and ``n`` over all whole texts of ``labelled`` (lang, text)."""
+
+def count_sequences(labelled: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
+    """``lang``, ``length``, ``sequence`` and ``n`` over all whole texts of ``labelled`` (lang, text), without rare sequences."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts: dict[str, list[np.ndarray]] = {}
+        for batch in slices(batches):
+            parts: dict[str, list] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                texts.setdefault(lang, []).append(triples(text))
-            for lang, found in texts.items():
-                triple, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(n), "triple": triple, "n": n})
+                parts.setdefault(lang, []).extend((s, np.ones(len(s))) for s in sequences(text.lower().encode()))
+            for lang, found in parts.items():
+                if found:
+                    sequence, n = summed(found)
+                    yield pa.RecordBatch.from_pydict({"lang": [lang] * len(n), "sequence": sequence, "n": n})
 
-    return labelled.select("lang", "text").mapInArrow(run, "lang string, triple bigint, n bigint").groupBy("lang", "triple").agg(F.sum("n").alias("n"))
+    longest = labelled.select("lang", "text").mapInArrow(run, "lang string, sequence bigint, n bigint").groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
+    endings = F.array(*[F.struct(F.lit(k).alias("length"), F.col("sequence").bitwiseAND(F.lit(last_bytes(k))).alias("sequence")) for k in ORDERS])
+    counts = longest.select("lang", "n", F.inline(endings)).groupBy("lang", "length", "sequence").agg(F.sum("n").alias("n"))
+    # The single bytes of a language add up to its length; there are at most 256 of them.
+    size = counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("size"))
+    return counts.join(F.broadcast(size), "lang").where(F.col("n") >= least_share * F.col("size")).drop("size")
 
 
 class ContextTrees:
-    """Code lengths in bits per language, context and byte.
+    """Code lengths in bits of bytes after their contexts, one column per language.
 
-    Bytes seen in no language share one code, which keeps the table small.
+    ``counts`` has the columns of :func:`count_sequences`.  Per length there is
+    a sorted table of the sequences with their bits, and one of their contexts
+    with the bits of an escape.
     """
 
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> None:
-        self.languages = sorted(counts)
-        seen = np.unique(np.concatenate([np.zeros(1, np.int64)] + [t & 255 for t, _ in counts.values()]))
-        self.code = np.full(256, len(seen))
-        self.code[seen] = np.arange(len(seen))
-        self.size = len(seen) + 1
-        self.bits = np.stack([self._lengths(*counts[x]) for x in self.languages]) if counts else None
-
-    def _lengths(self, triple: np.ndarray, n: np.ndarray) -> np.ndarray:
-        full = np.zeros((self.size,) * 3, np.float32)
-        np.add.at(full, tuple(self.code[triple >> s & 255] for s in (16, 8, 0)), n)
-        chance = np.full(self.size, 1 / 256, np.float32)
-        for seen in (full.sum((0, 1)), full.sum(0), full):
-            kinds = (seen > 0).sum(-1, keepdims=True)
-            total = seen.sum(-1, keepdims=True) + kinds
+    def __init__(self, counts) -> None:
+        self.languages = sorted(counts["lang"].unique())
+        column = {lang: i for i, lang in enumerate(self.languages)}
+        self.bits: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.escapes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        shorter, chance = np.zeros(1, np.int64), np.full((1, len(column)), 1 / 256)
+        for k in ORDERS:
+            rows = counts[counts["length"] == k]
+            found, at = np.unique(rows["sequence"].to_numpy(np.int64), return_inverse=True)
+            n = np.zeros((len(found), len(column)))
+            n[at, rows["lang"].map(column).to_numpy(np.int64)] = rows["n"]
+            contexts, own = np.unique(found >> 8, return_inverse=True)
+            kinds, total = np.zeros((2, len(contexts), len(column)))
+            np.add.at(kinds, own, n > 0)
+            np.add.at(total, own, n)
+            total += kinds
             escape = np.where(total > 0, kinds / np.maximum(total, 1), 1)
-            chance = np.where(seen > 0, seen / np.maximum(total, 1), escape * chance)
-        return -np.log2(chance).astype(np.float32).reshape(-1)
+            # The end of a sequence is at least as frequent as the sequence, so it is in the shorter table.
+            before = chance[np.searchsorted(shorter, found & last_bytes(k - 1))]
+            chance = np.where(n > 0, n / np.maximum(total, 1)[own], escape[own] * before)
+            shorter = found
+            self.bits[k] = found, -np.log2(chance).astype(np.float32)
+            self.escapes[k] = contexts, -np.log2(escape).astype(np.float32)
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits that each language's tree needs for the whole text."""
-        triple = triples(text)
-        at = (self.code[triple >> 16] * self.size + self.code[triple >> 8 & 255]) * self.size + self.code[triple & 255]
-        return np.array([bits[at].sum(dtype=np.float64) for bits in self.bits])
+        lengths = np.zeros(len(self.languages))
+        for left in sequences(text.lower().encode()):
+            for k in reversed(ORDERS):
+                known, at = _places(self.bits[k][0], left & last_bytes(k))
+                lengths += self.bits[k][1][at[known]].sum(0, dtype=np.float64)
+                left = left[~known]
+                if not len(left):
+                    break
+                known, at = _places(self.escapes[k][0], left >> 8 & last_bytes(k - 1))
+                lengths += self.escapes[k][1][at[known]].sum(0, dtype=np.float64)
+            lengths += 8 * len(left)
+        return lengths
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language with the shortest code and its probability among all; ties go to the first by name."""
-        if self.bits is None or not LETTER.search(text):
+        if not self.languages or not LETTER.search(text):
             return "und", 0.0
         lengths = self.code_lengths(text)
         best = int(lengths.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
 
 
-def learn(labelled: DataFrame) -> ContextTrees:
+def _places(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in the sorted table, and where."""
+    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
+    return table[at] == wanted, at
+
+
+def learn(labelled: DataFrame, least_share: float = LEAST_SHARE) -> ContextTrees:
     """Trees from all rows of ``labelled`` with a ``lang`` and a ``text``.
 
-    Only counts reach the driver; their number is bounded by the byte triples in use.
+    Only counts reach the driver, at most ``1 / least_share`` per language and length.
     """
-    counts = count_triples(labelled.where("lang IS NOT NULL AND text IS NOT NULL")).toPandas()
-    return ContextTrees({lang: (rows["triple"].to_numpy(), rows["n"].to_numpy()) for lang, rows in counts.groupby("lang")})
+    return ContextTrees(count_sequences(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), least_share).toPandas())
 
 
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:

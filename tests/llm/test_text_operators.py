@@ -141,6 +141,32 @@ def test_language_and_toxicity_learn_from_small_tables(spark):
     assert toxicity.train(table(spark, texts), labels.limit(0), {"toxic": F.col("toxic")}).links == {}
 
 
+def test_code_lengths_match_a_plain_context_model(spark):
+    rng = np.random.default_rng(3)
+    texts = [(lang, "".join(rng.choice(list(letters), n))) for lang, letters in (("a", "abé "), ("b", "bcd ")) for n in (1, 40, 300)]
+    trees = language.learn(spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(texts)], "doc_id bigint, text string, lang string"))
+
+    def bits(lang, text):
+        counts = {}
+        for data in (b"\0" * 4 + t.encode() for x, t in texts if x == lang):
+            for i in range(4, len(data)):
+                for k in range(5):
+                    after = counts.setdefault(data[i - k:i], {})
+                    after[data[i]] = after.get(data[i], 0) + 1
+
+        def chance(context, byte):
+            after = counts.get(context, {})
+            total = sum(after.values()) + len(after)
+            shorter = chance(context[1:], byte) if context else 1 / 256
+            return after[byte] / total if byte in after else shorter * (len(after) / total if after else 1)
+
+        data = b"\0" * 4 + text.encode()
+        return -sum(np.log2(chance(data[i - 4:i], data[i])) for i in range(4, len(data)))
+
+    for text in ("abé cad", "xyz", "d", "", texts[2][1], "b" * 50):
+        assert trees.code_lengths(text) == pytest.approx([bits("a", text), bits("b", text)], rel=1e-5)
+
+
 def test_toxicity_knows_unseen_forms_of_a_word_by_their_beginning():
     endings = "ness lier ful ing ish wise".split()
     texts = [prose(i, 20) + (f" nasty{endings[i // 4 % 5]}" if i % 4 == 0 else "") for i in range(80)]
@@ -195,9 +221,26 @@ def test_line_rules_remove_furniture_and_keep_prose(spark):
     good = prose(1, 30) + "\n" + " ".join(f"{a}{b}" for a in WORDS for b in WORDS)
     texts = [good + "\nHome | News | Sport | About", "short", "", good]
     rows = {r.doc_id: r for r in quality.clean_lines(table(spark, texts)).where("doc_id IS NOT NULL").collect()}
+    talk = '"Really? You saw him there?" she cried. "Yes! Yes! In the garden!"'
+    assert quality.failed_rule(talk, quality.LineRules()) is None and quality.failed_rule("## == ## {x} == ## <<>> ## ##", quality.LineRules()) == "punctuation"
     assert rows[0].clean_text == good and rows[0].kept and rows[3].kept and not rows[1].kept and rows[2].n_words == 0
 
 
+def test_line_counts_match_a_plain_count(spark):
+    rng = np.random.default_rng(5)
+    parts = ["a", "b", "é", "&", "#x", " ", "\n", "\t", "\u00a0", "\n\n", " a b a b "]
+    texts = ["".join(rng.choice(parts, int(n))) for n in rng.integers(0, 120, 60)]
+    rows = {r.doc_id: r for r in quality.clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[j:j + 3]) for j in range(len(words) - 2)]
+        repeated = {k for j, w in enumerate(windows) if windows.count(w) > 1 for k in range(j, j + 3)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert (rows[i].n_words, rows[i].word_chars, rows[i].n_symbols, rows[i].n_dup_lines, rows[i].n_repeat_words) == want
+        assert rows[i].base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
