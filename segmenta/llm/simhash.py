@@ -23,6 +23,7 @@ from segmenta.llm.common import map_texts, saved
 from segmenta.llm.graph import connected_components
 
 SEED = 42
+TASK_ROWS = 20_000  # fingerprints whose variants one task makes
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -45,30 +46,38 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_texts(docs, "fp bigint", lambda ts: {"fp": [fingerprint(t, shingle_words) for t in ts]}, binary=True)
 
 
+def _segment(key: str) -> str:
+    """Offset of the indexed segment, which a variant's key begins with."""
+    return f"CAST(shiftright({key}, 40) AS int)"
+
+
 def _variants(rows: DataFrame, level: int) -> DataFrame:
-    """Cut the bits not yet fixed (``free`` is their offset) in two and index each half with one bit deleted."""
+    """Cut the bits not yet fixed in two and index each half with one bit deleted.
+
+    A key holds the segment's offset, the deleted bit and the other bits, so
+    that a variant is its fingerprint and its keys and nothing else.
+    """
     width = 32 >> level
     mask = (1 << width) - 1
-    cuts = F.expr(f"array(struct(free AS s, free + {width} AS other, true AS lower), "
-                  f"struct(free + {width} AS s, free AS other, false AS lower))")
+    free = f"({_segment(f'key{level - 1}')} ^ {2 * width})" if level else "0"
     return (
-        rows.withColumn("cut", F.explode(cuts))
+        rows.withColumn("s", F.explode(F.expr(f"array({free}, {free} + {width})")))
         .withColumn("wild", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
         .withColumn(f"key{level}", F.expr(
-            f"(shiftrightunsigned(fp, cut.s) & {mask}L & ~shiftleft(1L, wild))"
-            " | shiftleft(CAST(wild AS bigint), 32) | shiftleft(CAST(cut.s AS bigint), 40)"))
-        .withColumn(f"at{level}", F.struct("cut.s", "cut.other", "cut.lower", "wild"))
-        .withColumn("free", F.col("cut.other")).drop("cut", "wild")
+            f"(shiftrightunsigned(fp, s) & {mask}L & ~shiftleft(1L, wild))"
+            " | shiftleft(CAST(wild AS bigint), 32) | shiftleft(CAST(s AS bigint), 40)"))
+        .drop("s", "wild")
     )
 
 
 def _found_here(level: int) -> str:
     """Of all variants in which a pair meets, accept one: the lower half if it qualifies, and the
     deleted bit that differs (bit 0 if none does)."""
-    mask, at = (1 << (32 >> level)) - 1, f"a.at{level}"
+    width = 32 >> level
+    mask, key, s = (1 << width) - 1, f"a.key{level}", _segment(f"a.key{level}")
     x = "(a.fp ^ b.fp)"
-    return (f"({at}.wild = 0 OR (shiftrightunsigned({x}, {at}.s) & {mask}L) <> 0)"
-            f" AND ({at}.lower OR bit_count(shiftrightunsigned({x}, {at}.other) & {mask}L) > 1)")
+    return (f"((shiftright({key}, 32) & 255) = 0 OR (shiftrightunsigned({x}, {s}) & {mask}L) <> 0)"
+            f" AND (({s} & {width}) = 0 OR bit_count(shiftrightunsigned({x}, {s} ^ {width}) & {mask}L) > 1)")
 
 
 def linked_pairs(distinct: DataFrame, max_bits: int = 3, bucket: int = 256) -> DataFrame:
@@ -76,19 +85,23 @@ def linked_pairs(distinct: DataFrame, max_bits: int = 3, bucket: int = 256) -> D
 
     ``max_bits`` is 1 to 3, which two segments cover.  At the last of four
     levels at most 8 bits of a variant are open, which bounds its bucket at 256.
+
+    Each fingerprint has 64 variants, so the fingerprints are dealt out to many
+    tasks first.  The variants' files are far smaller than their rows, and Spark
+    judges by the files what it can broadcast; hence the merge joins.
     """
     if not 1 <= max_bits <= 3:
         raise ValueError("two segments find pairs that differ in 1 to 3 bits")
-    rows, found = distinct.select("fp", F.lit(0).alias("free")), None
+    rows, found = distinct.select("fp").repartition(1 + distinct.count() // TASK_ROWS, "fp"), None
     for level in range(4):
         keys = [f"key{i}" for i in range(level + 1)]
         variants = _variants(rows, level)
         sizes = variants.groupBy(keys).count().where("count > 1")
-        shared = saved(variants.join(sizes, keys), f"simhash-variants-{level}")
+        shared = saved(variants.join(sizes.hint("merge"), keys), f"simhash-variants-{level}")
         small = shared if level == 3 else shared.where(F.col("count") <= bucket)
         near = " AND ".join([f"a.{k} = b.{k}" for k in keys] + ["a.fp < b.fp", f"bit_count(a.fp ^ b.fp) <= {max_bits}"]
                             + [_found_here(i) for i in range(level + 1)])
-        pairs = small.alias("a").join(small.alias("b"), F.expr(near)).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
+        pairs = small.alias("a").join(small.alias("b").hint("merge"), F.expr(near)).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
         found = pairs if found is None else found.unionByName(pairs)
         rows = shared.where(F.col("count") > bucket).drop("count")
         if level == 3 or rows.isEmpty():
@@ -106,7 +119,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     marked = saved(fingerprints(docs, shingle_words), "simhash-fingerprints")
     distinct = saved(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     names = connected_components(linked_pairs(distinct, max_bits))
-    named = distinct.join(names, distinct["fp"] == names["node"], "left").select(
+    named = distinct.join(names.hint("merge"), distinct["fp"] == names["node"], "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("component"))
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_fp = named.join(first, "component").select("fp", "component_id")

@@ -194,6 +194,13 @@ def test_close_fingerprints_in_full_buckets_are_all_paired(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_fingerprint_variants_are_not_broadcast(spark, capsys):
+    distinct = spark.range(300).select(F.xxhash64("id").alias("fp"))
+    simhash.linked_pairs(distinct).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("text", ["", "It's  10 o'clock \n\n déjà vu", "a" * 3000, " \t x ", "日本語 text 👍🏽", "a   b \n c.\nD,\n\ne\u00a0 f \u3000 g\n", "x--y (z)... 3.14 it's'd"])
 def test_byte_bpe_equals_library_and_round_trips(text):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
