@@ -2,22 +2,12 @@
 
 Silhouette (Euclidean distance over label-encoded features)
 -----------------------------------------------------------
-Rows collapse to weighted ``(cluster, code vector)`` patterns first.  The
-per-target sums ``S(p, c) = sum over rows q of cluster c of |p - q|`` are
-then computed exactly *without pairing patterns*: a dynamic program walks the
-features one at a time, carrying, for each cluster, each observed target
-prefix ``p_1..p_j`` and each observed source suffix ``q_(j+1)..q_n``, the
-weight of source rows at every partial squared distance.  Each step is a join
-on the prefix and an aggregate, so the state is bounded by the category grid
-(prefixes x suffixes x distinct partial distances), not by the number of rows
-or patterns, and no cross join or all-pairs expansion ever happens.
-
-Codes are small integers, so the state key normally packs into one long:
-``cluster | one bit slot per feature | partial squared distance``.  A slot
-holds the source's value until its feature is processed and the target's
-value after, so a step adds ``(p - q) << offset`` plus ``(p - q)^2`` to the
-key, and every shuffle groups on a single long.  When the layout does not fit
-in 62 bits the same program runs on separate columns.
+Rows collapse to weighted ``(cluster, code vector)`` patterns first, so the
+work depends on the number of different patterns, not of rows.  The distances
+of a pattern to every cluster have no shorter exact form than all pairs of
+patterns.  Those are compared tile by tile: a task holds one tile of targets,
+lets the tiles of sources pass by and keeps a sum per target and cluster.
+Neither pairs nor distances are ever stored or shuffled.
 """
 
 from __future__ import annotations
@@ -45,87 +35,79 @@ def _patterns(coded: DataFrame, n: int) -> DataFrame:
     return coded.groupBy("_lab", *[f"x{i}" for i in range(n)]).agg(F.count(F.lit(1)).alias("w"))
 
 
-def distance_sums(sources: DataFrame, targets: DataFrame, n: int) -> DataFrame:
-    """``(p0..p(n-1), c, S)`` with ``S = sum_w |p - q|`` over source rows q of cluster c.
-
-    ``sources``: ``(_lab, x0..x(n-1), w)``; ``targets``: distinct ``(x0..x(n-1))``.
-    """
-    state = sources.select(F.col("_lab").alias("c"), *[F.col(f"x{i}").alias(f"q{i}") for i in range(n)],
-                           F.lit(0).alias("s"), F.col("w").cast("double").alias("W"))
-    tgt = targets.select(*[F.col(f"x{i}").alias(f"p{i}") for i in range(n)]).distinct()
-    for j in range(n):
-        prefix = tgt.select(*[f"p{i}" for i in range(j + 1)]).distinct()
-        if j == 0:
-            domain = [r[0] for r in prefix.collect()]
-            expanded = state.withColumn("p0", F.explode(F.array(*[F.lit(v) for v in domain])))
-        else:
-            expanded = state.join(prefix, [f"p{i}" for i in range(j)], "inner")
-        diff = F.col(f"p{j}") - F.col(f"q{j}")
-        keys = ["c", *[f"p{i}" for i in range(j + 1)], *[f"q{i}" for i in range(j + 1, n)]]
-        state = (
-            expanded.withColumn("s", F.col("s") + diff * diff)
-            .groupBy(*keys, "s").agg(F.sum("W").alias("W"))
-        )
-    return state.groupBy(*[f"p{i}" for i in range(n)], "c").agg(F.sum(F.col("W") * F.sqrt("s")).alias("S"))
+TARGETS, SOURCES = 4096, 16384  # patterns in a tile
+SOURCE_TILES = 16  # in one task
 
 
 class _Layout:
-    """Bit layout of the packed state key (slot 0 is the highest feature slot)."""
-
-    def __init__(self, cards: Sequence[int], k: int):
-        self.bits = [max(1, (c - 1).bit_length()) for c in cards]
-        self.bs = max(1, sum((c - 1) ** 2 for c in cards).bit_length())
-        self.width = sum(self.bits)
-        self.c_off = self.bs + self.width
-        self.total = self.c_off + max(1, (k - 1).bit_length())
-        self.offsets, pos = [], self.c_off
-        for b in self.bits:
-            pos -= b
-            self.offsets.append(pos)
+    """Number type of the tiles: single precision while it holds every squared distance exactly."""
+
+    def __init__(self, cards: Sequence[int]):
+        self.largest = sum((c - 1) ** 2 for c in cards)
 
     def fits(self) -> bool:
-        return self.total <= 62
+        # The sums on the way to a squared distance are up to four times as large.
+        return 4 * self.largest <= 1 << 24
 
-    def pattern(self, cols: Sequence[str]) -> Column:
-        """Packed code vector (without the distance bits)."""
-        out = F.lit(0).cast("long")
-        for i, c in enumerate(cols):
-            out = out + F.shiftleft(F.col(c).cast("long"), self.offsets[i] - self.bs)
-        return out
 
-    def slot(self, key: Column, i: int) -> Column:
-        return F.shiftright(key, self.offsets[i]).bitwiseAND(F.lit((1 << self.bits[i]) - 1))
+def _tiles(rows: DataFrame, name: str, size: int, per_task: int) -> DataFrame:
+    """``rows`` in tiles of about ``size`` rows, ``per_task`` tiles to a partition: the tile's number and its rows."""
+    n = 1 + rows.count() // size
+    return (
+        rows.withColumn(name, F.pmod(F.xxhash64(*rows.columns), F.lit(n)))
+        .repartitionByRange(1 + (n - 1) // per_task, name)
+        .groupBy(name).agg(F.collect_list(F.struct(*rows.columns)).alias(f"{name}_rows")).checkpoint(eager=True)
+    )
+
 
-    def prefix(self, key: Column, j: int) -> Column:
-        """Slots ``0..j-1`` of ``key`` as one number (``j >= 1``)."""
-        return F.shiftright(key, self.offsets[j - 1]).bitwiseAND(F.lit((1 << sum(self.bits[:j])) - 1))
+def _add_distances(sums: np.ndarray, targets: np.ndarray, sources: np.ndarray, cluster: np.ndarray, weight: np.ndarray) -> None:
+    """Add to ``sums[target, cluster]`` the weighted distances between all targets and sources."""
+    order = np.argsort(cluster, kind="stable")
+    sources, cluster, weight = sources[order], cluster[order], weight[order]
+    # |p - q|^2 = |p|^2 - 2 p q + |q|^2 as one matrix product.
+    left = np.column_stack([targets, (targets ** 2).sum(axis=1), np.ones_like(targets[:, 0])])
+    right = np.column_stack([-2 * sources, np.ones_like(sources[:, 0]), (sources ** 2).sum(axis=1)]).T
+    starts = np.flatnonzero(np.diff(cluster, prepend=-1))
+    for start, stop in zip(starts, [*starts[1:], len(cluster)]):
+        for at in range(0, len(left), 128):
+            squares = left[at:at + 128] @ right[:, start:stop]
+            sums[at:at + 128, cluster[start]] += np.sqrt(squares, dtype=np.float64) @ weight[start:stop]
 
 
-def packed_distance_sums(sources: DataFrame, targets: DataFrame, layout: _Layout, n: int) -> DataFrame:
-    """``(pat, c, S)`` as :func:`distance_sums`, on packed keys.
+def distance_sums(sources: DataFrame, targets: DataFrame, layout: _Layout, k: int) -> DataFrame:
+    """``(id, _ci, tw, c, S)``: per target and cluster c the summed distance ``S`` to the source rows of c.
 
-    ``sources``: ``(_ci, pat, w)`` with ``_ci`` the cluster index; ``targets``: ``(pat)``.
+    ``sources``: ``(_ci, x0, x1, .., w)`` with ``_ci`` the cluster index below ``k``;
+    ``targets``: ``(_ci, x0, x1, .., tw)``.  A target's sum may come in several rows.
     """
-    key0 = F.shiftleft(F.col("_ci").cast("long"), layout.c_off) + F.shiftleft(F.col("pat"), layout.bs)
-    state = sources.select(key0.alias("k"), F.col("w").cast("double").alias("W"))
-    tkey = F.shiftleft(F.col("pat"), layout.bs)
-    tgt = targets.select(tkey.alias("t")).distinct()
-    for j in range(n):
-        pj = layout.slot(F.col("t"), j).alias("pj")
-        if j == 0:
-            domain = [r[0] for r in tgt.select(pj).distinct().collect()]
-            expanded = state.withColumn("pj", F.explode(F.array(*[F.lit(v) for v in domain])))
-        else:
-            prefix = tgt.select(layout.prefix(F.col("t"), j).alias("pre"), pj).distinct()
-            expanded = state.withColumn("pre", layout.prefix(F.col("k"), j)).join(prefix, "pre", "inner")
-        diff = F.col("pj") - layout.slot(F.col("k"), j)
-        moved = F.col("k") + F.shiftleft(diff.cast("long"), layout.offsets[j]) + diff * diff
-        state = expanded.select(moved.alias("k"), "W").groupBy("k").agg(F.sum("W").alias("W"))
-    dist = F.sqrt(F.col("k").bitwiseAND(F.lit((1 << layout.bs) - 1)).cast("double"))
-    return state.groupBy(
-        F.shiftright(F.col("k"), layout.bs).bitwiseAND(F.lit((1 << layout.width) - 1)).alias("pat"),
-        F.shiftright(F.col("k"), layout.c_off).alias("c"),
-    ).agg(F.sum(F.col("W") * dist).alias("S"))
+    kind = np.float32 if layout.fits() else np.float64
+    pairs = _tiles(targets, "target", TARGETS, 1).hint("shuffle_replicate_nl").crossJoin(_tiles(sources, "source", SOURCES, SOURCE_TILES))
+
+    def columns(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        cluster, *codes, weight = (c.to_numpy(zero_copy_only=False) for c in rows.flatten())
+        return cluster, np.column_stack(codes).astype(kind), weight
+
+    def found(tile: int, cluster: np.ndarray, weight: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        ids = (tile << 32) + np.arange(len(sums))
+        return pa.RecordBatch.from_pydict({
+            "id": np.repeat(ids, k), "_ci": np.repeat(cluster, k), "tw": np.repeat(weight, k),
+            "c": np.tile(np.arange(k, dtype=np.int32), len(sums)), "S": sums.ravel()})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = None
+        for batch in batches:
+            for i, number in enumerate(batch.column("target").to_pylist()):
+                if number != tile:
+                    if tile is not None:
+                        yield found(tile, own, weight, sums)
+                    tile, (own, codes, weight) = number, columns(batch.column("target_rows")[i].values)
+                    sums = np.zeros((len(codes), k))
+                cluster, others, w = columns(batch.column("source_rows")[i].values)
+                _add_distances(sums, codes, others, cluster, w.astype(float))
+        if tile is not None:
+            yield found(tile, own, weight, sums)
+
+    return pairs.mapInArrow(run, "id bigint, _ci int, tw bigint, c int, S double")
 
 
 def _score(per: DataFrame, n_own: Column) -> DataFrame:
@@ -139,36 +121,18 @@ def _mean_silhouette(pats: DataFrame, targets: DataFrame, sizes: dict, n: int) -
     """``(silhouette, n)`` over ``targets`` (``(_lab, x.., tw)``) against all source patterns."""
     xs = [f"x{i}" for i in range(n)]
     labels = sorted(sizes)
-    if None not in sizes:
-        cards = pats.agg(*[(F.max(x) + 1).alias(x) for x in xs]).first()
-        layout = _Layout([int(cards[x]) for x in xs], len(labels))
-        if layout.fits() and all(cards[x] is not None for x in xs):
-            index = F.create_map(*[v for i, lab in enumerate(labels) for v in (F.lit(lab), F.lit(i))])
-            src = pats.select(F.element_at(index, F.col("_lab")).alias("_ci"), layout.pattern(xs).alias("pat"), "w")
-            tgt = targets.select(F.element_at(index, F.col("_lab")).alias("_ci"), layout.pattern(xs).alias("pat"), "tw")
-            sums = packed_distance_sums(src, tgt, layout, n)
-            size_map = F.create_map(*[v for i, lab in enumerate(labels) for v in (F.lit(i), F.lit(float(sizes[lab])))])
-            own = F.col("c") == F.col("_ci")
-            per = tgt.join(sums, "pat", "inner").groupBy("_ci", "pat", "tw").agg(
-                F.sum(F.when(own, F.col("S"))).alias("_own"),
-                F.min(F.when(~own, F.col("S") / F.element_at(size_map, F.col("c")))).alias("b"),
-            )
-            return _score(per, F.element_at(size_map, F.col("_ci"))).first()
-    sums = distance_sums(pats, targets, n)
-    return silhouette_from(sums, targets, sizes, n).first()
-
-
-def silhouette_from(sums: DataFrame, targets: DataFrame, sizes: dict, n: int) -> DataFrame:
-    """Mean silhouette of the target rows (``targets``: ``(_lab, x.., tw)``) from the distance sums."""
-    size_map = F.create_map(*[x for c, v in sorted(sizes.items()) for x in (F.lit(c), F.lit(float(v)))])
-    keyed = sums.select(*[F.col(f"p{i}").alias(f"x{i}") for i in range(n)], "c", "S")
-    joined = targets.join(keyed, [f"x{i}" for i in range(n)], "inner")
-    own = F.col("c") == F.col("_lab")
-    per = joined.groupBy("_lab", *[f"x{i}" for i in range(n)], "tw").agg(
+    layout = _Layout([int(c) for c in pats.agg(*[F.max(x) + 1 for x in xs]).first()])
+    index = F.create_map(*[v for i, lab in enumerate(labels) for v in (F.lit(lab), F.lit(i))])
+    size = F.create_map(*[v for i, lab in enumerate(labels) for v in (F.lit(i), F.lit(float(sizes[lab])))])
+    number = F.element_at(index, F.col("_lab")).alias("_ci")
+    parts = distance_sums(pats.select(number, *xs, "w"), targets.select(number, *xs, "tw"), layout, len(labels))
+    sums = parts.groupBy("id", "_ci", "tw", "c").agg(F.sum("S").alias("S"))
+    own = F.col("c") == F.col("_ci")
+    per = sums.groupBy("id", "_ci", "tw").agg(
         F.sum(F.when(own, F.col("S"))).alias("_own"),
-        F.min(F.when(~own, F.col("S") / F.element_at(size_map, F.col("c")))).alias("b"),
+        F.min(F.when(~own, F.col("S") / F.element_at(size, F.col("c")))).alias("b"),
     )
-    return _score(per, F.element_at(size_map, F.col("_lab")))
+    return _score(per, F.element_at(size, F.col("_ci"))).first()
 
 
 def silhouette(df: DataFrame, features: Sequence[str], label: str = "cluster") -> DataFrame:

@@ -53,6 +53,21 @@ def test_silhouette_column_program_matches_packed(spark, monkeypatch):
     assert math.isclose(packed, expected, abs_tol=1e-9) and math.isclose(columns, expected, abs_tol=1e-9)
 
 
+def test_distances_to_clusters_take_a_row_per_target_and_cluster(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "TARGETS", 16)
+    monkeypatch.setattr(metrics, "SOURCES", 8)
+    rng = np.random.default_rng(5)
+    x, cluster, weight = rng.integers(0, 9, (90, 3)), rng.integers(0, 4, 90), rng.integers(1, 5, 90)
+    rows = [(int(c), *map(int, p), int(w)) for c, p, w in zip(cluster, x, weight)]
+    columns = "_ci int, x0 int, x1 int, x2 int"
+    got = metrics.distance_sums(spark.createDataFrame(rows, f"{columns}, w bigint"), spark.createDataFrame(rows, f"{columns}, tw bigint"),
+                                metrics._Layout([9, 9, 9]), 4).collect()
+    assert len(got) == 90 * 4
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    want = [(d[i, cluster == c] @ weight[cluster == c]) for i in range(90) for c in range(4)]
+    np.testing.assert_allclose(sorted(r["S"] for r in got), sorted(want))
+
+
 def test_silhouette_fixture_and_single_cluster(spark):
     df = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1), ("d", 1)], "f string, cluster int")
     assert math.isclose(metrics.silhouette(df, ["f"]).first()["silhouette"], 7 / 15)
