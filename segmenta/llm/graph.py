@@ -13,11 +13,12 @@ def _star(edges: DataFrame, to_smaller: bool) -> DataFrame:
 
     The large star moves larger neighbours, the small star the smaller ones and
     the node.  Minima are pre-aggregated, so a hub is never gathered in one task.
+    There is a minimum per node, too many to broadcast in every round.
     """
     both = edges if to_smaller else edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     # Rows are (a, b): a is a neighbour of b.  For the small star b is the larger end.
     least = both.groupBy("b").agg(F.min("a").alias("m")).select("b", F.least("m", "b").alias("m"))
-    moved = both.join(least, "b")
+    moved = both.join(least.hint("merge"), "b")
     if to_smaller:
         new = moved.select(F.col("m").alias("a"), F.col("a").alias("b")).unionByName(
             least.select(F.col("m").alias("a"), "b"))

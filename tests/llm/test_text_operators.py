@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from segmenta.llm import byte_bpe, decontaminate, language, line_dedup, pii, quality, secrets, simhash, token_files, toxicity
+from segmenta.llm import byte_bpe, decontaminate, graph, language, line_dedup, pii, quality, secrets, simhash, token_files, toxicity
 
 SCHEMA = "doc_id bigint, text string, words string"
 WORDS = "amber birch cedar delta ember fjord grove heath inlet junco".split()
@@ -194,6 +194,12 @@ def test_close_fingerprints_in_full_buckets_are_all_paired(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_component_rounds_broadcast_nothing(spark, capsys):
+    graph._star(spark.range(1, 300).selectExpr("id AS b", "id - 1 AS a"), False).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprint_variants_are_not_broadcast(spark, capsys):
     distinct = spark.range(300).select(F.xxhash64("id").alias("fp"))
     simhash.linked_pairs(distinct).explain()
