@@ -36,7 +36,7 @@ def _patterns(coded: DataFrame, n: int) -> DataFrame:
 
 
 TARGETS, SOURCES = 4096, 16384  # patterns in a tile
-SOURCE_TILES = 16  # in one task
+SOURCE_TILES = 16  # in one partition
 
 
 class _Layout:
@@ -81,7 +81,11 @@ def distance_sums(sources: DataFrame, targets: DataFrame, layout: _Layout, k: in
     ``targets``: ``(_ci, x0, x1, .., tw)``.  A target's sum may come in several rows.
     """
     kind = np.float32 if layout.fits() else np.float64
-    pairs = _tiles(targets, "target", TARGETS, 1).hint("shuffle_replicate_nl").crossJoin(_tiles(sources, "source", SOURCES, SOURCE_TILES))
+    left, right = _tiles(targets, "target", TARGETS, 1), _tiles(sources, "source", SOURCES, SOURCE_TILES)
+    # All sources pass a target in one task, so that the number of sums does not grow with that of the sources.
+    # Only a few targets are spread over more tasks.
+    tasks = max(left.rdd.getNumPartitions(), left.sparkSession.sparkContext.defaultParallelism)
+    pairs = left.hint("shuffle_replicate_nl").crossJoin(right).coalesce(tasks)
 
     def columns(rows: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         cluster, *codes, weight = (c.to_numpy(zero_copy_only=False) for c in rows.flatten())
@@ -94,17 +98,16 @@ def distance_sums(sources: DataFrame, targets: DataFrame, layout: _Layout, k: in
             "c": np.tile(np.arange(k, dtype=np.int32), len(sums)), "S": sums.ravel()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = None
+        held = {}  # the few tiles of one partition, which come again with every partition of sources
         for batch in batches:
-            for i, number in enumerate(batch.column("target").to_pylist()):
-                if number != tile:
-                    if tile is not None:
-                        yield found(tile, own, weight, sums)
-                    tile, (own, codes, weight) = number, columns(batch.column("target_rows")[i].values)
-                    sums = np.zeros((len(codes), k))
+            for i, tile in enumerate(batch.column("target").to_pylist()):
+                if tile not in held:
+                    own, codes, weight = columns(batch.column("target_rows")[i].values)
+                    held[tile] = own, codes, weight, np.zeros((len(codes), k))
+                _, codes, _, sums = held[tile]
                 cluster, others, w = columns(batch.column("source_rows")[i].values)
                 _add_distances(sums, codes, others, cluster, w.astype(float))
-        if tile is not None:
+        for tile, (own, _, weight, sums) in held.items():
             yield found(tile, own, weight, sums)
 
     return pairs.mapInArrow(run, "id bigint, _ci int, tw bigint, c int, S double")
@@ -126,7 +129,8 @@ def _mean_silhouette(pats: DataFrame, targets: DataFrame, sizes: dict, n: int) -
     size = F.create_map(*[v for i, lab in enumerate(labels) for v in (F.lit(i), F.lit(float(sizes[lab])))])
     number = F.element_at(index, F.col("_lab")).alias("_ci")
     parts = distance_sums(pats.select(number, *xs, "w"), targets.select(number, *xs, "tw"), layout, len(labels))
-    sums = parts.groupBy("id", "_ci", "tw", "c").agg(F.sum("S").alias("S"))
+    # Both groupings below contain the id, so they share this shuffle.
+    sums = parts.repartition("id").groupBy("id", "_ci", "tw", "c").agg(F.sum("S").alias("S"))
     own = F.col("c") == F.col("_ci")
     per = sums.groupBy("id", "_ci", "tw").agg(
         F.sum(F.when(own, F.col("S"))).alias("_own"),

@@ -68,6 +68,18 @@ def test_distances_to_clusters_take_a_row_per_target_and_cluster(spark, monkeypa
     np.testing.assert_allclose(sorted(r["S"] for r in got), sorted(want))
 
 
+def test_number_of_distance_sums_does_not_grow_with_partitions_of_sources(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "TARGETS", 8)
+    monkeypatch.setattr(metrics, "SOURCES", 8)
+    monkeypatch.setattr(metrics, "SOURCE_TILES", 2)
+    rows = [(i % 3, i // 10, i % 10, 1) for i in range(90)]
+    columns = "_ci int, x0 int, x1 int"
+    got = metrics.distance_sums(spark.createDataFrame(rows, f"{columns}, w bigint"), spark.createDataFrame(rows, f"{columns}, tw bigint"),
+                                metrics._Layout([9, 10]), 3).collect()
+    want = [sum(math.hypot(a - x, b - y) for k, x, y, _ in rows if k == c) for _, a, b, _ in rows for c in range(3)]
+    np.testing.assert_allclose(sorted(r["S"] for r in got), sorted(want))
+
+
 def test_silhouette_fixture_and_single_cluster(spark):
     df = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1), ("d", 1)], "f string, cluster int")
     assert math.isclose(metrics.silhouette(df, ["f"]).first()["silhouette"], 7 / 15)
